@@ -1,44 +1,61 @@
-"""Publishing tables under the shared folder.
-
-A published table is a Parquet folder written by one Spark job. Spark's file
-committer only moves task output into the folder when the whole job commits,
-so a stopped job leaves no partial table behind, and readers never see one.
-
-Paths are derived from the identity of the inputs (their file names, sizes
-and modification times, which Spark lists without reading data), so running a
-job again on the same inputs writes the same table in the same place instead
-of a second copy.
+"""Publishing tables under the shared folder, without ever deleting anything.
+
+A published table lives at ``<location>/attempt=<uuid>/`` and is written by
+one Spark job. Spark's file committer moves task output into the folder only
+when the whole job commits and then writes ``_SUCCESS``, so a stopped job
+leaves an attempt without that marker, which readers ignore.
+
+Locations are derived from the identity of the inputs (file names, sizes and
+modification times, listed once per folder without reading data) and the
+parameters. Running a job again on the same inputs finds the committed
+attempt and reuses it instead of writing a second copy; a rerun after a stop
+writes a fresh attempt next to the unfinished one. Nothing here removes or
+overwrites files, so a rerun never destroys a table someone may be reading.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foodflow.session import work_path
 
 
+def _jvm_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, jpath
+
+
 def input_fingerprint(*frames: DataFrame, extra: str = "") -> str:
-    """A short stable id of the files behind some DataFrames (plus any parameters)."""
+    """A short stable id of the files behind some DataFrames (plus parameters).
+
+    Each input file contributes its path, size and modification time, so a
+    file rewritten in place gives a new id.
+    """
     h = hashlib.sha256()
     for df in frames:
-        for f in sorted(df.inputFiles()):
-            h.update(f.encode())
-            h.update(b"\0")
+        files = sorted(df.inputFiles())
+        by_dir: dict[str, list[str]] = {}
+        for f in files:
+            by_dir.setdefault(posixpath.dirname(f), []).append(f)
+        spark = df.sparkSession
+        for d, names in sorted(by_dir.items()):
+            fs, jdir = _jvm_fs(spark, d)
+            stats = {str(s.getPath()): (s.getLen(), s.getModificationTime()) for s in fs.listStatus(jdir)}
+            for f in names:
+                size, mtime = stats.get(f, (-1, -1))
+                h.update(f"{f}\0{size}\0{mtime}\0".encode())
         h.update(b"|")
     h.update(extra.encode())
     return h.hexdigest()[:16]
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _jvm_fs(spark, path)
     return bool(fs.exists(jpath))
@@ -49,25 +66,106 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, posixpath.join(path, "_SUCCESS"))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the Parquet table at ``path`` (replacing it) and read it back."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def committed_attempt(spark: SparkSession, location: str) -> str | None:
+    """The first committed attempt folder under ``location``, if any."""
+    fs, jloc = _jvm_fs(spark, location)
+    if not fs.exists(jloc):
+        return None
+    attempts = sorted(str(s.getPath()) for s in fs.listStatus(jloc) if s.isDirectory())
+    for a in attempts:
+        if posixpath.basename(a).startswith("attempt=") and is_committed(spark, a):
+            return a
+    return None
 
 
-def publish(df: DataFrame, name: str, *inputs: DataFrame, params: str = "") -> DataFrame:
-    """Write ``df`` as table ``name`` for the given inputs and return the written table.
+def write_once(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` under ``location`` unless a committed copy is already there.
 
-    The location depends only on the inputs and parameters, so a rerun
-    replaces the same folder rather than adding a copy.
+    Returns the folder holding the committed table.
     """
     spark = df.sparkSession
-    path = work_path(spark, "tables", name, input_fingerprint(*inputs, extra=params))
-    return write_table(df, path)
+    done = committed_attempt(spark, location)
+    if done is not None:
+        return done
+    target = posixpath.join(location, f"attempt={uuid.uuid4().hex}")
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
+    return target
 
 
 def table_location(spark: SparkSession, name: str, *inputs: DataFrame, params: str = "") -> str:
     return work_path(spark, "tables", name, input_fingerprint(*inputs, extra=params))
+
+
+def publish(df: DataFrame, name: str, *inputs: DataFrame, params: str = "") -> DataFrame:
+    """Write ``df`` as table ``name`` for the given inputs once, and read it back."""
+    spark = df.sparkSession
+    folder = write_once(df, table_location(spark, name, *inputs, params=params))
+    return spark.read.parquet(folder)
+
+
+def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
+    """Create a new small file ``folder/name``: written under a hidden name, then renamed."""
+    fs, _ = _jvm_fs(spark, folder)
+    jvm = spark.sparkContext._jvm
+    final = jvm.org.apache.hadoop.fs.Path(posixpath.join(folder, name))
+    tmp = jvm.org.apache.hadoop.fs.Path(posixpath.join(folder, f"_{uuid.uuid4().hex}.tmp"))
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final):
+        raise IOError(f"could not create {final}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    fs, jdir = _jvm_fs(spark, folder)
+    if not fs.exists(jdir):
+        return []
+    return sorted(posixpath.basename(str(s.getPath())) for s in fs.listStatus(jdir))
+
+
+class VersionedTable:
+    """A table kept as immutable versions plus an append-only log of switches.
+
+    ``root/v=<id>/attempt=<uuid>/`` holds each version. The current version is
+    the one named by the newest entry in ``root/_switches/``; a switch adds an
+    entry only after the version committed, so readers see the old or the new
+    version, never a mix, and old versions stay readable. Version ids come
+    from the inputs, so a rerun after a stop reuses a committed version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def location(self, version: str) -> str:
+        return f"{self.root}/v={version}"
+
+    def current(self) -> str | None:
+        entries = [n for n in list_names(self.spark, f"{self.root}/_switches") if not n.startswith("_")]
+        return entries[-1].split("-", 1)[1] if entries else None
+
+    def folder(self, version: str | None = None) -> str:
+        v = version or self.current()
+        if v is None:
+            raise FileNotFoundError(f"no current version under {self.root}")
+        done = committed_attempt(self.spark, self.location(v))
+        if done is None:
+            raise FileNotFoundError(f"version {v} under {self.root} is not committed")
+        return done
+
+    def read(self, version: str | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.folder(version))
+
+    def write_version(self, df: DataFrame, version: str) -> str:
+        return write_once(df, self.location(version))
+
+    def switch(self, version: str) -> None:
+        self.folder(version)
+        if self.current() == version:
+            return
+        write_marker(self.spark, f"{self.root}/_switches", f"{time.time_ns():020d}-{version}")
