@@ -49,7 +49,9 @@ def minutes_after_midnight(
 ) -> Column:
     """Whole minutes from the start of the expiry day to the claim time."""
     ts = F.col(timestamp) if isinstance(timestamp, str) else timestamp
-    return F.timestamp_diff("MINUTE", expiry_midnight(expiry_date), ts)
+    d = F.col(expiry_date) if isinstance(expiry_date, str) else expiry_date
+    days = F.unix_date(F.to_date(ts)).cast("long") - F.unix_date(d).cast("long")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
 def weekday_name_padded(d: str | Column) -> Column:
@@ -88,3 +90,44 @@ def trim_unicode(c: Column) -> Column:
 def normalise_text(c: Column) -> Column:
     """Trimmed and lower-cased text, for matching spelling variants."""
     return F.lower(trim_unicode(c))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def ntz_micros(c: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a time-zone-free timestamp's wall-clock time.
+
+    Built from the date and time fields, which Spark reads without any zone,
+    so the session zone's daylight-saving rules never shift the result.
+    """
+    day = F.unix_date(F.to_date(c)).cast("long")
+    seconds = F.hour(c) * 3600 + F.minute(c) * 60
+    fraction = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return day * F.lit(_DAY_MICROS) + seconds.cast("long") * 1_000_000 + fraction
+
+
+def micros_to_ntz(m: Column) -> Column:
+    """Inverse of :func:`ntz_micros`."""
+    day = F.floor(m / F.lit(_DAY_MICROS)).cast("int")
+    rest = m - day.cast("long") * F.lit(_DAY_MICROS)
+    d = F.date_from_unix_date(day)
+    secs = ((rest % 60_000_000).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(18,0)")).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d), (rest / 3_600_000_000).cast("int"),
+        ((rest % 3_600_000_000) / 60_000_000).cast("int"), secs
+    )
+
+
+def ntz_to_instant(c: Column) -> Column:
+    """Read a time-zone-free timestamp as the UTC instant with the same wall-clock time.
+
+    Streaming watermarks need TIMESTAMP; this keeps event-time windows aligned
+    to the stored wall clock whatever the session zone is.
+    """
+    return F.timestamp_micros(ntz_micros(c))
+
+
+def instant_to_ntz(c: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return micros_to_ntz(F.unix_micros(c))
