@@ -130,18 +130,39 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def approx_distincts(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
-    """Exact null counts and HyperLogLog++ distinct estimates for every column, one pass."""
+def _sketch_input(c: Column, t: T.DataType) -> Column:
+    """A value the HLL sketch accepts (int, long or string) that keeps distinct values distinct."""
+    from foodflow.functions.columns import ntz_micros
+
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType)):
+        return c
+    if isinstance(t, T.DateType):
+        return F.unix_date(c)
+    if isinstance(t, T.TimestampNTZType):
+        return ntz_micros(c)
+    if isinstance(t, T.TimestampType):
+        return F.unix_micros(c)
+    return c.cast("string")
+
+
+def approx_distincts(df: DataFrame, table_name: str, lg_config_k: int = 12) -> DataFrame:
+    """Exact null counts and HyperLogLog distinct estimates for every column, in one pass.
+
+    Uses mergeable HLL sketches with 2^lg_config_k buckets (relative standard
+    error about 1.04 / sqrt(2^lg_config_k), 1.6% at the default); the
+    per-partition sketches merge in a single small final step.
+    """
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"__nn{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"__ad{i}"))
+    for i, f in enumerate(df.schema.fields):
+        aggs.append(F.count(F.col(f.name)).alias(f"__nn{i}"))
+        sketch = F.hll_sketch_agg(_sketch_input(F.col(f.name), f.dataType), lg_config_k)
+        aggs.append(F.hll_sketch_estimate(sketch).alias(f"__ad{i}"))
     one = df.agg(*aggs)
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),
             (F.col("__rows") - F.col(f"__nn{i}")).alias("nulls"),
-            F.col(f"__ad{i}").alias("approx_distinct"),
+            F.coalesce(F.col(f"__ad{i}"), F.lit(0)).alias("approx_distinct"),
         )
         for i, c in enumerate(df.columns)
     ]
