@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foodflow.functions.joins import checked_small, keys_present
 from foodflow.schemas import FOOD_TYPES, LISTING_PAYLOAD, MEAL_TYPES
 
 OPS = ["I", "U", "D"]
@@ -74,7 +75,8 @@ def _live_before(valid: DataFrame, base_keys: DataFrame, block_span: int) -> Dat
     v = v.withColumn("in_blk", F.max(marker).over(w_rows))
 
     keys = valid.select("food_id").distinct()
-    exists = keys.join(base_keys.withColumn("base_exists", F.lit(True)), "food_id", "left").select(
+    present = keys_present(base_keys, keys, "food_id").withColumn("base_exists", F.lit(True))
+    exists = keys.join(present, "food_id", "left").select(
         "food_id", F.coalesce("base_exists", F.lit(False)).alias("base_exists")
     )
     v = v.join(blocks, ["food_id", "blk"]).join(exists, "food_id")
@@ -115,24 +117,31 @@ def final_state(outcomes: DataFrame) -> DataFrame:
 def apply_changes(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN) -> tuple[DataFrame, DataFrame]:
     """Apply a change log to a listing table. Returns (new table, outcomes).
 
-    The new table is a full outer join of the base with one row per changed
-    key, so it costs one shuffle of each side on food_id.
+    The per-key final state is small when the log is small next to the table:
+    it is then broadcast into one pass over the base table (no shuffle of the
+    table), and keys new to the table are added from the state alone. A log
+    too large to broadcast takes a full outer join instead.
     """
     outcomes = change_outcomes(base, changes, block_span)
-    state = final_state(outcomes)
-    b = base.select("food_id", *[F.col(c).alias(f"b_{c}") for c in LISTING_PAYLOAD]).withColumn(
-        "in_base", F.lit(True)
-    )
-    j = b.join(state, "food_id", "full")
-    in_base = F.coalesce(F.col("in_base"), F.lit(False))
+    state, small = checked_small(final_state(outcomes))
+    live_end = F.when(F.col("last_id").isNull(), F.col("in_base")).otherwise(F.col("last_id")["op"] == F.lit("I"))
     changed = F.col("last_id").isNotNull() | F.col("payload").isNotNull()
-    live_end = F.when(F.col("last_id").isNull(), in_base).otherwise(F.col("last_id")["op"] == F.lit("I"))
-    keep = F.when(changed, live_end).otherwise(in_base)
     cols = [
         F.when(F.col("payload").isNotNull(), F.col("payload")[c]).otherwise(F.col(f"b_{c}")).alias(c)
         for c in LISTING_PAYLOAD
     ]
-    table = j.where(keep).select("food_id", *cols)
+    b = base.select("food_id", *[F.col(c).alias(f"b_{c}") for c in LISTING_PAYLOAD]).withColumn("in_base", F.lit(True))
+    if small:
+        kept = b.join(F.broadcast(state), "food_id", "left").where(~changed | live_end).select("food_id", *cols)
+        present = keys_present(base, state, "food_id")
+        new_keys = state.join(present, "food_id", "left_anti").withColumn("in_base", F.lit(False))
+        added = new_keys.where(live_end).select(
+            "food_id", *[F.col("payload")[c].alias(c) for c in LISTING_PAYLOAD]
+        )
+        table = kept.unionByName(added)
+    else:
+        j = b.join(state, "food_id", "full").withColumn("in_base", F.coalesce(F.col("in_base"), F.lit(False)))
+        table = j.where(F.when(changed, live_end).otherwise(F.col("in_base"))).select("food_id", *cols)
     table = table.select(*[F.col(f.name).cast(f.dataType) for f in base.schema.fields])
     return table, outcomes
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foodflow.functions.joins import semi_join_checked
 from foodflow.operators import changes as ops
 from foodflow.sources.store import VersionedTable, input_fingerprint, publish
 from foodflow.session import work_path
@@ -76,4 +77,4 @@ def listing_lookup(src: Source, keys: DataFrame | list | None = None) -> DataFra
         key_df = keys.select("food_id")
     else:
         key_df = src.spark.createDataFrame([(k,) for k in keys], "food_id bigint")
-    return src.food_listings.join(key_df, "food_id", "left_semi")
+    return semi_join_checked(src.food_listings, key_df, "food_id")

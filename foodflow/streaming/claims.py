@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foodflow import schemas
-from foodflow.functions.columns import count_if, instant_to_ntz, is_completed, is_late, minutes_after_midnight, ntz_to_instant
+from foodflow.functions.columns import (
+    count_if,
+    instant_to_ntz,
+    is_completed,
+    is_late,
+    minutes_after_midnight,
+    ntz_micros,
+    ntz_to_instant,
+)
 from foodflow.operators.feeds import SPECS, parse_lines
 from foodflow.streaming.sinks import BatchLog
 
@@ -123,10 +131,10 @@ def late_claim_alerts_result(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------ receiver sessions
 
 
-def _islands(rows: DataFrame, start: str, end: str, key: str = "receiver_id") -> DataFrame:
+def _islands(rows: DataFrame, start: str, end: str, keys: tuple[str, ...] = ("receiver_id",)) -> DataFrame:
     """Group intervals of one key into sessions: a new session starts when an
     interval begins more than the gap after every earlier interval ended."""
-    w = Window.partitionBy(key).orderBy(start, end)
+    w = Window.partitionBy(*keys).orderBy(start, end)
     reach = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
     new = F.when(reach.isNull() | (F.col(start) > reach + F.expr(SESSION_GAP)), F.lit(1)).otherwise(F.lit(0))
     marked = rows.withColumn("new", new)
@@ -134,17 +142,20 @@ def _islands(rows: DataFrame, start: str, end: str, key: str = "receiver_id") ->
 
 
 def session_fragments(batch: DataFrame) -> DataFrame:
-    """Sessions among the claims of one micro-batch (exact within the batch)."""
-    events = batch.where(F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "receiver_id", F.col("timestamp").alias("t0"), F.col("timestamp").alias("t1"), "status"
-    )
-    g = _islands(events, "t0", "t1").groupBy("receiver_id", "sid").agg(
-        F.min("t0").alias("session_start"),
-        F.max("t1").alias("session_end"),
+    """Session pieces among the claims of one micro-batch: one per (receiver, clock hour).
+
+    Claims within one clock hour are never more than two hours apart, so each
+    piece lies inside one session; building pieces is a plain aggregation
+    (map-side combined), and :func:`merge_fragments` joins them into sessions.
+    """
+    events = batch.where(F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull())
+    hour = F.floor(ntz_micros(F.col("timestamp")) / F.lit(3_600_000_000))
+    return events.groupBy("receiver_id", hour.alias("hour")).agg(
+        F.min("timestamp").alias("session_start"),
+        F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("claims"),
         count_if(is_completed()).alias("completed"),
-    )
-    return g.drop("sid")
+    ).drop("hour")
 
 
 def merge_fragments(fragments: DataFrame) -> DataFrame:
@@ -153,6 +164,8 @@ def merge_fragments(fragments: DataFrame) -> DataFrame:
     Two events belong to one session iff no gap above two hours separates
     them; a fragment never spans such a gap, so merging fragments whose spans
     come within the gap of each other gives exactly the sessions of the union.
+    A receiver has at most one fragment per clock hour and batch, which bounds
+    the rows one window partition sees, however many claims it makes.
     """
     g = _islands(fragments, "session_start", "session_end").groupBy("receiver_id", "sid").agg(
         F.min("session_start").alias("session_start"),
