@@ -1,10 +1,11 @@
 """Joins whose small side is broadcast only after its size has been checked.
 
 Checking keys of a small batch (a feed delivery, a change log) against a
-large table should not shuffle the large table. The small side is written
-once to the checkpoint folder (so it is computed once and its size is known),
-counted, and broadcast when it has at most ``max_rows`` rows; above that the
-join falls back to an ordinary shuffle join.
+large table should not shuffle the large table. The small side is counted
+first (an action over the small input only) and broadcast when it has at
+most ``max_rows`` rows; above that the join falls back to an ordinary
+shuffle join. Inputs are immutable files, so the counted side and the
+broadcast side are the same rows.
 """
 
 from __future__ import annotations
@@ -17,12 +18,8 @@ DEFAULT_MAX_BROADCAST_ROWS = 20_000_000
 
 
 def checked_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Materialise ``df`` (reliable checkpoint) and say whether it may be broadcast."""
-    from foodflow.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    frozen = df.checkpoint()
-    return frozen, frozen.limit(max_rows + 1).count() <= max_rows
+    """Say whether ``df`` has at most ``max_rows`` rows and so may be broadcast."""
+    return df, df.limit(max_rows + 1).count() <= max_rows
 
 
 def keys_present(big: DataFrame, keys: DataFrame, key: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:

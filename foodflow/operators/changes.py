@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foodflow.functions.joins import checked_small, keys_present
+from foodflow.functions.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_small
 from foodflow.schemas import FOOD_TYPES, LISTING_PAYLOAD, MEAL_TYPES
 
 OPS = ["I", "U", "D"]
@@ -59,8 +59,11 @@ def screen(changes: DataFrame) -> DataFrame:
     return c.withColumn("reject", reject)
 
 
-def _live_before(valid: DataFrame, base_keys: DataFrame, block_span: int) -> DataFrame:
-    """Add ``live_before`` to each valid change: is its key live just before it?"""
+def _live_before(valid: DataFrame, present: DataFrame, block_span: int) -> DataFrame:
+    """Add ``live_before`` to each valid change: is its key live just before it?
+
+    ``present`` holds the changed keys that the base table has.
+    """
     is_id = F.col("op").isin("I", "D")
     marker = F.when(is_id, F.struct(F.col("change_id").alias("cid"), F.col("op").alias("op")))
     v = valid.withColumn("blk", F.floor(F.col("change_id") / F.lit(block_span)))
@@ -75,8 +78,7 @@ def _live_before(valid: DataFrame, base_keys: DataFrame, block_span: int) -> Dat
     v = v.withColumn("in_blk", F.max(marker).over(w_rows))
 
     keys = valid.select("food_id").distinct()
-    present = keys_present(base_keys, keys, "food_id").withColumn("base_exists", F.lit(True))
-    exists = keys.join(present, "food_id", "left").select(
+    exists = keys.join(present.withColumn("base_exists", F.lit(True)), "food_id", "left").select(
         "food_id", F.coalesce("base_exists", F.lit(False)).alias("base_exists")
     )
     v = v.join(blocks, ["food_id", "blk"]).join(exists, "food_id")
@@ -85,15 +87,33 @@ def _live_before(valid: DataFrame, base_keys: DataFrame, block_span: int) -> Dat
     return v.withColumn("live_before", live).drop("blk", "in_blk", "before_blk")
 
 
-def change_outcomes(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN) -> DataFrame:
+def changed_keys_in_base(base: DataFrame, changes: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Keys named by valid changes that the base table has, and whether the changed keys are few.
+
+    The check counts the changed keys once; when they are few they are
+    broadcast into a scan of the base table's key column, so the table is
+    never shuffled, and every per-key result derived from them is known small.
+    """
+    valid = screen(changes).where(F.col("reject").isNull())
+    keys, small = checked_small(valid.select("food_id").distinct(), max_rows)
+    right = F.broadcast(keys) if small else keys
+    present = base.select("food_id").join(right, "food_id", "left_semi")
+    return present, small
+
+
+def change_outcomes(
+    base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN, present: DataFrame | None = None
+) -> DataFrame:
     """One row per distinct change_id: op, food_id and outcome with all payload columns kept.
 
     outcome is bad_op, missing_key, bad_payload, key_live, key_absent or applied.
     """
+    if present is None:
+        present, _ = changed_keys_in_base(base, changes)
     s = screen(changes)
     rejected = s.where(F.col("reject").isNotNull()).withColumn("outcome", F.col("reject"))
     valid = s.where(F.col("reject").isNull())
-    v = _live_before(valid, base.select("food_id"), block_span)
+    v = _live_before(valid, present, block_span)
     outcome = (
         F.when(F.col("op") == "I", F.when(F.col("live_before"), F.lit("key_live")).otherwise(F.lit("applied")))
         .otherwise(F.when(F.col("live_before"), F.lit("applied")).otherwise(F.lit("key_absent")))
@@ -117,13 +137,15 @@ def final_state(outcomes: DataFrame) -> DataFrame:
 def apply_changes(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN) -> tuple[DataFrame, DataFrame]:
     """Apply a change log to a listing table. Returns (new table, outcomes).
 
-    The per-key final state is small when the log is small next to the table:
-    it is then broadcast into one pass over the base table (no shuffle of the
-    table), and keys new to the table are added from the state alone. A log
-    too large to broadcast takes a full outer join instead.
+    The per-key final state has one row per changed key. When the changed
+    keys are few (checked once, see :func:`changed_keys_in_base`) the state is
+    broadcast into one pass over the base table (no shuffle of the table), and
+    keys new to the table are added from the state alone. A log naming too
+    many keys takes a full outer join instead.
     """
-    outcomes = change_outcomes(base, changes, block_span)
-    state, small = checked_small(final_state(outcomes))
+    present, small = changed_keys_in_base(base, changes)
+    outcomes = change_outcomes(base, changes, block_span, present)
+    state = final_state(outcomes)
     live_end = F.when(F.col("last_id").isNull(), F.col("in_base")).otherwise(F.col("last_id")["op"] == F.lit("I"))
     changed = F.col("last_id").isNotNull() | F.col("payload").isNotNull()
     cols = [
@@ -133,7 +155,6 @@ def apply_changes(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_S
     b = base.select("food_id", *[F.col(c).alias(f"b_{c}") for c in LISTING_PAYLOAD]).withColumn("in_base", F.lit(True))
     if small:
         kept = b.join(F.broadcast(state), "food_id", "left").where(~changed | live_end).select("food_id", *cols)
-        present = keys_present(base, state, "food_id")
         new_keys = state.join(present, "food_id", "left_anti").withColumn("in_base", F.lit(False))
         added = new_keys.where(live_end).select(
             "food_id", *[F.col("payload")[c].alias(c) for c in LISTING_PAYLOAD]
