@@ -18,6 +18,11 @@ def is_completed(status: str | Column = "status") -> Column:
     return F.coalesce(s == F.lit(COMPLETED), F.lit(False))
 
 
+def completed_only(status: str = "status") -> Column:
+    """Filter for status exactly 'Completed', written so Parquet can push it into the scan."""
+    return F.col(status) == F.lit(COMPLETED)
+
+
 def is_other_status(status: str | Column = "status") -> Column:
     """True for a non-null status other than 'Completed' (case and spaces matter)."""
     s = F.col(status) if isinstance(status, str) else status

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foodflow.functions.columns import count_if, is_completed, is_other_status
+from foodflow.functions.columns import completed_only, count_if, is_completed, is_other_status
 
 ROLLUP_COUNTS = ["n_claims", "n_completed", "n_other", "n_null_status"]
 
@@ -46,22 +46,22 @@ def listing_claims(listings: DataFrame, claims: DataFrame, columns: list[str] |
     return joined.select(*cols, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ROLLUP_COUNTS])
 
 
-def claims_by_listing_and_receiver(claims: DataFrame, completed_only: bool) -> DataFrame:
+def claims_by_listing_and_receiver(claims: DataFrame, only_completed: bool) -> DataFrame:
     """Claim counts per (food_id, receiver_id) pair, both non-null.
 
     Receiver-side analyses need the listing quantity per claim; counting
     claims per pair first shrinks the side that is joined to listings.
     """
     c = claims.where(F.col("food_id").isNotNull() & F.col("receiver_id").isNotNull())
-    if completed_only:
-        c = c.where(is_completed())
+    if only_completed:
+        c = c.where(completed_only())
     return c.groupBy("food_id", "receiver_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def receiver_quantity(claims: DataFrame, listings: DataFrame, completed_only: bool) -> DataFrame:
+def receiver_quantity(claims: DataFrame, listings: DataFrame, only_completed: bool) -> DataFrame:
     """Per receiver_id: claims on a known listing, the listing quantity summed once
     per claim, and the number of those claims whose listing has a quantity."""
-    pairs = claims_by_listing_and_receiver(claims, completed_only)
+    pairs = claims_by_listing_and_receiver(claims, only_completed)
     joined = pairs.join(listings.select("food_id", "quantity"), "food_id", "inner")
     return joined.groupBy("receiver_id").agg(
         F.sum("n").cast("bigint").alias("claims"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foodflow.functions.columns import is_completed, percent_rounded, weekday_name_padded
+from foodflow.functions.columns import completed_only, is_completed, percent_rounded, weekday_name_padded
 from foodflow.operators.rollup import listing_claims, listing_quantity_by_provider, receiver_quantity
 from foodflow.sources.tables import Source, job
 
@@ -181,7 +181,7 @@ def provider_unclaimed_quantity(src: Source) -> DataFrame:
     """
     claims = src.claims
     no_null_completed = (
-        claims.where(is_completed() & F.col("food_id").isNull()).agg(F.count(F.lit(1)) == 0).scalar()
+        claims.where(completed_only() & F.col("food_id").isNull()).agg(F.count(F.lit(1)) == 0).scalar()
     )
     lc = listing_claims(src.food_listings, claims, ["provider_id", "quantity"]).where(F.col("n_completed") == 0)
     per_provider = lc.groupBy("provider_id").agg(F.sum("quantity").cast("bigint").alias("q"))
@@ -285,10 +285,10 @@ def location_unclaimed_listings(src: Source, k: int = 5) -> DataFrame:
 # ------------------------------------------------------------ claim / receiver
 
 
-def _receiver_claims(src: Source, completed_only: bool, k: int) -> DataFrame:
+def _receiver_claims(src: Source, only_completed: bool, k: int) -> DataFrame:
     c = src.claims.where(F.col("receiver_id").isNotNull())
-    if completed_only:
-        c = c.where(is_completed())
+    if only_completed:
+        c = c.where(completed_only())
     per_receiver = c.groupBy("receiver_id").agg(F.count(F.lit(1)).alias("n"))
     j = per_receiver.join(src.receivers.select("receiver_id", F.col("name").alias("receiver_name")), "receiver_id")
     g = j.groupBy("receiver_name").agg(F.sum("n").cast("bigint").alias("total_claims"))
@@ -307,28 +307,36 @@ def receiver_claims_all(src: Source, k: int = 5) -> DataFrame:
     return _receiver_claims(src, False, k)
 
 
-def _status_counts(claims: DataFrame) -> tuple[DataFrame, object]:
+def _status_counts(claims: DataFrame) -> DataFrame:
+    """Claims per status with the number of all claims alongside.
+
+    The total is a scalar subquery over the grouped result (one row per
+    status), evaluated once and kept in its own column.
+    """
     g = claims.groupBy("status").agg(F.count(F.lit(1)).alias("total_claims"))
-    total = g.agg(F.sum("total_claims")).scalar()
-    return g, total
+    return g.withColumn("all_claims", g.agg(F.sum("total_claims")).scalar())
 
 
 @job
 def status_share_rounded(src: Source) -> DataFrame:
     """Claims per status with their percentage of all claims, rounded to 2 places."""
-    g, total = _status_counts(src.claims)
-    return g.select("status", "total_claims", percent_rounded(F.col("total_claims"), total).alias("percentage"))
+    g = _status_counts(src.claims)
+    return g.select(
+        "status", "total_claims", percent_rounded(F.col("total_claims"), F.col("all_claims")).alias("percentage")
+    )
 
 
 @job
 def status_share(src: Source) -> DataFrame:
     """Unrounded percentage of claims per status."""
-    g, total = _status_counts(src.claims)
-    return g.select("status", (F.col("total_claims") * F.lit(100.0) / total).cast("double").alias("percentage"))
+    g = _status_counts(src.claims)
+    return g.select(
+        "status", (F.col("total_claims") * F.lit(100.0) / F.col("all_claims")).cast("double").alias("percentage")
+    )
 
 
-def _receiver_avg(src: Source, completed_only: bool, out_col: str) -> DataFrame:
-    per_receiver = receiver_quantity(src.claims, src.food_listings, completed_only)
+def _receiver_avg(src: Source, only_completed: bool, out_col: str) -> DataFrame:
+    per_receiver = receiver_quantity(src.claims, src.food_listings, only_completed)
     j = per_receiver.join(src.receivers.select("receiver_id", F.col("name").alias("receiver_name")), "receiver_id")
     g = j.groupBy("receiver_name").agg(
         (F.sum("quantity_sum").cast("double") / F.sum("quantity_claims")).alias(out_col)

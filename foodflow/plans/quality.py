@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foodflow.functions.columns import count_if, is_completed, normalise_text, trim_unicode
+from foodflow.functions.columns import completed_only, count_if, is_completed, normalise_text, trim_unicode
 from foodflow.operators.components import connected_components
 from foodflow.schemas import KNOWN_STATUSES
 from foodflow.sources.tables import Source, job
@@ -56,7 +56,7 @@ def denormalised_mismatches(src: Source) -> DataFrame:
 def multiply_completed_listings(src: Source) -> DataFrame:
     """Listings with two or more completed claims, with distinct receivers and quantity."""
     per_listing = (
-        src.claims.where(is_completed() & F.col("food_id").isNotNull())
+        src.claims.where(completed_only() & F.col("food_id").isNotNull())
         .groupBy("food_id")
         .agg(F.count(F.lit(1)).alias("n_completed"), F.countDistinct("receiver_id").alias("n_receivers"))
         .where(F.col("n_completed") >= 2)

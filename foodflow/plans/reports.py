@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foodflow.functions.columns import count_if, is_completed, is_late, minutes_after_midnight
+from foodflow.functions.columns import completed_only, count_if, is_completed, is_late, minutes_after_midnight
 from foodflow.operators.rollup import listing_claims, receiver_quantity
 from foodflow.plans.analyses import late_claim_counts
 from foodflow.sources.store import publish
@@ -53,7 +53,7 @@ def receiver_claim_summary(src: Source) -> DataFrame:
         F.min("timestamp").alias("first_claim_at"),
         F.max("timestamp").alias("last_claim_at"),
     )
-    qty = receiver_quantity(claims, src.food_listings, completed_only=True).select(
+    qty = receiver_quantity(claims, src.food_listings, only_completed=True).select(
         "receiver_id", F.col("quantity_sum").alias("completed_quantity")
     )
     r = src.receivers.select("receiver_id", "name", "type", "city")
@@ -205,7 +205,7 @@ def city_supply_demand(src: Source) -> DataFrame:
         F.count(F.lit(1)).alias("listings"),
         F.sum("quantity").cast("bigint").alias("listed_quantity"),
     )
-    per_receiver = receiver_quantity(src.claims, src.food_listings, completed_only=True)
+    per_receiver = receiver_quantity(src.claims, src.food_listings, only_completed=True)
     r = src.receivers.select("receiver_id", "city")
     demand = (
         per_receiver.join(r, "receiver_id")
@@ -264,7 +264,7 @@ def late_claims_by_location(src: Source) -> DataFrame:
 def provider_receiver_flows(src: Source) -> DataFrame:
     """Completed claims and their listing quantity from each provider to each receiver."""
     pairs = (
-        src.claims.where(is_completed() & F.col("food_id").isNotNull() & F.col("receiver_id").isNotNull())
+        src.claims.where(completed_only() & F.col("food_id").isNotNull() & F.col("receiver_id").isNotNull())
         .groupBy("food_id", "receiver_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -330,7 +330,7 @@ def rolling_weekly_completions(src: Source) -> DataFrame:
     summed per (city, day); the 7-day window then runs over at most one row
     per city and day.
     """
-    c = src.claims.where(is_completed() & F.col("timestamp").isNotNull() & F.col("receiver_id").isNotNull())
+    c = src.claims.where(completed_only() & F.col("timestamp").isNotNull() & F.col("receiver_id").isNotNull())
     per_receiver_day = c.groupBy("receiver_id", F.to_date("timestamp").alias("claim_date")).agg(
         F.count(F.lit(1)).alias("n")
     )
