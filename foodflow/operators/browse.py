@@ -225,7 +225,9 @@ class In:
         pred = c.isin(*non_null) if non_null else F.lit(False)
         if any(v is None for v in self.values):
             pred = pred | c.isNull()
-        return F.coalesce(pred, F.lit(False))
+        # A null comparison drops the row in a filter, so no coalesce is
+        # needed, and the plain predicate can be pushed into the scan.
+        return pred
 
 
 def filter_table(df: DataFrame, filters: Iterable) -> DataFrame:
