@@ -360,3 +360,87 @@ def status_by_food_type(src: Source) -> DataFrame:
     totals = g.groupBy(F.col("food_type").alias("t_food_type")).agg(F.sum("n").alias("total"))
     j = g.join(totals, g["food_type"].eqNullSafe(totals["t_food_type"]))
     return j.select("food_type", "status", "n", (F.col("n") / F.col("total")).cast("double").alias("share"))
+
+
+@job
+def completed_claim_lead_time(src: Source) -> DataFrame:
+    """Per food type: how long before (or after) the start of the expiry day completed claims happen.
+
+    lead_hours is the time from the claim to midnight at the start of the
+    listing's expiry day, in hours; negative values are claims made on or
+    after the expiry day. Claims are joined to their listing one by one (the
+    output depends on each claim's time), so this join relies on adaptive
+    skew splitting for heavily claimed listings.
+    """
+    claims = src.claims.where(completed_only() & F.col("timestamp").isNotNull() & F.col("food_id").isNotNull())
+    listings = src.food_listings.where(F.col("expiry_date").isNotNull()).select("food_id", "food_type", "expiry_date")
+    j = claims.select("food_id", "timestamp").join(listings, "food_id")
+    lead = (-minutes_after_midnight()).cast("double") / F.lit(60.0)
+    return j.groupBy("food_type").agg(
+        F.count(F.lit(1)).alias("completed_claims"),
+        F.avg(lead).alias("avg_lead_hours"),
+        F.min(lead).alias("min_lead_hours"),
+        F.max(lead).alias("max_lead_hours"),
+        (count_if(is_late()) / F.count(F.lit(1))).cast("double").alias("late_share"),
+    )
+
+
+@job
+def receiver_monthly_retention(src: Source) -> DataFrame:
+    """Per month: receivers active, new, retained from the previous month, and lost since it.
+
+    Activity is one row per (receiver, month with a claim); first months,
+    month-over-month retention and losses are joins on those pairs, so a
+    receiver with very many claims still contributes one row per month.
+    """
+    activity = (
+        src.claims.where(F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("receiver_id", F.trunc(F.to_date("timestamp"), "month").alias("month"))
+        .distinct()
+    )
+    first = activity.groupBy("receiver_id").agg(F.min("month").alias("first_month"))
+    active = activity.join(first, "receiver_id").groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_receivers"),
+        count_if(F.col("month") == F.col("first_month")).alias("new_receivers"),
+    )
+    previous = activity.select("receiver_id", F.add_months("month", 1).alias("month"))
+    retained = activity.join(previous, ["receiver_id", "month"]).groupBy("month").agg(
+        F.count(F.lit(1)).alias("retained_receivers")
+    )
+    before = active.select(F.add_months("month", 1).alias("month"), F.col("active_receivers").alias("previous_active"))
+    j = active.join(retained, "month", "left").join(before, "month", "left")
+    retained_n = F.coalesce("retained_receivers", F.lit(0)).cast("bigint")
+    return j.select(
+        "month",
+        F.col("active_receivers").cast("bigint"),
+        F.col("new_receivers").cast("bigint"),
+        retained_n.alias("retained_receivers"),
+        (F.coalesce("previous_active", F.lit(0)) - retained_n).cast("bigint").alias("lost_receivers"),
+    )
+
+
+@job
+def provider_expiry_waste_share(src: Source) -> DataFrame:
+    """Per provider and month of expiry: quantity listed, quantity left without a completed claim, and its share.
+
+    The share is null when nothing was listed with a quantity above zero.
+    """
+    lc = listing_claims(src.food_listings, src.claims, ["provider_id", "quantity", "expiry_date"]).where(
+        F.col("provider_id").isNotNull() & F.col("expiry_date").isNotNull()
+    )
+    q = F.col("quantity").cast("bigint")
+    per = lc.groupBy("provider_id", F.trunc("expiry_date", "month").alias("expiry_month")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum(q).alias("listed_quantity"),
+        F.sum(F.when(F.col("n_completed") == 0, q)).alias("unclaimed_quantity"),
+    )
+    p = src.providers.select("provider_id", F.col("name").alias("provider_name"))
+    return per.join(p, "provider_id").select(
+        "provider_id",
+        "provider_name",
+        "expiry_month",
+        "listings",
+        "listed_quantity",
+        F.coalesce("unclaimed_quantity", F.lit(0)).cast("bigint").alias("unclaimed_quantity"),
+        F.try_divide(F.coalesce("unclaimed_quantity", F.lit(0)), F.col("listed_quantity")).cast("double").alias("waste_share"),
+    )

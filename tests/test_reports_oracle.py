@@ -10,7 +10,7 @@ REPORTS = [
     "available_listings_as_of", "expired_unclaimed_as_of", "expiry_calendar", "city_supply_demand",
     "daily_claims_by_status", "late_claims_detail", "late_claims_by_location", "provider_receiver_flows",
     "receiver_type_city_claims", "claim_hour_profile", "monthly_status_trend", "rolling_weekly_completions",
-    "status_by_food_type",
+    "status_by_food_type", "completed_claim_lead_time", "receiver_monthly_retention", "provider_expiry_waste_share",
 ]
 QUALITY = [
     "orphan_references", "denormalised_mismatches", "multiply_completed_listings", "repeat_receiver_claims",
