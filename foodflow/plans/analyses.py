@@ -339,7 +339,7 @@ def _receiver_avg(src: Source, only_completed: bool, out_col: str) -> DataFrame:
     per_receiver = receiver_quantity(src.claims, src.food_listings, only_completed)
     j = per_receiver.join(src.receivers.select("receiver_id", F.col("name").alias("receiver_name")), "receiver_id")
     g = j.groupBy("receiver_name").agg(
-        (F.sum("quantity_sum").cast("double") / F.sum("quantity_claims")).alias(out_col)
+        F.try_divide(F.sum("quantity_sum").cast("double"), F.sum("quantity_claims")).alias(out_col)
     )
     return g
 
