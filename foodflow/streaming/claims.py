@@ -26,6 +26,7 @@ from foodflow.functions.columns import (
     ntz_micros,
     ntz_to_instant,
 )
+from foodflow.functions.joins import keys_present
 from foodflow.operators.feeds import SPECS, parse_lines
 from foodflow.streaming.sinks import BatchLog
 
@@ -238,8 +239,10 @@ def claim_ingest(
         parsed = parse_lines(batch, spec)
         good = parsed.where(F.size("reasons") == 0)
         firsts = good.groupBy("claim_id").agg(F.min(F.struct("source_file", "line_no", *cols)).alias("f"))
-        earlier = log.read().where(F.col("batch_id") < bid).select("claim_id")
-        known = claims.select("claim_id").unionByName(earlier)
+        # The batch's keys are looked up in the claim table and in earlier
+        # batches' output; neither is shuffled when the batch is small.
+        earlier = log.read().where(F.col("batch_id") < bid)
+        known = keys_present(claims, firsts, "claim_id").unionByName(keys_present(earlier, firsts, "claim_id"))
         kept = firsts.join(known, "claim_id", "left_anti").select(*[F.col("f")[c].alias(c) for c in cols])
         rejected = parsed.where(F.size("reasons") > 0).select(
             F.lit("claim_feed").alias("feed"), "source_file", "line_no", "reasons"

@@ -9,8 +9,6 @@ output. Readers only see committed batches.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,19 +26,24 @@ class BatchLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         write_once(df, f"{self.root}/batch={batch_id:012d}")
 
-    def read(self) -> DataFrame:
-        """All committed batches with their ``batch_id``."""
-        frames = []
+    def committed(self) -> list[str]:
+        """Folders of the committed batches, oldest first."""
+        folders = []
         for name in list_names(self.spark, self.root):
-            if not name.startswith("batch="):
-                continue
-            folder = committed_attempt(self.spark, f"{self.root}/{name}")
-            if folder is not None:
-                bid = int(name.split("=", 1)[1])
-                frames.append(self.spark.read.schema(self.schema).parquet(folder).withColumn("batch_id", F.lit(bid)))
-        if not frames:
-            return self.spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(0))
-        return reduce(DataFrame.unionByName, frames)
+            if name.startswith("batch="):
+                folder = committed_attempt(self.spark, f"{self.root}/{name}")
+                if folder is not None:
+                    folders.append(folder)
+        return folders
+
+    def read(self) -> DataFrame:
+        """All committed batches with their ``batch_id``, read as one scan."""
+        folders = self.committed()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).withColumn("batch_id", F.lit(0).cast("long"))
+        df = self.spark.read.schema(self.schema).parquet(*folders)
+        bid = F.regexp_extract(F.col("_metadata.file_path"), r"batch=([0-9]+)", 1).cast("long")
+        return df.select("*", bid.alias("batch_id"))
 
     def latest(self, keys: list[str]) -> DataFrame:
         """For an upsert log: the row of each key from its newest batch."""
