@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -89,10 +90,24 @@ def _log_loss(p, y):
     return -(y * F.log(p) + (1 - y) * F.log(1 - p))
 
 
+@dataclass(frozen=True)
+class TrainedModel:
+    """A fitted completion model: scores for every listing, its metrics, and where it was saved."""
+
+    scores: DataFrame
+    metrics: DataFrame
+    location: str
+
+
 @job
 def completion_model(src: Source) -> DataFrame:
     """Train on listings whose food_id is not divisible by 10, save the model and
     its held-out metrics, and return p_completed for every listing."""
+    return train_completion_model(src).scores
+
+
+def train_completion_model(src: Source) -> TrainedModel:
+    """Fit, evaluate on the held-out listings, save, and score every listing."""
     spark = src.spark
     data = labelled(src).persist(StorageLevel.MEMORY_AND_DISK)
     held_out = (F.col("food_id") % 10) == 0
@@ -119,13 +134,14 @@ def completion_model(src: Source) -> DataFrame:
     metrics.write.parquet(f"{target}/metrics")
     scored.unpersist()
     data.unpersist()
-    return model.transform(features(src.food_listings)).select(
+    scores = model.transform(features(src.food_listings)).select(
         "food_id", vector_to_array("probability")[1].cast("double").alias("p_completed")
     )
+    return TrainedModel(scores=scores, metrics=spark.read.parquet(f"{target}/metrics"), location=target)
 
 
 def model_metrics(spark, folder: str) -> DataFrame:
-    """Metrics of every saved completion model for the tables in ``folder``."""
+    """Metrics of every completion model saved for the tables in ``folder`` (one row per training run)."""
     src = Source(spark, folder)
     root = work_path(spark, "models", "completion", input_fingerprint(src.food_listings, src.claims))
     return spark.read.option("recursiveFileLookup", "false").parquet(f"{root}/attempt=*/metrics")

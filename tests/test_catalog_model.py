@@ -22,11 +22,12 @@ def test_catalog_rows_equal_each_analysis(spark, data_dir):
 def test_model_scores_every_listing_and_beats_noise(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     src = Source(spark, folder)
-    scores = model.completion_model(src)
-    rows = scores.collect()
+    trained = model.train_completion_model(src)
+    rows = trained.scores.collect()
     assert len(rows) == src.food_listings.count()
     assert all(0.0 <= r.p_completed <= 1.0 for r in rows)
-    m = model.model_metrics(spark, folder).orderBy(F.col("n_holdout").desc()).first()
+    m = trained.metrics.first()
+    assert m.n_holdout == sum(1 for r in rows if r.food_id % 10 == 0)
     assert m.holdout_log_loss <= m.baseline_log_loss + 0.01
 
 
