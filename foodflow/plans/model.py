@@ -16,7 +16,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -55,27 +55,30 @@ def features(listings: DataFrame) -> DataFrame:
 REG_PARAMS = [1e-3, 1e-2, 1e-1, 1.0]
 
 
-def _pipeline() -> tuple[Pipeline, LogisticRegression]:
+def _encoder() -> Pipeline:
+    """One-hot categories (one indexing pass for all of them) plus the numeric columns."""
     cats = CATEGORICAL + ["expiry_month", "expiry_weekday"]
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
+    idx = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     asm = VectorAssembler(
         inputCols=[f"{c}_v" for c in cats] + ["qty", "log_qty", "qty_missing", "expiry_missing"], outputCol="features"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
-    return Pipeline(stages=[*idx, ohe, asm, lr]), lr
+    return Pipeline(stages=[idx, ohe, asm])
 
 
 def _tuned() -> TrainValidationSplit:
     """Pick the L2 strength by validation log loss on a split of the training rows.
 
     When the columns carry little signal the strongest penalty wins and the
-    model falls back to the base rate instead of fitting noise.
+    model falls back to the base rate instead of fitting noise. The candidate
+    fits run side by side.
     """
-    pipeline, lr = _pipeline()
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100)
     grid = ParamGridBuilder().addGrid(lr.regParam, REG_PARAMS).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
-    return TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=7)
+    return TrainValidationSplit(
+        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.8, seed=7, parallelism=len(REG_PARAMS)
+    )
 
 
 def labelled(src: Source) -> DataFrame:
@@ -112,7 +115,10 @@ def train_completion_model(src: Source) -> TrainedModel:
     data = labelled(src).persist(StorageLevel.MEMORY_AND_DISK)
     held_out = (F.col("food_id") % 10) == 0
     train = data.where(~held_out)
-    model = _tuned().fit(train).bestModel
+    encoder = _encoder().fit(train)
+    encoded = encoder.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    model = PipelineModel(stages=[encoder, _tuned().fit(encoded).bestModel])
+    encoded.unpersist()
     scored = model.transform(data).select(
         "food_id", "label", vector_to_array("probability")[1].alias("p_completed")
     ).persist(StorageLevel.MEMORY_AND_DISK)
