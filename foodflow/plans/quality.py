@@ -3,12 +3,15 @@ repeated claims and probable duplicate providers."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, count_if, is_completed, normalise_text, trim_unicode
 from foodflow.operators.components import connected_components
-from foodflow.schemas import KNOWN_STATUSES
+from foodflow.operators.keys import key_violations
+from foodflow.schemas import KEYS, KNOWN_STATUSES
 from foodflow.sources.tables import Source, job
 
 
@@ -142,3 +145,19 @@ def provider_duplicate_groups(src: Source, max_iterations: int = 64) -> DataFram
     return labels.join(sizes, "component").select(
         F.col("node").alias("provider_id"), F.col("component").alias("group_id"), F.col("group_size").cast("bigint")
     )
+
+
+@job
+def table_key_violations(src: Source) -> DataFrame:
+    """Keys of the four loaded tables that are null or held by more than one row.
+
+    The analyses rely on unique, non-null keys (a listing joined to its claim
+    roll-up must be one row); this report shows where a table breaks that.
+    """
+    frames = [
+        key_violations(df, KEYS[name]).select(
+            F.lit(name).alias("table_name"), F.col(KEYS[name]).alias("key_value"), "rows", "problem"
+        )
+        for name, df in src.loaded_tables()
+    ]
+    return reduce(DataFrame.unionByName, frames)

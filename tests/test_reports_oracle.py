@@ -14,7 +14,7 @@ REPORTS = [
 ]
 QUALITY = [
     "orphan_references", "denormalised_mismatches", "multiply_completed_listings", "repeat_receiver_claims",
-    "status_values_report", "city_spelling_variants",
+    "status_values_report", "city_spelling_variants", "table_key_violations",
 ]
 
 
