@@ -82,11 +82,6 @@ def percent_rounded(part: Column, whole: Column, digits: int = 2) -> Column:
     return F.when(whole > 0, q / F.lit(float(scale))).cast("double")
 
 
-def top_k(df, k: int, *order: Column):
-    """Keep the first ``k`` rows by ``order``; Spark plans a bounded per-partition top-k."""
-    return df.orderBy(*order).limit(k)
-
-
 def trim_unicode(c: Column) -> Column:
     """Remove surrounding white space, Unicode spaces included."""
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

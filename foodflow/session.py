@@ -19,23 +19,49 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffle partitions are sized to about this many bytes after adaptive coalescing.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (running counts, per-listing state) kept in RocksDB on local
+    # disk with checkpointed changelogs, so it is not bounded by executor memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``.
+
+    Adaptive execution coalesces small partitions but does not split large
+    ones outside skewed joins, so the starting count has to be large enough
+    for the biggest shuffle: about one partition per ``target_bytes`` of input.
+    """
+    return max(8, -(-input_bytes // target_bytes))
+
 
 def build_session(
     master: str | None = None,
     app_name: str = "foodflow",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    input_bytes: int | None = None,
 ) -> SparkSession:
-    """Create or reuse a session with the recommended settings."""
+    """Create or reuse a session with the recommended settings.
+
+    ``input_bytes`` (the size of the largest table to be read) sets the initial
+    shuffle partition count when ``shuffle_partitions`` is not given.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

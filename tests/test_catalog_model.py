@@ -50,3 +50,10 @@ def test_model_learns_a_real_signal(spark, tmp_path):
     held = [i for i in scored if i % 10 == 0]
     ll = -sum(math.log(scored[i]) if (i % 4 in (1, 2) or i % 17 == 0) else math.log(1 - scored[i]) for i in held) / len(held)
     assert ll < 0.35
+
+
+def test_catalog_question_and_chart_frame(spark, data_dir):
+    src = Source(spark, str(data_dir / "sf0.001"))
+    q = catalog.CATALOG["food_type_listings"]
+    frame = catalog.chart_frame(catalog.run(src, q.key), q.x, q.y)
+    assert frame.columns == ["food_type", "total_listings"] and frame.count() == 3
