@@ -167,6 +167,34 @@ def apply_changes(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_S
     return table, outcomes
 
 
+def change_diff(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN) -> DataFrame:
+    """What applying ``changes`` does to ``base``: 'inserted', 'deleted' or 'updated' per key.
+
+    Equal to :func:`version_diff` of the base and the new version, but looks
+    only at the keys the log names: their base rows are picked out with a
+    (checked) broadcast of the changed keys, so neither table version is
+    shuffled as a whole. Keys whose changes end where they began give no row.
+    """
+    present, small = changed_keys_in_base(base, changes)
+    state = final_state(change_outcomes(base, changes, block_span, present))
+    keys = state.select("food_id")
+    before = base.join(F.broadcast(keys) if small else keys, "food_id", "left_semi").select(
+        "food_id", F.struct(*LISTING_PAYLOAD).alias("old")
+    )
+    j = state.join(before, "food_id", "left")
+    in_base = F.col("old").isNotNull()
+    live_end = F.when(F.col("last_id").isNull(), in_base).otherwise(F.col("last_id")["op"] == F.lit("I"))
+    same = F.lit(True)
+    for c in LISTING_PAYLOAD:
+        same = same & F.col("payload")[c].eqNullSafe(F.col("old")[c])
+    change = (
+        F.when(~in_base & live_end, F.lit("inserted"))
+        .when(in_base & ~live_end, F.lit("deleted"))
+        .when(in_base & F.col("payload").isNotNull() & ~same, F.lit("updated"))
+    )
+    return j.select("food_id", change.alias("change")).where(F.col("change").isNotNull())
+
+
 def version_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """food_id and 'inserted', 'deleted' or 'updated' for every key whose row differs."""
     a = before.select("food_id", F.struct(*LISTING_PAYLOAD).alias("old"), F.lit(True).alias("in_old"))

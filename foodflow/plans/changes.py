@@ -46,9 +46,11 @@ def listing_change_outcomes(src: Source) -> DataFrame:
 
 @job
 def listing_version_diff(src: Source) -> DataFrame:
-    """Keys the change log inserted, updated or deleted, comparing before and after."""
-    table, _ = ops.apply_changes(src.food_listings, src.listing_changes)
-    return ops.version_diff(src.food_listings, table)
+    """Keys the change log inserted, updated or deleted, comparing before and after.
+
+    Only the keys named by the log are compared; see :func:`~foodflow.operators.changes.change_diff`.
+    """
+    return ops.change_diff(src.food_listings, src.listing_changes)
 
 
 @job

@@ -170,6 +170,30 @@ def test_version_diff_and_outcome_counts(spark, data_dir):
         elif before[k] != after[k]:
             want[k] = "updated"
     assert diff == want
+    fast = {r.food_id: r.change for r in ops.change_diff(base, src.listing_changes).collect()}
+    assert fast == want
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_change_diff_matches_full_comparison(spark, data_dir, folder_name):
+    src = Source(spark, str(data_dir / folder_name))
+    table, _ = ops.apply_changes(src.food_listings, src.listing_changes)
+    full = {r.food_id: r.change for r in ops.version_diff(src.food_listings, table).collect()}
+    fast = {r.food_id: r.change for r in ops.change_diff(src.food_listings, src.listing_changes).collect()}
+    assert fast == full
+
+
+def test_change_diff_on_made_up_sequences(spark):
+    base = _mk(spark, [_listing(1), _listing(2), _listing(3)], BASE_SCHEMA)
+    rows = [
+        _change(10, "D", 1), _change(11, "I", 1, "Soup"),      # back where it began: no row
+        _change(12, "U", 2, "new"),                              # updated
+        _change(13, "D", 3),                                     # deleted
+        _change(14, "I", 9, "x"), _change(15, "D", 9),           # inserted then deleted: no row
+        _change(16, "I", 8, "y"),                                # inserted
+    ]
+    got = {r.food_id: r.change for r in ops.change_diff(base, _mk(spark, rows, CH_SCHEMA)).collect()}
+    assert got == {2: "updated", 3: "deleted", 8: "inserted"}
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
