@@ -12,10 +12,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The plain-SQL statement of a job, for checking it against another engine."""
     return (_HERE / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def statement_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))

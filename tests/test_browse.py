@@ -7,7 +7,7 @@ import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from foodflow.operators.browse import DateRange, In, Range, filter_table
-from foodflow.plans import browse, reference_sql
+from foodflow.plans import browse, statement_sql
 
 SQL_BACKED = ["filter_quantity_range", "filter_claim_dates", "filter_food_types", "filter_listings_combined", "distinct_values"]
 TABLES = ["providers", "receivers", "food_listings", "claims"]
@@ -18,7 +18,7 @@ TABLES = ["providers", "receivers", "food_listings", "claims"]
 def test_browse_matches_sql(spark, data_dir, name, folder_name):
     folder = str(data_dir / folder_name)
     got = rows_of_spark(getattr(browse, name)(spark, folder))
-    want = rows_of_duck(duck(folder), reference_sql(name))
+    want = rows_of_duck(duck(folder), statement_sql(name))
     assert_same_rows(got, want)
 
 

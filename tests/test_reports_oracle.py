@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from foodflow.plans import quality, reference_sql, reports
+from foodflow.plans import quality, statement_sql, reports
 
 REPORTS = [
     "listing_claim_summary", "receiver_claim_summary", "provider_scorecard", "claim_facts",
@@ -24,5 +24,5 @@ def test_report_matches_sql(spark, data_dir, name, folder_name):
     folder = str(data_dir / folder_name)
     mod = reports if name in REPORTS else quality
     got = rows_of_spark(getattr(mod, name)(spark, folder))
-    want = rows_of_duck(duck(folder), reference_sql(name))
+    want = rows_of_duck(duck(folder), statement_sql(name))
     assert_same_rows(got, want)
