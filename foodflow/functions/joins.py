@@ -37,3 +37,34 @@ def semi_join_checked(big: DataFrame, keys: DataFrame, key: str, max_rows: int =
     """Rows of ``big`` whose ``key`` is in ``keys``; broadcasts ``keys`` when small enough."""
     small, ok = checked_small(keys.select(key).where(F.col(key).isNotNull()).distinct(), max_rows)
     return big.join(F.broadcast(small) if ok else small, key, "left_semi")
+
+
+def hot_keys(big: DataFrame, key: str, share: float = 0.01) -> list:
+    """Keys of ``big`` held by more than ``share`` of its rows (at most 1/share of them).
+
+    One aggregation over the key column with map-side combine; only the hot
+    keys themselves, a list bounded by 1/share, come back to the driver.
+    """
+    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = big.agg(F.count(F.lit(1))).scalar()
+    rows = counts.where(F.col("n") > total * F.lit(share)).select(key).limit(int(1 / share) + 1).collect()
+    return [r[0] for r in rows]
+
+
+def skew_split_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner", share: float = 0.01) -> DataFrame:
+    """Join a large table to a keyed dimension, splitting off keys that hold a large share of rows.
+
+    Rows of ``big`` whose key is hot join a broadcast of just those keys'
+    dimension rows (at most 1/share keys, so the broadcast is bounded); all
+    other rows take the ordinary shuffle join. A key holding a third of all
+    rows is therefore joined in place by every task that reads it, instead of
+    landing in one shuffle partition. ``how`` is 'inner' or 'left' with
+    ``big`` on the left.
+    """
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return big.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_part = big.where(F.col(key).isNull() | ~is_hot).join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

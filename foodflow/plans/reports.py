@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, count_if, is_completed, is_late, minutes_after_midnight
+from foodflow.functions.joins import skew_split_join
 from foodflow.operators.rollup import listing_claims, receiver_quantity
 from foodflow.plans.analyses import late_claim_counts
 from foodflow.sources.store import publish
@@ -124,7 +125,9 @@ def claim_facts(src: Source) -> DataFrame:
         F.col("type").alias("receiver_type"),
         F.col("city").alias("receiver_city"),
     )
-    j = src.claims.join(enriched, "food_id", "left").join(receivers, "receiver_id", "left")
+    # A listing or receiver may hold a large share of all claims: such keys are
+    # joined through a bounded broadcast, the rest through the shuffle join.
+    j = skew_split_join(skew_split_join(src.claims, enriched, "food_id", "left"), receivers, "receiver_id", "left")
     df = j.select(
         "claim_id",
         "food_id",
@@ -237,7 +240,7 @@ def late_claims_detail(src: Source) -> DataFrame:
     """Every claim made after midnight at the start of its listing's expiry day."""
     listings = src.food_listings.where(F.col("expiry_date").isNotNull()).select("food_id", "expiry_date")
     claims = src.claims.where(F.col("timestamp").isNotNull() & F.col("food_id").isNotNull())
-    j = claims.join(listings, "food_id").where(is_late())
+    j = skew_split_join(claims, listings, "food_id").where(is_late())
     return j.select(
         "claim_id",
         "food_id",
@@ -369,12 +372,12 @@ def completed_claim_lead_time(src: Source) -> DataFrame:
     lead_hours is the time from the claim to midnight at the start of the
     listing's expiry day, in hours; negative values are claims made on or
     after the expiry day. Claims are joined to their listing one by one (the
-    output depends on each claim's time), so this join relies on adaptive
-    skew splitting for heavily claimed listings.
+    output depends on each claim's time); heavily claimed listings go through
+    a bounded broadcast (:func:`~foodflow.functions.joins.skew_split_join`).
     """
     claims = src.claims.where(completed_only() & F.col("timestamp").isNotNull() & F.col("food_id").isNotNull())
     listings = src.food_listings.where(F.col("expiry_date").isNotNull()).select("food_id", "food_type", "expiry_date")
-    j = claims.select("food_id", "timestamp").join(listings, "food_id")
+    j = skew_split_join(claims.select("food_id", "timestamp"), listings, "food_id")
     lead = (-minutes_after_midnight()).cast("double") / F.lit(60.0)
     return j.groupBy("food_type").agg(
         F.count(F.lit(1)).alias("completed_claims"),
