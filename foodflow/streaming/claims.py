@@ -26,7 +26,7 @@ from foodflow.functions.columns import (
     ntz_micros,
     ntz_to_instant,
 )
-from foodflow.functions.joins import keys_present
+from foodflow.functions.joins import keys_present, semi_join_checked
 from foodflow.operators.feeds import SPECS, parse_lines
 from foodflow.sources.tables import ALL_SOURCES
 from foodflow.streaming.sinks import BatchLog
@@ -105,14 +105,19 @@ def hourly_claims_result(spark: SparkSession, out: str) -> DataFrame:
 def late_claim_alerts(
     stream: DataFrame, listings: DataFrame, out: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """One alert per streamed claim made after midnight at the start of its listing's expiry day."""
+    """One alert per streamed claim made after midnight at the start of its listing's expiry day.
+
+    Each micro-batch looks up only the listings its claims name: the batch's
+    keys are broadcast (after a size check) into a scan of the listing keys
+    and expiry dates, so the listing table is never shuffled per batch.
+    """
     log = BatchLog(stream.sparkSession, out, ALERT_SCHEMA)
     expiry = listings.where(F.col("expiry_date").isNotNull()).select("food_id", "expiry_date")
-    alerts = (
-        stream.where(F.col("food_id").isNotNull() & F.col("timestamp").isNotNull())
-        .join(expiry, "food_id")
-        .where(is_late())
-        .select(
+
+    def handle(batch: DataFrame, bid: int) -> None:
+        claims = batch.where(F.col("food_id").isNotNull() & F.col("timestamp").isNotNull())
+        named = semi_join_checked(expiry, claims, "food_id")
+        alerts = claims.join(named, "food_id").where(is_late()).select(
             "claim_id",
             "food_id",
             "receiver_id",
@@ -120,8 +125,9 @@ def late_claim_alerts(
             "expiry_date",
             F.greatest(minutes_after_midnight(), F.lit(1)).cast("bigint").alias("minutes_late"),
         )
-    )
-    return _run(alerts, checkpoint, "append", lambda df, bid: log.write(df, bid), available_now)
+        log.write(alerts, bid)
+
+    return _run(stream, checkpoint, "append", handle, available_now)
 
 
 def late_claim_alerts_result(spark: SparkSession, out: str) -> DataFrame:
