@@ -80,3 +80,21 @@ def listing_quantity_by_provider(listings: DataFrame) -> DataFrame:
             F.sum("quantity").cast("bigint").alias("quantity"),
         )
     )
+
+
+SUMMARY_TABLE = "listing_claim_summary"
+
+
+def listing_rollup(src, columns: list[str]) -> DataFrame:
+    """Listing columns plus claim counts, from a published summary when the source has one.
+
+    A source carrying a ``listing_claim_summary`` frame (one row per listing
+    with its counts, see :func:`listing_claims`) answers from it without
+    touching the claims again; otherwise the roll-up is computed.
+    """
+    if SUMMARY_TABLE in getattr(src, "frames", {}):
+        summary = src.frames[SUMMARY_TABLE]
+        if all(c in summary.columns for c in columns):
+            cols = ["food_id", *[c for c in columns if c != "food_id"]]
+            return summary.select(*cols, *ROLLUP_COUNTS)
+    return listing_claims(src.food_listings, src.claims, columns)

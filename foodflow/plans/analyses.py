@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, is_completed, percent_rounded, weekday_name_padded
-from foodflow.operators.rollup import listing_claims, listing_quantity_by_provider, receiver_quantity
+from foodflow.operators.rollup import listing_quantity_by_provider, listing_rollup, receiver_quantity
 from foodflow.sources.tables import Source, job
 
 
@@ -118,7 +118,7 @@ def joined_provider_type_quantity(src: Source) -> DataFrame:
 @job
 def food_type_claim_rate(src: Source) -> DataFrame:
     """Listings, claims on them, and claims per hundred listings, per food type."""
-    lc = listing_claims(src.food_listings, src.claims, ["food_type"])
+    lc = listing_rollup(src, ["food_type"])
     g = lc.groupBy("food_type").agg(
         F.count(F.lit(1)).alias("total_listings"),
         F.sum("n_claims").cast("bigint").alias("total_claims"),
@@ -130,7 +130,7 @@ def food_type_claim_rate(src: Source) -> DataFrame:
 @job
 def item_claims(src: Source, k: int = 5) -> DataFrame:
     """The k listings with most claims of any status, with their food names."""
-    lc = listing_claims(src.food_listings, src.claims, ["food_name"]).where(F.col("n_claims") > 0)
+    lc = listing_rollup(src, ["food_name"]).where(F.col("n_claims") > 0)
     g = lc.select("food_name", "food_id", F.col("n_claims").alias("total_claims"))
     return g.orderBy(F.col("total_claims").desc(), F.col("food_id").asc()).limit(k)
 
@@ -138,14 +138,14 @@ def item_claims(src: Source, k: int = 5) -> DataFrame:
 @job
 def food_name_claims(src: Source) -> DataFrame:
     """Claims of any status per food name, for every name that has claims."""
-    lc = listing_claims(src.food_listings, src.claims, ["food_name"]).where(F.col("n_claims") > 0)
+    lc = listing_rollup(src, ["food_name"]).where(F.col("n_claims") > 0)
     return lc.groupBy("food_name").agg(F.sum("n_claims").cast("bigint").alias("number_of_claims"))
 
 
 @job
 def provider_completed_claims(src: Source, k: int = 2) -> DataFrame:
     """Provider names whose listings received most completed claims."""
-    lc = listing_claims(src.food_listings, src.claims, ["provider_id"]).where(F.col("n_completed") > 0)
+    lc = listing_rollup(src, ["provider_id"]).where(F.col("n_completed") > 0)
     per_provider = lc.groupBy("provider_id").agg(F.sum("n_completed").alias("n"))
     j = per_provider.join(src.providers.select("provider_id", F.col("name").alias("provider_name")), "provider_id")
     g = j.groupBy("provider_name").agg(F.sum("n").cast("bigint").alias("successful_claims"))
@@ -153,7 +153,7 @@ def provider_completed_claims(src: Source, k: int = 2) -> DataFrame:
 
 
 def _meal_claims(src: Source, count_col: str, out_col: str) -> DataFrame:
-    lc = listing_claims(src.food_listings, src.claims, ["meal_type"]).where(F.col(count_col) > 0)
+    lc = listing_rollup(src, ["meal_type"]).where(F.col(count_col) > 0)
     g = lc.groupBy("meal_type").agg(F.sum(count_col).cast("bigint").alias(out_col))
     return _top(g, 1, out_col, "meal_type")
 
@@ -183,7 +183,7 @@ def provider_unclaimed_quantity(src: Source) -> DataFrame:
     no_null_completed = (
         claims.where(completed_only() & F.col("food_id").isNull()).agg(F.count(F.lit(1)) == 0).scalar()
     )
-    lc = listing_claims(src.food_listings, claims, ["provider_id", "quantity"]).where(F.col("n_completed") == 0)
+    lc = listing_rollup(src, ["provider_id", "quantity"]).where(F.col("n_completed") == 0)
     per_provider = lc.groupBy("provider_id").agg(F.sum("quantity").cast("bigint").alias("q"))
     j = per_provider.join(src.providers.select("provider_id", F.col("name").alias("provider_name")), "provider_id")
     g = j.groupBy("provider_name").agg(F.sum("q").cast("bigint").alias("total_unclaimed_quantity"))
@@ -198,7 +198,7 @@ def weekday_net_quantity(src: Source) -> DataFrame:
     forms one row), summing quantity over the pairs and subtracting the pairs
     with a claim, computed from the per-listing roll-up without the fan-out.
     """
-    lc = listing_claims(src.food_listings, src.claims, ["expiry_date", "quantity"])
+    lc = listing_rollup(src, ["expiry_date", "quantity"])
     rows = F.greatest(F.col("n_completed"), F.lit(1))
     g = lc.groupBy(weekday_name_padded("expiry_date").alias("day_of_week")).agg(
         F.sum(F.col("quantity").cast("bigint") * rows).alias("a"),
@@ -214,7 +214,7 @@ def weekday_unclaimed_quantity(src: Source) -> DataFrame:
     A listing with no claim counts once; otherwise once per claim with a
     non-null status other than 'Completed'.
     """
-    lc = listing_claims(src.food_listings, src.claims, ["expiry_date", "quantity"])
+    lc = listing_rollup(src, ["expiry_date", "quantity"])
     rows = F.when(F.col("n_claims") == 0, F.lit(1)).otherwise(F.col("n_other"))
     g = (
         lc.where(rows > 0)
@@ -227,7 +227,7 @@ def weekday_unclaimed_quantity(src: Source) -> DataFrame:
 @job
 def meal_waste(src: Source) -> DataFrame:
     """Per meal type: quantity over listing-claim pairs minus quantity of completed pairs."""
-    lc = listing_claims(src.food_listings, src.claims, ["meal_type", "quantity"])
+    lc = listing_rollup(src, ["meal_type", "quantity"])
     q = F.col("quantity").cast("bigint")
     g = lc.groupBy("meal_type").agg(
         F.sum(q * F.greatest(F.col("n_claims"), F.lit(1))).alias("a"),
@@ -239,7 +239,7 @@ def meal_waste(src: Source) -> DataFrame:
 @job
 def food_never_claimed(src: Source, k: int = 5) -> DataFrame:
     """The k food names with most listings that have no claim at all."""
-    lc = listing_claims(src.food_listings, src.claims, ["food_name"]).where(F.col("n_claims") == 0)
+    lc = listing_rollup(src, ["food_name"]).where(F.col("n_claims") == 0)
     g = lc.groupBy("food_name").agg(F.count(F.lit(1)).alias("total_listed"))
     return _top(g, k, "total_listed", "food_name")
 
@@ -247,7 +247,7 @@ def food_never_claimed(src: Source, k: int = 5) -> DataFrame:
 @job
 def food_not_completed(src: Source, k: int = 10) -> DataFrame:
     """The k food names with most listings lacking a claim or having a non-completed one."""
-    lc = listing_claims(src.food_listings, src.claims, ["food_name"]).where(
+    lc = listing_rollup(src, ["food_name"]).where(
         (F.col("n_claims") == 0) | (F.col("n_other") > 0)
     )
     g = lc.groupBy("food_name").agg(F.count(F.lit(1)).alias("unclaimed_listings"))
@@ -257,7 +257,7 @@ def food_not_completed(src: Source, k: int = 10) -> DataFrame:
 @job
 def provider_unclaimed_listings(src: Source, k: int = 5) -> DataFrame:
     """Provider names with the largest gap between listings and claims on them."""
-    lc = listing_claims(src.food_listings, src.claims, ["provider_id"]).where(F.col("provider_id").isNotNull())
+    lc = listing_rollup(src, ["provider_id"]).where(F.col("provider_id").isNotNull())
     per_provider = lc.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("listings"), F.sum("n_claims").alias("claims")
     )
@@ -273,7 +273,7 @@ def provider_unclaimed_listings(src: Source, k: int = 5) -> DataFrame:
 @job
 def location_unclaimed_listings(src: Source, k: int = 5) -> DataFrame:
     """Listing locations with the largest gap between listings and claims on them."""
-    lc = listing_claims(src.food_listings, src.claims, ["location"])
+    lc = listing_rollup(src, ["location"])
     g = lc.groupBy(F.col("location").alias("city")).agg(
         F.count(F.lit(1)).alias("total_listings"),
         F.sum("n_claims").cast("bigint").alias("claimed_listings"),

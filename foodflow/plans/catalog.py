@@ -16,6 +16,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foodflow.operators.rollup import SUMMARY_TABLE
 from foodflow.plans import analyses as a
 from foodflow.sources.tables import Source, job
 
@@ -78,9 +79,22 @@ def run(src: Source, key: str) -> DataFrame:
     return CATALOG[key].fn(src)
 
 
+def with_summary(src: Source) -> Source:
+    """The source plus the published per-listing claim summary, so that every
+    roll-up question reads the summary instead of aggregating claims again."""
+    from foodflow.plans.reports import listing_claim_summary
+
+    return src.with_frames(**{SUMMARY_TABLE: listing_claim_summary(src)})
+
+
 @job
 def analysis_catalog(src: Source) -> DataFrame:
-    """Every catalogue question with its result rows as JSON and their chart pair."""
+    """Every catalogue question with its result rows as JSON and their chart pair.
+
+    The claim roll-up shared by most questions is published once (or reused
+    when already published for the same tables) and read by all of them.
+    """
+    src = with_summary(src)
     frames = []
     for q in CATALOG.values():
         df = q.fn(src)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, count_if, is_completed, is_late, minutes_after_midnight
 from foodflow.functions.joins import skew_split_join
-from foodflow.operators.rollup import listing_claims, receiver_quantity
+from foodflow.operators.rollup import listing_claims, listing_rollup, receiver_quantity
 from foodflow.plans.analyses import late_claim_counts
 from foodflow.sources.store import publish
 from foodflow.sources.tables import Source, job
@@ -75,9 +75,7 @@ def receiver_claim_summary(src: Source) -> DataFrame:
 @job
 def provider_scorecard(src: Source) -> DataFrame:
     """Per provider: listings, quantity listed, claims, completed claims, quantity never completed."""
-    lc = listing_claims(src.food_listings, src.claims, ["provider_id", "quantity"]).where(
-        F.col("provider_id").isNotNull()
-    )
+    lc = listing_rollup(src, ["provider_id", "quantity"]).where(F.col("provider_id").isNotNull())
     q = F.col("quantity").cast("bigint")
     per_provider = lc.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("n_listings"),
@@ -157,8 +155,8 @@ def claim_facts(src: Source) -> DataFrame:
 def available_listings_as_of(src: Source, as_of="2026-06-15") -> DataFrame:
     """Listings not expired on ``as_of`` and without a completed claim."""
     d = _date(as_of)
-    listings = src.food_listings.where(F.col("expiry_date") >= d)
-    lc = listing_claims(listings, src.claims, SUMMARY_COLUMNS).where(F.col("n_completed") == 0)
+    lc = listing_rollup(src.with_filter("food_listings", F.col("expiry_date") >= d), SUMMARY_COLUMNS)
+    lc = lc.where((F.col("expiry_date") >= d) & (F.col("n_completed") == 0))
     return lc.select(
         *SUMMARY_COLUMNS,
         F.datediff("expiry_date", d).cast("int").alias("days_left"),
@@ -170,10 +168,8 @@ def available_listings_as_of(src: Source, as_of="2026-06-15") -> DataFrame:
 def expired_unclaimed_as_of(src: Source, as_of="2026-07-01") -> DataFrame:
     """Per provider: listings expired before ``as_of`` with no completed claim, and their quantity."""
     d = _date(as_of)
-    listings = src.food_listings.where(F.col("expiry_date") < d)
-    lc = listing_claims(listings, src.claims, ["provider_id", "quantity"]).where(
-        (F.col("n_completed") == 0) & F.col("provider_id").isNotNull()
-    )
+    lc = listing_rollup(src.with_filter("food_listings", F.col("expiry_date") < d), ["provider_id", "quantity", "expiry_date"])
+    lc = lc.where((F.col("expiry_date") < d) & (F.col("n_completed") == 0) & F.col("provider_id").isNotNull())
     per_provider = lc.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("wasted_listings"),
         F.sum("quantity").cast("bigint").alias("wasted_quantity"),
@@ -187,7 +183,7 @@ def expired_unclaimed_as_of(src: Source, as_of="2026-07-01") -> DataFrame:
 @job
 def expiry_calendar(src: Source) -> DataFrame:
     """Per expiry date: listings, quantity, listings with a completed claim, quantity left unclaimed."""
-    lc = listing_claims(src.food_listings, src.claims, ["expiry_date", "quantity"])
+    lc = listing_rollup(src, ["expiry_date", "quantity"])
     q = F.col("quantity").cast("bigint")
     return lc.groupBy("expiry_date").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -428,7 +424,7 @@ def provider_expiry_waste_share(src: Source) -> DataFrame:
 
     The share is null when nothing was listed with a quantity above zero.
     """
-    lc = listing_claims(src.food_listings, src.claims, ["provider_id", "quantity", "expiry_date"]).where(
+    lc = listing_rollup(src, ["provider_id", "quantity", "expiry_date"]).where(
         F.col("provider_id").isNotNull() & F.col("expiry_date").isNotNull()
     )
     q = F.col("quantity").cast("bigint")

@@ -57,6 +57,14 @@ class Source:
     def with_frames(self, **frames: DataFrame) -> "Source":
         return Source(self.spark, self.folder, {**self.frames, **frames})
 
+    def with_filter(self, name: str, condition) -> "Source":
+        """The same source with table ``name`` narrowed by ``condition``.
+
+        A published summary is kept: jobs filter it themselves, so both paths
+        give the same rows.
+        """
+        return self.with_frames(**{name: self.table(name).where(condition)})
+
     @property
     def providers(self) -> DataFrame:
         return self.table("providers")

@@ -57,3 +57,16 @@ def test_catalog_question_and_chart_frame(spark, data_dir):
     q = catalog.CATALOG["food_type_listings"]
     frame = catalog.chart_frame(catalog.run(src, q.key), q.x, q.y)
     assert frame.columns == ["food_type", "total_listings"] and frame.count() == 3
+
+
+def test_questions_from_published_summary_equal_direct(spark, data_dir):
+    src = Source(spark, str(data_dir / "odd"))
+    with_summary = catalog.with_summary(src)
+    from foodflow.plans import analyses, reports
+
+    for fn in [analyses.food_type_claim_rate, analyses.weekday_net_quantity, analyses.meal_waste,
+               analyses.provider_unclaimed_quantity, analyses.food_not_completed, reports.available_listings_as_of,
+               reports.expired_unclaimed_as_of, reports.provider_scorecard, reports.expiry_calendar]:
+        a = sorted(map(tuple, fn(src).collect()), key=str)
+        b = sorted(map(tuple, fn(with_summary).collect()), key=str)
+        assert a == b, fn.__name__
