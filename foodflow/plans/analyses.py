@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foodflow.functions.columns import completed_only, is_completed, percent_rounded, weekday_name_padded
+from foodflow.functions.columns import completed_only, percent_rounded, weekday_name_padded
 from foodflow.operators.rollup import listing_quantity_by_provider, listing_rollup, receiver_quantity
 from foodflow.sources.tables import Source, job
 
