@@ -92,7 +92,7 @@ def write_once(df: DataFrame, location: str, partition_by: list[str] | None = No
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(target)
-    return target
+    return committed_attempt(spark, location) or target
 
 
 def table_location(spark: SparkSession, name: str, *inputs: DataFrame, params: str = "") -> str:
@@ -146,7 +146,7 @@ class VersionedTable:
         return f"{self.root}/v={version}"
 
     def current(self) -> str | None:
-        entries = [n for n in list_names(self.spark, f"{self.root}/_switches") if not n.startswith("_")]
+        entries = [n for n in list_names(self.spark, f"{self.root}/_switches") if not n.startswith(("_", "."))]
         return entries[-1].split("-", 1)[1] if entries else None
 
     def folder(self, version: str | None = None) -> str:
