@@ -172,3 +172,22 @@ def test_listing_changes_stream_equals_batch(spark, src):
     got = listing_table_result(spark, work, src.food_listings).collect()
     want, _ = apply_changes(src.food_listings, log)
     assert _sorted(got) == _sorted(want.collect())
+
+
+def test_stream_jobs_over_a_table_folder_equal_batch_results(spark, data_dir):
+    """The folder-level jobs (one stream per table file) end where the batch jobs do."""
+    from foodflow.plans import analyses, changes, loads
+    from foodflow.streaming import jobs
+
+    folder = str(data_dir / "odd")
+    src = Source(spark, folder)
+    counts = src.claims.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    assert _sorted(jobs.stream_status_counts(spark, folder).collect()) == _sorted(counts.collect())
+    alerts = reports.late_claims_detail(src).drop("status")
+    assert _sorted(jobs.stream_late_claim_alerts(spark, folder).collect()) == _sorted(alerts.collect())
+    assert _sorted(jobs.stream_claim_ingest(spark, folder).collect()) == _sorted(loads.load_claims(spark, folder).collect())
+    table = changes.apply_listing_changes(spark, folder)
+    assert _sorted(jobs.stream_listing_changes(spark, folder).collect()) == _sorted(table.collect())
+    hourly = jobs.stream_hourly_claims(spark, folder).groupBy().sum("n").first()[0]
+    assert hourly == src.claims.where("timestamp is not null").count()
+    assert analyses.late_claims(src).first().late_claims == alerts.count()
