@@ -21,6 +21,8 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Shuffle partitions are sized to about this many bytes after adaptive coalescing.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Scan splits of the same size, so a task reads about what it later shuffles.
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     # Streaming state (running counts, per-listing state) kept in RocksDB on local
