@@ -443,3 +443,17 @@ def provider_expiry_waste_share(src: Source) -> DataFrame:
         F.coalesce("unclaimed_quantity", F.lit(0)).cast("bigint").alias("unclaimed_quantity"),
         F.try_divide(F.coalesce("unclaimed_quantity", F.lit(0)), F.col("listed_quantity")).cast("double").alias("waste_share"),
     )
+
+
+@job
+def location_weekly_waste(src: Source) -> DataFrame:
+    """Per listing location and expiry week (weeks start on Monday): listings, quantity
+    listed, and quantity whose listing never got a completed claim."""
+    lc = listing_rollup(src, ["location", "expiry_date", "quantity"]).where(F.col("expiry_date").isNotNull())
+    q = F.col("quantity").cast("bigint")
+    week = F.date_sub(F.col("expiry_date"), F.weekday("expiry_date"))
+    return lc.groupBy("location", week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum(q).alias("listed_quantity"),
+        F.coalesce(F.sum(F.when(F.col("n_completed") == 0, q)), F.lit(0)).cast("bigint").alias("wasted_quantity"),
+    )

@@ -11,6 +11,7 @@ REPORTS = [
     "daily_claims_by_status", "late_claims_detail", "late_claims_by_location", "provider_receiver_flows",
     "receiver_type_city_claims", "claim_hour_profile", "monthly_status_trend", "rolling_weekly_completions",
     "status_by_food_type", "completed_claim_lead_time", "receiver_monthly_retention", "provider_expiry_waste_share",
+    "location_weekly_waste",
 ]
 QUALITY = [
     "orphan_references", "denormalised_mismatches", "multiply_completed_listings", "repeat_receiver_claims",
