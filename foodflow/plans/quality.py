@@ -120,12 +120,12 @@ def city_spelling_variants(src: Source) -> DataFrame:
 
 
 @job
-def provider_duplicate_groups(src: Source, max_iterations: int = 64) -> DataFrame:
+def provider_duplicate_groups(src: Source) -> DataFrame:
     """Providers that are probably one: linked by equal contact, or equal name and address.
 
     Text is compared trimmed and lower-cased. Links chain, so groups are the
-    connected components of the link graph, found by distributed label
-    propagation over (provider, link key) edges: no pair of providers is ever
+    connected components of the link graph, found by alternating
+    stars over (provider, link key) edges: no pair of providers is ever
     materialised, so a contact shared by very many rows costs one key, not
     all its pairs.
     """
@@ -140,7 +140,7 @@ def provider_duplicate_groups(src: Source, max_iterations: int = 64) -> DataFram
         F.col("provider_id").alias("node"), F.concat(F.lit("n\u0001"), name, F.lit("\u0001"), address).alias("link")
     )
     edges = by_contact.unionByName(by_name_address)
-    labels = connected_components(edges, max_iterations=max_iterations)
+    labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") >= 2)
     return labels.join(sizes, "component").select(
         F.col("node").alias("provider_id"), F.col("component").alias("group_id"), F.col("group_size").cast("bigint")

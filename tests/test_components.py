@@ -1,5 +1,7 @@
 """Duplicate provider groups equal a union-find over the same links."""
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -75,3 +77,16 @@ def test_one_link_shared_by_many(spark):
     edges = [(i, "shared") for i in range(500)] + [(1000, "alone")]
     labels = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "node bigint, link string")).collect()}
     assert {labels[i] for i in range(500)} == {0} and labels[1000] == 1000
+
+
+@pytest.mark.parametrize("order", ["ascending", "shuffled", "first then descending"])
+def test_chain_of_a_thousand_settles_in_any_order(spark, order):
+    """A made-up chain whose ids run along it in different orders."""
+    ids = list(range(1, 1001))
+    if order == "shuffled":
+        random.Random(5).shuffle(ids)
+    elif order == "first then descending":
+        ids = [1, *range(1000, 1, -1)]
+    edges = [(n, f"k{i + d}") for i, n in enumerate(ids) for d in (0, 1)]
+    labels = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "node bigint, link string")).collect()}
+    assert len(labels) == 1000 and set(labels.values()) == {1}
