@@ -37,8 +37,8 @@ from foodflow.operators.components import component_labels
 from foodflow.session import fresh_path
 from foodflow.sources.tables import table_path
 
-#: Shingles in one block of a large cluster: 8 MB of hashes.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles in one block of a large cluster, so that a search task stays short.
+BLOCK_SHINGLES = 150_000
 
 #: Weight of a binary probe against a step of the merge, as tuned in the literature on DivideSkip.
 PROBE_WEIGHT = 0.0085
