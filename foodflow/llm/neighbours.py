@@ -4,7 +4,9 @@ A graph joins each vector of a bounded sample with its nearest ones in the sampl
 The graph is cut into balanced parts with few edges between them, and a small
 classifier learns to tell from a vector in which part its neighbours lie. Every
 vector is stored in its most probable part. A query visits its most probable
-parts, and all vectors there are compared with it exactly.
+parts, and all vectors there are compared with it exactly. How many parts that
+takes depends on how clearly the vectors fall into clusters, so it is read off the
+sample: as few as hold the wanted share of its vectors' neighbours.
 """
 
 from __future__ import annotations
@@ -91,10 +93,16 @@ def fit_router(x: np.ndarray, part: np.ndarray, parts: int, steps: int = 150) ->
     return Router(weights)
 
 
-def learn_router(sample: np.ndarray, parts: int) -> Router:
+def learn_router(sample: np.ndarray, parts: int, recall: float) -> tuple[Router, int]:
+    """The router, and how many parts a query visits to find the share ``recall`` of its neighbours."""
     if parts < 2 or len(sample) <= parts:
-        return Router(np.zeros((sample.shape[1] + 1, 1)))
-    return fit_router(sample, balanced_parts(sample, neighbour_graph(sample, 10), parts), parts)
+        return Router(np.zeros((sample.shape[1] + 1, 1))), 1
+    near = neighbour_graph(sample, 10)
+    router = fit_router(sample, balanced_parts(sample, near, parts), parts)
+    ranked = router.ranked(sample, parts)
+    place = np.argsort(ranked, axis=1)  # of each part in a vector's ranking
+    needed = np.take_along_axis(place, ranked[:, 0][near], axis=1)
+    return router, 1 + int(np.quantile(needed, recall, method="higher"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -134,11 +142,12 @@ def _search(width: int, most: int):
     return run
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, most: int = 5, parts: int = 16, visited: int = 5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, most: int = 5, parts: int = 16, recall: float = 0.95) -> DataFrame:
     """The ``most`` nearest vectors by cosine for every row of ``vectors`` where ``is_query`` holds.
 
     ``vectors`` has ``vec_id`` and ``embedding``. The partition is learned from up to
-    about SAMPLE vectors; all vectors are indexed. Returns ``query_id``, ``rank`` (from 1),
+    about SAMPLE vectors, and aims at the share ``recall`` of the true neighbours; all
+    vectors are indexed. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``, the exact cosine; equal scores go to the smaller id.
 
     * Vectors that are null, zero, of another length than most, or hold a null or
@@ -158,7 +167,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, most: int = 5, part
     place = F.pmod(F.xxhash64("embedding"), F.lit(1 << 30)) / float(1 << 30)
     sample = usable.where(place < SAMPLE / max(count, 1)).select("embedding").distinct().limit(2 * SAMPLE).collect()
     sample = np.array(sorted(r.embedding for r in sample), dtype=np.float64).reshape(-1, width)
-    router = learn_router(unit(sample), parts)
+    router, visited = learn_router(unit(sample), parts, recall)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
