@@ -9,7 +9,9 @@ reaches a percentage. The join runs in four steps, and none drops a link:
    agree on a range are neighbours, and chains of neighbours form a cluster.
    Ranges that are empty in both sets prove nothing; a few spare ranges make up
    for them, and the rare sets with more empty ranges than that also give
-   single shingles of which linked sets must share one.
+   single shingles of which linked sets must share one. Of the many ranges of a
+   large set only the first ones are used: each agrees with a chance of two in
+   five or more, so that linked sets agree on none once in ten billion pairs.
 3. The sets of a cluster are searched against an inverted index. The few rare
    shingles' lists are merged with a heap and the long lists of common
    shingles are probed by binary search, for candidates only (DivideSkip), and
@@ -40,6 +42,9 @@ from foodflow.sources.tables import table_path
 #: Shingles in one block of a large cluster, so that a search task stays short.
 BLOCK_SHINGLES = 150_000
 
+#: Ranges of a set that are compared; sets of up to about three hundred shingles have no more.
+RANGES = 48
+
 #: Weight of a binary probe against a step of the merge, as tuned in the literature on DivideSkip.
 PROBE_WEIGHT = 0.0085
 
@@ -95,17 +100,17 @@ def range_signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tu
         differing = 2 * limits[np.minimum(of_class, len(limits) - 1)] * (100 - percent) // (100 + percent)
         spare = np.where(differing > 0, differing // 16 + 2, 0)
         ranges = (differing + 1 + spare).astype(np.uint64)
-        used = takes_part[doc]
-        d, v, h = doc[used], value[used], hashed[used]
+        part = ((hashed >> np.uint64(32)) * ranges[doc]) >> np.uint64(32)
+        used = takes_part[doc] & (part < RANGES)
+        d, v, part = doc[used], value[used], part[used]
         if not len(d):
             continue
-        part = ((h >> np.uint64(32)) * ranges[d]) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], (d[1:] != d[:-1]) | (part[1:] != part[:-1])]))
         label = of_class[d[starts]].astype(np.uint64) << np.uint64(40) | part[starts]
         found.append(mix(np.add.reduceat(v, starts) + mix(label)))
         owner.append(d[starts])
         empty = ranges.astype(np.int64) - np.bincount(d[starts], minlength=len(sizes))
-        for i in np.flatnonzero(takes_part & (empty > spare)):
+        for i in np.flatnonzero(takes_part & (empty > spare) & (ranges <= RANGES)):
             mine = hashed[bounds[i] : bounds[i + 1]]
             prefix = mine[: len(mine) - ceil(len(mine) * percent / 100) + 1]
             found.append(mix(prefix + np.uint64(of_class[i])))

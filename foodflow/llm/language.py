@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     found = with_text_results(sample.select("doc_id", "lang", "text"), pack, "bits: binary")
     train = found.select("row.doc_id", "row.lang", "found.bits").collect()
     train.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.bits))
-    packed = np.frombuffer(b"".join(r.bits for r in train), dtype=np.uint8).reshape(len(train), -1)
+    packed = np.frombuffer(b"".join(r.bits for r in train), dtype=np.uint8).reshape(len(train), (1 << PRESENCE_BITS) // 8)
     rows = np.unpackbits(packed, axis=1).astype(np.float32) if train else np.zeros((0, 1 << PRESENCE_BITS), np.float32)
     model = fit_language_model(rows, [r.lang for r in train])
 
