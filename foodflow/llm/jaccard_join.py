@@ -1,23 +1,26 @@
 """Similarity join of documents on their word shingles, by T-occurrence search.
 
 Two documents are linked when the Jaccard similarity of their shingle sets
-reaches a percentage. The join runs in four steps, and none drops a link:
+reaches a percentage. The join runs in five steps:
 
 1. Documents with equal shingle sets form a class; one of them stands for it.
 2. Each set is cut into ranges of hash values, more ranges than two linked sets
-   can differ in elements, so linked sets agree on some ranges. Classes that
-   agree on a range are neighbours, and chains of neighbours form a cluster.
-   Ranges that are empty in both sets prove nothing; a few spare ranges make up
-   for them, and the rare sets with more empty ranges than that also give
-   single shingles of which linked sets must share one. Of the many ranges of a
-   large set only the first ones are used: each agrees with a chance of two in
-   five or more, so that linked sets agree on none once in ten billion pairs.
-3. The sets of a cluster are searched against an inverted index. The few rare
+   can differ in elements, so linked sets agree on some ranges. Ranges that are
+   empty in both sets prove nothing; a few spare ranges make up for them, and the
+   rare sets with more empty ranges than that also give single shingles of which
+   linked sets must share one. Of the many ranges of a large set only the first
+   ones are used: each agrees with a chance of two in five or more, so linked sets
+   agree on none less than once in a billion pairs. Most documents agree with no
+   other and are done here.
+3. The others are cut again, in many ways and into wider ranges, which documents
+   that share just a passage hardly ever agree on. Chains of sets that agree on a
+   wide range form a cluster.
+4. The sets of a cluster are searched against an inverted index. The few rare
    shingles' lists are merged with a heap and the long lists of common
    shingles are probed by binary search, for candidates only (DivideSkip), and
    what reaches the required overlap is a link. A large cluster is dealt into
    blocks, and each pair of blocks is searched by a task of its own.
-4. Links are reported as a spanning forest and as counts, never as all pairs.
+5. Links are reported as a spanning forest and as counts, never as all pairs.
 
 Sets are compared by 64-bit hashes of their shingles.
 """
@@ -45,6 +48,9 @@ BLOCK_SHINGLES = 150_000
 #: Ranges of a set that are compared; sets of up to about three hundred shingles have no more.
 RANGES = 48
 
+#: Wide ranges of a set, over all the ways in which it is cut, and shingles in each.
+WIDE_RANGES, WIDTH = 128, 8
+
 #: Weight of a binary probe against a step of the merge, as tuned in the literature on DivideSkip.
 PROBE_WEIGHT = 0.0085
 
@@ -121,6 +127,28 @@ def range_signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tu
     return found[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(sizes))
 
 
+def wide_signatures(hashed: np.ndarray, percent: int) -> np.ndarray:
+    """Signatures of one set's wide ranges.
+
+    Two sets at the limit of similarity agree on each with a chance of about one in
+    six, so they agree on none less than once in a billion pairs.
+    """
+    limits = _size_bounds(percent)
+    own, last = np.searchsorted(limits, [len(hashed), len(hashed) * 100 // percent])
+    found = []
+    for of_class in range(own, last + 1):
+        differing = 2 * int(limits[of_class]) * (100 - percent) // (100 + percent)
+        ranges = min(differing + 1, max(4, int(limits[of_class]) // WIDTH))
+        ways = mix(np.arange(-(-WIDE_RANGES // ranges), dtype=np.uint64) + np.uint64(1 + (of_class << 20)))
+        value = mix(hashed[None, :] ^ ways[:, None])
+        part = (value >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+        part = (part + np.arange(len(ways), dtype=np.uint64)[:, None] * np.uint64(ranges)).ravel()
+        order = np.argsort(part, kind="stable")
+        starts = np.flatnonzero(np.diff(part[order], prepend=np.uint64(1 << 63)))
+        found.append(mix(np.add.reduceat(mix(value.ravel()[order]), starts) + mix(part[order][starts] + np.uint64(of_class << 40))))
+    return np.concatenate(found)
+
+
 def _summaries(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,18 +172,31 @@ def _summaries(size: int, percent: int):
     return run
 
 
-def _sets(size: int):
+def _sets(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in text_slices(batch.column("text")):
                 hashed, bounds = shingle_sets(text, size)
-                sets = [hashed[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                kept = [batch.column(c).slice(text.first, len(text)) for c in ("node", "cluster", "copies", "blocks")]
-                yield pa.RecordBatch.from_arrays([*kept, pa.array(sets, pa.binary())], names=["node", "cluster", "copies", "blocks", "shingles"])
+                sets = [hashed[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(batch.column(c).slice(text.first, len(text)) for c in ("node", "copies")),
+                        pa.array([x.tobytes() for x in sets], pa.binary()),
+                        pa.array([wide_signatures(x, percent).view(np.int64) for x in sets], pa.list_(pa.int64())),
+                    ],
+                    names=["node", "copies", "shingles", "signatures"],
+                )
 
     return run
 
 
+def _neighbours(sets: DataFrame) -> DataFrame:
+    """(node, hub): each node with the smallest one that has a signature in common with it."""
+    signatures = sets.select("node", F.explode("signatures").alias("signature"))
+    shared = signatures.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
+    return signatures.join(shared, "signature").where("node != hub").select("node", "hub").distinct()
+
+
 class OccurrenceIndex:
     """Inverted lists from a shingle to the sets that hold it, for T-occurrence search."""
 
@@ -262,17 +303,19 @@ def jaccard_join(
     )
     classes = spark.read.schema("n long, low long, high long, node long, copies long, signatures array<long>").parquet(f"{path}/classes")
 
-    signatures = classes.select("node", F.explode("signatures").alias("signature"))
-    shared = signatures.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    neighbours = signatures.join(shared, "signature").where("node != hub").select("node", "hub").distinct()
-    clusters = component_labels(neighbours)
-    clusters = clusters.unionAll(clusters.select("component", "component").distinct()).toDF("node", "cluster")
+    near = _neighbours(classes)
+    near = near.select("node").unionAll(near.select("hub")).distinct().join(classes.select("node", "copies"), "node").dropDuplicates(["node"])
+    sets = docs.join(near, docs["id"] == near["node"]).select("node", "copies", "text")
+    schema = "node long, copies long, shingles binary, signatures array<long>"
+    sets.mapInArrow(_sets(shingle_words, percent), schema).write.parquet(f"{path}/sets")
+    sets = spark.read.schema(schema).parquet(f"{path}/sets")
 
-    members = clusters.join(classes.select("node", "n", "copies"), "node")
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(blocks, "cluster").select("node", "cluster", "copies", "blocks").dropDuplicates(["node"])
-    texts = docs.join(members, docs["id"] == members["node"]).select("node", "cluster", "copies", "blocks", "text")
-    sets = texts.mapInArrow(_sets(shingle_words), "node long, cluster long, copies long, blocks int, shingles binary")
+    clusters = component_labels(_neighbours(sets))
+    clusters = clusters.unionAll(clusters.select("component", "component").distinct()).toDF("node", "cluster")
+    sets = sets.drop("signatures").join(clusters, "node")
+    shingles = F.sum(F.octet_length("shingles") / 8)
+    blocks = sets.groupBy("cluster").agg(F.ceil(shingles / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    sets = sets.join(blocks, "cluster")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = (
         sets.withColumn("block", block)
