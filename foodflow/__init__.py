@@ -6,4 +6,4 @@ filters tables, applies listing changes in batches or as a stream, and keeps
 every step distributed.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 # Rows of a key-only side that may be broadcast (8-byte keys: a few hundred MB at most).
 DEFAULT_MAX_BROADCAST_ROWS = 20_000_000
 
+# Rows of a side with all columns of a listing that may be broadcast.
+MAX_WIDE_BROADCAST_ROWS = 1_000_000
+
 
 def checked_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Say whether ``df`` has at most ``max_rows`` rows and so may be broadcast."""
-    return df, df.limit(max_rows + 1).count() <= max_rows
+    return df, df.count() <= max_rows
 
 
 def keys_present(big: DataFrame, keys: DataFrame, key: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
@@ -47,7 +50,7 @@ def hot_keys(big: DataFrame, key: str, share: float = 0.01) -> list:
     """
     counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = big.agg(F.count(F.lit(1))).scalar()
-    rows = counts.where(F.col("n") > total * F.lit(share)).select(key).limit(int(1 / share) + 1).collect()
+    rows = counts.where(F.col("n") > total * F.lit(share)).select(key).collect()
     return [r[0] for r in rows]
 
 

@@ -134,8 +134,10 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 
 def _sketch_input(c: Column, t: T.DataType) -> Column:
     """A value the HLL sketch accepts (int, long or string) that keeps distinct values distinct."""
-    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.StringType)):
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return c
+    if isinstance(t, T.StringType):
+        return F.concat(F.lit("="), c)  # the sketch passes over empty text
     if isinstance(t, T.DateType):
         return F.unix_date(c)
     if isinstance(t, T.TimestampNTZType):

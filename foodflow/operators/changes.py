@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foodflow.functions.joins import DEFAULT_MAX_BROADCAST_ROWS, checked_small
+from foodflow.functions.joins import MAX_WIDE_BROADCAST_ROWS, checked_small
 from foodflow.schemas import FOOD_TYPES, LISTING_PAYLOAD, MEAL_TYPES
 
 OPS = ["I", "U", "D"]
@@ -87,7 +87,7 @@ def _live_before(valid: DataFrame, present: DataFrame, block_span: int) -> DataF
     return v.withColumn("live_before", live).drop("blk", "in_blk", "before_blk")
 
 
-def changed_keys_in_base(base: DataFrame, changes: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+def changed_keys_in_base(base: DataFrame, changes: DataFrame, max_rows: int = MAX_WIDE_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Keys named by valid changes that the base table has, and whether the changed keys are few.
 
     The check counts the changed keys once; when they are few they are

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foodflow.functions.joins import semi_join_checked
 from foodflow.operators import changes as ops
 from foodflow.sources.store import VersionedTable, input_fingerprint, publish
+from foodflow.schemas import LISTING_PAYLOAD
 from foodflow.session import work_path
 from foodflow.sources.tables import Source, job
 
@@ -59,6 +60,30 @@ def assign_listing_keys(src: Source) -> DataFrame:
     return ops.assign_keys(src.food_listings, src.listing_changes)
 
 
+@job
+def insert_keyless_listings(src: Source) -> DataFrame:
+    """Give inserts without a key one, add the valid ones to the listing table, and report all of them.
+
+    The new listing version also has all other changes of the log applied. It is
+    named by its inputs, so running the job again on the same log adds nothing.
+    """
+    base, log = src.food_listings, src.listing_changes
+    keyless = log.where((F.col("op") == "I") & F.col("food_id").isNull()).dropDuplicates(["change_id"]).drop("food_id")
+    valid = ops.payload_valid()
+    posted = keyless.join(ops.assign_keys(base, log), "change_id").select(
+        "change_id",
+        F.when(valid, "applied").otherwise("bad_payload").alias("outcome"),
+        F.when(valid, F.col("food_id")).alias("food_id"),
+        *LISTING_PAYLOAD,
+    )
+    report = publish(posted, "keyless_listings", base, log)
+    table, _ = ops.apply_changes(base, log)
+    versions, version = listing_versions(src), input_fingerprint(base, log, extra="keyless")
+    versions.write_version(table.unionByName(report.where("outcome = 'applied'").select(*base.columns)), version)
+    versions.switch(version)
+    return report
+
+
 @job
 def listing_index(src: Source) -> DataFrame:
     """Every listing key with its food name, in key order."""

@@ -60,6 +60,12 @@ LISTING_CHANGES = T.StructType(
     + [T.StructField("changed_at", T.TimestampNTZType())]
 )
 
+# When listings were put up, and how much of a listing each claim is for.
+COMPANIONS: dict[str, T.StructType] = {
+    "listing_posts": T.StructType([T.StructField("food_id", T.LongType()), T.StructField("listed_at", T.TimestampNTZType())]),
+    "claim_quantities": T.StructType([T.StructField("claim_id", T.LongType()), T.StructField("claimed_quantity", T.IntegerType())]),
+}
+
 # Loaded tables and their key column.
 TABLES: dict[str, T.StructType] = {
     "providers": PROVIDERS,

@@ -19,9 +19,11 @@ import hashlib
 import posixpath
 import time
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foodflow import __version__
 from foodflow.session import work_path
 
 
@@ -36,21 +38,22 @@ def input_fingerprint(*frames: DataFrame, extra: str = "") -> str:
     """A short stable id of the files behind some DataFrames (plus parameters).
 
     Each input file contributes its path, size and modification time, so a
-    file rewritten in place gives a new id.
+    file rewritten in place gives a new id. The library's version counts too, so
+    tables published by an older version are built again.
     """
-    h = hashlib.sha256()
+    h = hashlib.sha256(f"{__version__}\0".encode())
     for df in frames:
-        files = sorted(df.inputFiles())
         by_dir: dict[str, list[str]] = {}
-        for f in files:
-            by_dir.setdefault(posixpath.dirname(f), []).append(f)
+        for f in sorted(df.inputFiles()):
+            by_dir.setdefault(posixpath.dirname(f), []).append(unquote(urlsplit(f).path))
         spark = df.sparkSession
         for d, names in sorted(by_dir.items()):
-            fs, jdir = _jvm_fs(spark, d)
-            stats = {str(s.getPath()): (s.getLen(), s.getModificationTime()) for s in fs.listStatus(jdir)}
+            fs, jdir = _jvm_fs(spark, unquote(d))
+            stats = {s.getPath().toUri().getPath(): (s.getLen(), s.getModificationTime()) for s in fs.listStatus(jdir)}
             for f in names:
-                size, mtime = stats.get(f, (-1, -1))
-                h.update(f"{f}\0{size}\0{mtime}\0".encode())
+                if f not in stats:
+                    raise FileNotFoundError(f"{f} is gone from {d}")
+                h.update(f"{f}\0{stats[f][0]}\0{stats[f][1]}\0".encode())
         h.update(b"|")
     h.update(extra.encode())
     return h.hexdigest()[:16]

@@ -16,6 +16,7 @@ from foodflow import schemas
 
 ALL_SOURCES = {
     **schemas.TABLES,
+    **schemas.COMPANIONS,
     **{feed: schemas.feed_schema(feed) for feed in schemas.FEEDS},
     "listing_changes": schemas.LISTING_CHANGES,
 }

@@ -5,9 +5,7 @@ per-batch outputs, and writes through a :class:`~foodflow.streaming.sinks.BatchL
 so that a restart from the checkpoint neither loses nor repeats anything.
 ``result`` functions read the final answer back from the outputs.
 
-Event time: claim times carry no zone. Watermarks need an instant, so event
-time is the UTC instant with the same wall-clock time, and window bounds are
-turned back into zone-free timestamps; no session zone is involved.
+Claim times carry no zone, and no session zone is involved.
 """
 
 from __future__ import annotations
@@ -19,12 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from foodflow import schemas
 from foodflow.functions.columns import (
     count_if,
-    instant_to_ntz,
     is_completed,
     is_late,
     minutes_after_midnight,
     ntz_micros,
-    ntz_to_instant,
 )
 from foodflow.functions.joins import keys_present, semi_join_checked
 from foodflow.operators.feeds import SPECS, parse_lines
@@ -80,23 +76,22 @@ def status_counts_result(spark: SparkSession, out: str) -> DataFrame:
 # ----------------------------------------------------------------- hourly claims
 
 
-def hourly_claims(
-    stream: DataFrame, out: str, checkpoint: str, lateness: str = "30 days", available_now: bool = True
-) -> StreamingQuery:
-    """Claims per event-time hour and status; entries up to ``lateness`` late still update their hour."""
+def hourly_claims(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Claims per event-time hour and status, counted per micro-batch.
+
+    Counts are added up when they are read, so a claim counts however late it comes.
+    """
     log = BatchLog(stream.sparkSession, out, HOURLY_SCHEMA)
-    timed = stream.where(F.col("timestamp").isNotNull()).withColumn("event_time", ntz_to_instant(F.col("timestamp")))
-    agg = (
-        timed.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 hour"), "status")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(instant_to_ntz(F.col("window.start")).alias("window_start"), "status", "n")
-    )
-    return _run(agg, checkpoint, "update", lambda df, bid: log.write(df, bid), available_now)
+    hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start")
+
+    def handle(batch: DataFrame, bid: int) -> None:
+        log.write(batch.where("timestamp IS NOT NULL").groupBy(hour, "status").agg(F.count("*").alias("n")), bid)
+
+    return _run(stream, checkpoint, "append", handle, available_now)
 
 
 def hourly_claims_result(spark: SparkSession, out: str) -> DataFrame:
-    return BatchLog(spark, out, HOURLY_SCHEMA).latest(["window_start", "status"])
+    return BatchLog(spark, out, HOURLY_SCHEMA).read().groupBy("window_start", "status").agg(F.sum("n").alias("n"))
 
 
 # ------------------------------------------------------------------ late alerts
@@ -189,7 +184,16 @@ def receiver_sessions(stream: DataFrame, out: str, checkpoint: str, available_no
 
 
 def receiver_sessions_result(spark: SparkSession, out: str) -> DataFrame:
-    return merge_fragments(BatchLog(spark, out, FRAGMENT_SCHEMA).read().drop("batch_id"))
+    """The sessions so far. Pieces of one clock hour are added up first, however many batches they came in."""
+    hour = F.date_trunc("hour", "session_start").alias("hour")
+    pieces = BatchLog(spark, out, FRAGMENT_SCHEMA).read().groupBy("receiver_id", hour)
+    pieces = pieces.agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("claims").alias("claims"),
+        F.sum("completed").alias("completed"),
+    )
+    return merge_fragments(pieces.drop("hour"))
 
 
 # --------------------------------------------------------- listing claim state

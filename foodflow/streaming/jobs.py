@@ -3,16 +3,18 @@
 Each job streams its table's Parquet files (``maxFilesPerTrigger`` files per
 micro-batch), processes everything available, stops, and returns the final
 result read back from its outputs. Checkpoint and outputs live under the
-shared folder at a place named by the inputs, so running a job again resumes
-from its checkpoint: nothing is lost and nothing is counted twice.
+shared folder at a place named by the job and the folder of tables, so running a
+job again after new files arrived reads only these: nothing is lost and nothing
+is counted twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 
 from foodflow.session import work_path
-from foodflow.sources.store import input_fingerprint
 from foodflow.sources.tables import Source, job
 from foodflow.streaming import claims as sc
 from foodflow.streaming.changes import listing_changes_stream, listing_table_result
@@ -27,14 +29,15 @@ def _stream(src: Source, name: str, max_files: int | None) -> DataFrame:
     return sc.read_stream(src.spark, table_glob(src.folder, name), name, max_files)
 
 
-def _root(src: Source, job_name: str, *inputs: DataFrame) -> str:
-    return work_path(src.spark, "streams", job_name, input_fingerprint(*inputs))
+def _root(src: Source, job_name: str) -> str:
+    place = hashlib.sha256(src.folder.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(src.spark, "streams", job_name, place)
 
 
 @job
 def stream_status_counts(src: Source, max_files: int | None = 1) -> DataFrame:
     """Claims per status, kept current as claims stream in."""
-    root = _root(src, "status_counts", src.claims)
+    root = _root(src, "status_counts")
     sc.status_counts(_stream(src, "claims", max_files), f"{root}/out", f"{root}/_checkpoint").awaitTermination()
     return sc.status_counts_result(src.spark, f"{root}/out")
 
@@ -42,7 +45,7 @@ def stream_status_counts(src: Source, max_files: int | None = 1) -> DataFrame:
 @job
 def stream_hourly_claims(src: Source, max_files: int | None = 1) -> DataFrame:
     """Claims per event-time hour and status, late entries included."""
-    root = _root(src, "hourly_claims", src.claims)
+    root = _root(src, "hourly_claims")
     sc.hourly_claims(_stream(src, "claims", max_files), f"{root}/out", f"{root}/_checkpoint").awaitTermination()
     return sc.hourly_claims_result(src.spark, f"{root}/out")
 
@@ -50,7 +53,7 @@ def stream_hourly_claims(src: Source, max_files: int | None = 1) -> DataFrame:
 @job
 def stream_late_claim_alerts(src: Source, max_files: int | None = 1) -> DataFrame:
     """One alert per streamed claim made after its listing's expiry."""
-    root = _root(src, "late_claim_alerts", src.claims, src.food_listings)
+    root = _root(src, "late_claim_alerts")
     q = sc.late_claim_alerts(_stream(src, "claims", max_files), src.food_listings, f"{root}/out", f"{root}/_checkpoint")
     q.awaitTermination()
     return sc.late_claim_alerts_result(src.spark, f"{root}/out")
@@ -59,7 +62,7 @@ def stream_late_claim_alerts(src: Source, max_files: int | None = 1) -> DataFram
 @job
 def stream_receiver_sessions(src: Source, max_files: int | None = 1) -> DataFrame:
     """Bursts of claims per receiver split by gaps of more than two hours."""
-    root = _root(src, "receiver_sessions", src.claims)
+    root = _root(src, "receiver_sessions")
     sc.receiver_sessions(_stream(src, "claims", max_files), f"{root}/out", f"{root}/_checkpoint").awaitTermination()
     return sc.receiver_sessions_result(src.spark, f"{root}/out")
 
@@ -67,7 +70,7 @@ def stream_receiver_sessions(src: Source, max_files: int | None = 1) -> DataFram
 @job
 def stream_listing_claim_state(src: Source, max_files: int | None = 1) -> DataFrame:
     """Current claim state of each listing as claims stream in."""
-    root = _root(src, "listing_claim_state", src.claims)
+    root = _root(src, "listing_claim_state")
     sc.listing_claim_state(_stream(src, "claims", max_files), f"{root}/out", f"{root}/_checkpoint").awaitTermination()
     return sc.listing_claim_state_result(src.spark, f"{root}/out")
 
@@ -76,7 +79,7 @@ def stream_listing_claim_state(src: Source, max_files: int | None = 1) -> DataFr
 def stream_claim_ingest(src: Source, max_files: int | None = 1) -> DataFrame:
     """The claim feed parsed, deduplicated by key and appended as it arrives."""
     feed = src.table("claim_feed")
-    root = _root(src, "claim_ingest", feed, src.claims)
+    root = _root(src, "claim_ingest")
     q = sc.claim_ingest(
         _stream(src, "claim_feed", max_files), src.claims, f"{root}/out", f"{root}/quarantine", f"{root}/_checkpoint"
     )
@@ -88,7 +91,7 @@ def stream_claim_ingest(src: Source, max_files: int | None = 1) -> DataFrame:
 def stream_listing_changes(src: Source, max_files: int | None = 1) -> DataFrame:
     """The change log merged into the listing table as changes arrive."""
     base = src.food_listings
-    root = _root(src, "listing_changes", base, src.listing_changes)
+    root = _root(src, "listing_changes")
     q = listing_changes_stream(_stream(src, "listing_changes", max_files), base, root, f"{root}/_checkpoint")
     q.awaitTermination()
     return listing_table_result(src.spark, root, base)
