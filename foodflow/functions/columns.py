@@ -117,17 +117,3 @@ def micros_to_ntz(m: Column) -> Column:
         F.year(d), F.month(d), F.dayofmonth(d), (rest / 3_600_000_000).cast("int"),
         ((rest % 3_600_000_000) / 60_000_000).cast("int"), secs
     )
-
-
-def ntz_to_instant(c: Column) -> Column:
-    """Read a time-zone-free timestamp as the UTC instant with the same wall-clock time.
-
-    Streaming watermarks need TIMESTAMP; this keeps event-time windows aligned
-    to the stored wall clock whatever the session zone is.
-    """
-    return F.timestamp_micros(ntz_micros(c))
-
-
-def instant_to_ntz(c: Column) -> Column:
-    """Inverse of :func:`ntz_to_instant`."""
-    return micros_to_ntz(F.unix_micros(c))
