@@ -6,7 +6,9 @@ come from models that have not seen the document (out of fold), so later models
 learn from inputs as uncertain as they will meet.
 
 A document is described by which words, and which first five bytes of words, it
-holds; those that tell toxic texts from others best are kept.
+holds; those that tell toxic texts from others best are kept. Whether it holds any
+term that hardly ever occurs in other texts is a feature of its own, so that one
+insult in a long text is enough.
 """
 
 from __future__ import annotations
@@ -40,25 +42,39 @@ def _terms(texts: pa.Array):
 @dataclass
 class ToxicityChain:
     terms: np.ndarray
+    telling: np.ndarray
     models: list[np.ndarray]
 
     def probabilities(self, held: np.ndarray) -> np.ndarray:
         """A column for each category, from a row of 0 and 1 for each document."""
+        held = with_telling(held, self.telling)
         found = np.zeros((len(held), 0))
         for weights in self.models:
             found = np.column_stack([found, sigmoid(np.hstack([held, found]) @ weights[:-1] + weights[-1])])
         return found
 
 
-def choose_terms(docs: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """The terms whose share among toxic and other documents differs most surely."""
+def with_telling(held: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """The terms held, and whether any telling one is among them."""
+    return np.column_stack([held, held[:, telling].any(axis=1)])
+
+
+def choose_terms(docs: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose share among toxic and other documents differs most surely, and which are telling.
+
+    A telling term is twenty times as frequent in toxic documents, and is in so many
+    of them that chance wouldn't do that to any of all terms.
+    """
     with_term = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(d for d, t in zip(docs, toxic) if t == k)]), minlength=1 << TERM_BITS) for k in (0, 1)]
     size = [max((toxic == k).sum(), 1) for k in (0, 1)]
     clean, bad = ((w + 0.5) / (n + 1) for w, n in zip(with_term, size))
     surety = np.abs(bad - clean) / np.sqrt(clean * (1 - clean) / size[0] + bad * (1 - bad) / size[1])
     surety[with_term[0] + with_term[1] < 5] = 0
-    best = np.argsort(-surety, kind="stable")[:TERMS]
-    return np.sort(best[surety[best] > 4])
+    chance = with_term[1] * np.log(len(toxic) / size[1])
+    telling = (bad > 20 * clean) & (chance > 1 + np.log(np.count_nonzero(with_term[0] + with_term[1])))
+    best = np.argsort(-surety - 1e6 * telling, kind="stable")[:TERMS]
+    best = np.sort(best[(surety[best] > 4) | telling[best]])
+    return best, telling[best]
 
 
 def fit_chain(held: np.ndarray, labels: np.ndarray, folds: int = 3) -> list[np.ndarray]:
@@ -68,9 +84,9 @@ def fit_chain(held: np.ndarray, labels: np.ndarray, folds: int = 3) -> list[np.n
     for target in labels.T:
         x, unseen = np.hstack([held, earlier]), np.zeros(len(held))
         for k in range(folds):
-            weights = fit_logistic(x[fold != k], target[fold != k], lasso=1e-4)
+            weights = fit_logistic(x[fold != k], target[fold != k], lasso=1e-5, ridge=1e-6)
             unseen[fold == k] = sigmoid(x[fold == k] @ weights[:-1] + weights[-1])
-        models.append(fit_logistic(x, target, lasso=1e-4))
+        models.append(fit_logistic(x, target, lasso=1e-5, ridge=1e-6))
         earlier = np.column_stack([earlier, unseen])
     return models
 
@@ -103,14 +119,13 @@ def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, per_cla
     found = with_text_results(sample, collect_terms, "terms: array<bigint>")
     train = sorted(found.select("row.doc_id", "row.toxic", "found.terms").collect())
     held_terms, toxic = [np.array(r.terms, dtype=np.int64) for r in train], np.array([r.toxic for r in train], dtype=np.int64)
-    chain = ToxicityChain(np.zeros(0, np.int64), [np.array([-30.0]), np.array([0.0, -30.0])])
+    chain = ToxicityChain(np.zeros(0, np.int64), np.zeros(0, bool), [np.array([0.0, -30.0]), np.array([0.0, 0.0, -30.0])])
     if 0 < toxic.sum() < len(toxic):
-        chain.terms = choose_terms(held_terms, toxic)
+        chain.terms, chain.telling = choose_terms(held_terms, toxic)
         held = _held(held_terms, chain.terms)
-        telling = held[toxic == 1].mean(axis=0) > held[toxic == 0].mean(axis=0)
-        different = held[:, telling].sum(axis=1)
+        different = held[:, held[toxic == 1].mean(axis=0) > held[toxic == 0].mean(axis=0)].sum(axis=1)
         severe = (toxic == 1) & (different > np.median(different[toxic == 1]))
-        chain.models = fit_chain(held, np.column_stack([toxic, severe]))
+        chain.models = fit_chain(with_telling(held, chain.telling), np.column_stack([toxic, severe]))
         shift = np.log(sizes[1] / sizes[0]) - np.log(toxic.sum() / (len(toxic) - toxic.sum()))
         chain.models[0][-1] += shift  # from the sample's share of toxic texts to the true one
 
