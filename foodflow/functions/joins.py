@@ -54,7 +54,9 @@ def hot_keys(big: DataFrame, key: str, share: float = 0.01) -> list:
     return [r[0] for r in rows]
 
 
-def skew_split_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner", share: float = 0.01) -> DataFrame:
+def skew_split_join(
+    big: DataFrame, dim: DataFrame, key: str, how: str = "inner", share: float = 0.01, hot: list | None = None
+) -> DataFrame:
     """Join a large table to a keyed dimension, splitting off keys that hold a large share of rows.
 
     Rows of ``big`` whose key is hot join a broadcast of just those keys'
@@ -62,9 +64,10 @@ def skew_split_join(big: DataFrame, dim: DataFrame, key: str, how: str = "inner"
     other rows take the ordinary shuffle join. A key holding a third of all
     rows is therefore joined in place by every task that reads it, instead of
     landing in one shuffle partition. ``how`` is 'inner' or 'left' with
-    ``big`` on the left.
+    ``big`` on the left. ``hot`` names the keys when they are known already, as
+    from the table that ``big`` was joined from.
     """
-    hot = hot_keys(big, key, share)
+    hot = hot_keys(big, key, share) if hot is None else hot
     if not hot:
         return big.join(dim, key, how)
     is_hot = F.col(key).isin(hot)

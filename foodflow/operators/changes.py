@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foodflow.functions.columns import count_if
 from foodflow.functions.joins import MAX_WIDE_BROADCAST_ROWS, checked_small
 from foodflow.schemas import FOOD_TYPES, LISTING_PAYLOAD, MEAL_TYPES
 
@@ -246,3 +247,64 @@ def assign_keys(listings: DataFrame, changes: DataFrame, partitions: int = 64) -
     return local.join(F.broadcast(offsets), "pid").select(
         "change_id", (m + F.col("offset") + F.col("rn")).cast("bigint").alias("food_id")
     )
+
+
+def keyless_inserts(listings: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every insert without a key: whether it can be applied, the key it then gets, and its payload.
+
+    Keys lie above every food_id in ``listings`` and ``changes`` (see :func:`assign_keys`).
+    """
+    keyless = changes.where((F.col("op") == "I") & F.col("food_id").isNull()).dropDuplicates(["change_id"]).drop("food_id")
+    valid = payload_valid()
+    return keyless.join(assign_keys(listings, changes), "change_id").select(
+        "change_id",
+        F.when(valid, "applied").otherwise("bad_payload").alias("outcome"),
+        F.when(valid, F.col("food_id")).alias("food_id"),
+        *LISTING_PAYLOAD,
+    )
+
+
+def version_history(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN) -> DataFrame:
+    """Every version each listing had: its number, when it held, and its columns.
+
+    A version starts with the listing's row in ``base`` (no start time) or with an
+    applied insert or update, and ends with the next applied change of its key.
+    Numbers and ends come from a scan in two levels, like the outcomes: over the
+    changes in one block of a key, and over the key's block summaries.
+    """
+    present, small = changed_keys_in_base(base, changes)
+    makes_one = F.col("op").isin("I", "U")
+    applied = change_outcomes(base, changes, block_span, present).where("outcome = 'applied'")
+    applied = applied.withColumn("blk", F.floor(F.col("change_id") / F.lit(block_span)))
+    change = F.struct("change_id", "changed_at")
+
+    over_blocks = Window.partitionBy("food_id").orderBy("blk")
+    blocks = applied.groupBy("food_id", "blk").agg(F.min(change).alias("first"), count_if(makes_one).alias("made"))
+    blocks = blocks.select(
+        "food_id",
+        "blk",
+        F.lead("first").over(over_blocks).alias("next_block"),
+        F.coalesce(F.sum("made").over(over_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("made_before"),
+    )
+    in_block = Window.partitionBy("food_id", "blk").orderBy("change_id")
+    numbered = applied.select(
+        "*", F.lead(change).over(in_block).alias("next"), F.sum(makes_one.cast("int")).over(in_block).alias("made")
+    ).join(blocks, ["food_id", "blk"])
+    held = present.withColumn("held", F.lit(1))
+    numbered = numbered.join(F.broadcast(held) if small else held, "food_id", "left")
+    made = numbered.where(makes_one).select(
+        "food_id",
+        (F.col("made_before") + F.col("made") + F.coalesce("held", F.lit(0))).cast("int").alias("version"),
+        F.col("changed_at").alias("valid_from"),
+        F.coalesce("next", "next_block")["changed_at"].alias("valid_to"),
+        *LISTING_PAYLOAD,
+    )
+    ends = applied.groupBy("food_id").agg(F.min(change).alias("first"))
+    original = base.join(F.broadcast(ends) if small else ends, "food_id", "left").select(
+        "food_id",
+        F.lit(1).alias("version"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.col("first")["changed_at"].alias("valid_to"),
+        *LISTING_PAYLOAD,
+    )
+    return original.unionByName(made)

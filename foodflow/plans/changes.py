@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from foodflow.functions.joins import semi_join_checked
 from foodflow.operators import changes as ops
 from foodflow.sources.store import VersionedTable, input_fingerprint, publish
-from foodflow.schemas import LISTING_PAYLOAD
 from foodflow.session import work_path
 from foodflow.sources.tables import Source, job
 
@@ -54,6 +53,16 @@ def listing_version_diff(src: Source) -> DataFrame:
     return ops.change_diff(src.food_listings, src.listing_changes)
 
 
+@job
+def listing_history(src: Source) -> DataFrame:
+    """Every version a listing has had with the time it held, so that claims can be judged by what it said then.
+
+    Written as a table.
+    """
+    base, log = src.food_listings, src.listing_changes
+    return publish(lambda: ops.version_history(base, log), "listing_history", base, log)
+
+
 @job
 def assign_listing_keys(src: Source) -> DataFrame:
     """New dense food_id values for inserts that arrive without one."""
@@ -68,15 +77,7 @@ def insert_keyless_listings(src: Source) -> DataFrame:
     named by its inputs, so running the job again on the same log adds nothing.
     """
     base, log = src.food_listings, src.listing_changes
-    keyless = log.where((F.col("op") == "I") & F.col("food_id").isNull()).dropDuplicates(["change_id"]).drop("food_id")
-    valid = ops.payload_valid()
-    posted = keyless.join(ops.assign_keys(base, log), "change_id").select(
-        "change_id",
-        F.when(valid, "applied").otherwise("bad_payload").alias("outcome"),
-        F.when(valid, F.col("food_id")).alias("food_id"),
-        *LISTING_PAYLOAD,
-    )
-    report = publish(posted, "keyless_listings", base, log)
+    report = publish(lambda: ops.keyless_inserts(base, log), "keyless_listings", base, log)
     table, _ = ops.apply_changes(base, log)
     versions, version = listing_versions(src), input_fingerprint(base, log, extra="keyless")
     versions.write_version(table.unionByName(report.where("outcome = 'applied'").select(*base.columns)), version)

@@ -23,7 +23,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foodflow.operators.rollup import listing_claims
@@ -35,12 +35,13 @@ CATEGORICAL = ["food_type", "meal_type", "provider_type", "location"]
 EPS = 1e-15
 
 
-def features(listings: DataFrame) -> DataFrame:
-    """Model inputs from a listing's own columns (never its key or its claims)."""
+def features(listings: DataFrame, *kept: Column) -> DataFrame:
+    """Model inputs from a listing's own columns (never its key or its claims), beside the columns ``kept``."""
     q = F.col("quantity").cast("double")
     d = F.col("expiry_date")
     out = listings.select(
         "food_id",
+        *kept,
         *[F.coalesce(F.col(c), F.lit("\u0000null")).alias(c) for c in CATEGORICAL],
         F.coalesce(q, F.lit(0.0)).alias("qty"),
         F.log1p(F.greatest(F.coalesce(q, F.lit(0.0)), F.lit(0.0))).alias("log_qty"),
@@ -82,10 +83,7 @@ def _tuned() -> TrainValidationSplit:
 
 
 def labelled(src: Source) -> DataFrame:
-    lc = listing_claims(src.food_listings, src.claims)
-    return features(lc.select(*src.food_listings.columns)).join(
-        lc.select("food_id", (F.col("n_completed") > 0).cast("double").alias("label")), "food_id"
-    )
+    return features(listing_claims(src.food_listings, src.claims), (F.col("n_completed") > 0).cast("double").alias("label"))
 
 
 def _log_loss(p, y):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, count_if, is_completed, is_late, minutes_after_midnight
-from foodflow.functions.joins import skew_split_join
+from foodflow.functions.joins import hot_keys, skew_split_join
 from foodflow.operators.rollup import listing_claims, listing_rollup, receiver_quantity
 from foodflow.plans.analyses import late_claim_counts
 from foodflow.sources.store import publish
@@ -99,56 +99,41 @@ def provider_scorecard(src: Source) -> DataFrame:
     )
 
 
+def with_parties(claims: DataFrame, listings: DataFrame, providers: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Every claim with the columns of its listing, that listing's provider, and its receiver.
+
+    Listings meet their provider first, one row per listing. A listing or receiver
+    may hold a large share of all claims: such keys are found in the claims alone
+    and joined through a bounded broadcast, the rest through the shuffle join.
+    """
+    hot = {key: hot_keys(claims, key) for key in ("food_id", "receiver_id")}
+    offered = skew_split_join(claims, listings.join(providers, "provider_id", "left"), "food_id", "left", hot=hot["food_id"])
+    return skew_split_join(offered, receivers, "receiver_id", "left", hot=hot["receiver_id"])
+
+
 @job
 def claim_facts(src: Source) -> DataFrame:
     """One wide row per claim with its listing, provider and receiver attributes.
 
-    Listings are enriched with their provider first (one row per listing),
-    then claims join that and the receivers; both joins keep every claim.
     Written as a table for ad hoc analysis.
     """
-    listings = src.food_listings.select(
-        "food_id", "food_name", "quantity", "expiry_date", "food_type", "meal_type", "location", "provider_id"
-    )
-    providers = src.providers.select(
-        "provider_id",
-        F.col("name").alias("provider_name"),
-        F.col("type").alias("provider_type"),
-        F.col("city").alias("provider_city"),
-    )
-    enriched = listings.join(providers, "provider_id", "left")
-    receivers = src.receivers.select(
-        "receiver_id",
-        F.col("name").alias("receiver_name"),
-        F.col("type").alias("receiver_type"),
-        F.col("city").alias("receiver_city"),
-    )
-    # A listing or receiver may hold a large share of all claims: such keys are
-    # joined through a bounded broadcast, the rest through the shuffle join.
-    j = skew_split_join(skew_split_join(src.claims, enriched, "food_id", "left"), receivers, "receiver_id", "left")
-    df = j.select(
-        "claim_id",
-        "food_id",
-        "receiver_id",
-        "status",
-        "timestamp",
-        "food_name",
-        "quantity",
-        "expiry_date",
-        "food_type",
-        "meal_type",
-        "location",
-        "provider_id",
-        "provider_name",
-        "provider_type",
-        "provider_city",
-        "receiver_name",
-        "receiver_type",
-        "receiver_city",
-        is_completed().alias("is_completed"),
-        is_late().alias("is_late"),
-    )
-    return publish(df, "claim_facts", src.claims, src.food_listings, src.providers, src.receivers)
+    listings = src.food_listings.drop("provider_type")
+    parties = {
+        role: table.select(f"{role}_id", *[F.col(c).alias(f"{role}_{c}") for c in ("name", "type", "city")])
+        for role, table in (("provider", src.providers), ("receiver", src.receivers))
+    }
+
+    def facts() -> DataFrame:
+        return with_parties(src.claims, listings, parties["provider"], parties["receiver"]).select(
+            *src.claims.columns,
+            *["food_name", "quantity", "expiry_date", "food_type", "meal_type", "location"],
+            *["provider_id", "provider_name", "provider_type", "provider_city"],
+            *["receiver_name", "receiver_type", "receiver_city"],
+            is_completed().alias("is_completed"),
+            is_late().alias("is_late"),
+        )
+
+    return publish(facts, "claim_facts", src.claims, src.food_listings, src.providers, src.receivers)
 
 
 @job

@@ -19,6 +19,7 @@ import hashlib
 import posixpath
 import time
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,10 +103,14 @@ def table_location(spark: SparkSession, name: str, *inputs: DataFrame, params: s
     return work_path(spark, "tables", name, input_fingerprint(*inputs, extra=params))
 
 
-def publish(df: DataFrame, name: str, *inputs: DataFrame, params: str = "") -> DataFrame:
-    """Write ``df`` as table ``name`` for the given inputs once, and read it back."""
-    spark = df.sparkSession
-    folder = write_once(df, table_location(spark, name, *inputs, params=params))
+def publish(df: DataFrame | Callable[[], DataFrame], name: str, *inputs: DataFrame, params: str = "") -> DataFrame:
+    """Write ``df`` as table ``name`` for the given inputs once, and read it back.
+
+    A function is called only when the table isn't there yet, which saves the jobs that planning it may need.
+    """
+    spark = inputs[0].sparkSession
+    location = table_location(spark, name, *inputs, params=params)
+    folder = committed_attempt(spark, location) or write_once(df() if callable(df) else df, location)
     return spark.read.parquet(folder)
 
 
@@ -148,9 +153,13 @@ class VersionedTable:
     def location(self, version: str) -> str:
         return f"{self.root}/v={version}"
 
-    def current(self) -> str | None:
+    def switched(self) -> list[str]:
+        """Every version that has been the current one, oldest first."""
         entries = [n for n in list_names(self.spark, f"{self.root}/_switches") if not n.startswith(("_", "."))]
-        return entries[-1].split("-", 1)[1] if entries else None
+        return [n.split("-", 1)[1] for n in entries]
+
+    def current(self) -> str | None:
+        return next(reversed(self.switched()), None)
 
     def folder(self, version: str | None = None) -> str:
         v = version or self.current()

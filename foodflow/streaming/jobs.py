@@ -15,6 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame
 
 from foodflow.session import work_path
+from foodflow.sources.store import path_exists
 from foodflow.sources.tables import Source, job
 from foodflow.streaming import claims as sc
 from foodflow.streaming.changes import listing_changes_stream, listing_table_result
@@ -87,6 +88,14 @@ def stream_claim_ingest(src: Source, max_files: int | None = 1) -> DataFrame:
     return sc.claim_ingest_result(src.spark, f"{root}/out")
 
 
+def ingested_claims(src: Source) -> DataFrame | None:
+    """Claims that :func:`stream_claim_ingest` has taken in for the source's folder, if it ever ran."""
+    if src.folder is None:
+        return None
+    out = f"{_root(src, 'claim_ingest')}/out"
+    return sc.claim_ingest_result(src.spark, out) if path_exists(src.spark, out) else None
+
+
 @job
 def stream_listing_changes(src: Source, max_files: int | None = 1) -> DataFrame:
     """The change log merged into the listing table as changes arrive."""
