@@ -152,7 +152,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, most: int = 5, part
 
     * Vectors that are null, zero, of another length than most, or hold a null or
       infinite number take no part, nor do rows without an id.
-    * A query never finds rows with its own id. With fewer candidates in the visited parts there are fewer rows.
+    * A query never finds rows with its own id. It visits more parts if those hold fewer than ``most``
+      other ids, so it gets fewer rows only where the whole table has fewer.
     * An empty table gives an empty result. Other columns are neither read nor returned.
     """
     spark = vectors.sparkSession
@@ -172,8 +173,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, most: int = 5, part
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                ranked = router.ranked(unit(_matrix(batch["embedding"], width)), visited)
-                yield batch.append_column("ranked", pa.array(list(ranked), pa.list_(pa.int64())))
+                ranked = router.ranked(unit(_matrix(batch["embedding"], width)), parts)
+                own = [r if q else r[:1] for r, q in zip(ranked, batch["is_query"].to_pylist())]
+                yield batch.append_column("ranked", pa.array(own, pa.list_(pa.int64())))
 
     path = fresh_path(spark, "neighbours")
     schema = "vec_id long, embedding array<double>, is_query boolean, ranked array<long>"
@@ -181,7 +183,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, most: int = 5, part
     routed = spark.read.schema(schema).parquet(path)
 
     rows = routed.select("vec_id", "embedding", F.lit(False).alias("is_query"), F.element_at("ranked", 1).alias("part"))
-    queries = routed.where("is_query").select("vec_id", "embedding", "is_query", F.explode("ranked").alias("part"))
+    homes = rows.groupBy("vec_id").agg(F.min("part").alias("part"))  # an id counts once, also if its rows lie apart
+    ids_in = dict(homes.groupBy("part").count().collect())
+    ids_in = F.array(*[F.lit(ids_in.get(k, 0)).cast("long") for k in range(parts)])
+    queries = routed.where("is_query").select("vec_id", "embedding", "is_query", "ranked", F.posexplode("ranked").alias("place", "part"))
+    seen = F.aggregate(F.slice("ranked", F.lit(1), F.col("place")), F.lit(0).cast("long"), lambda n, k: n + F.get(ids_in, k.cast("int")))
+    queries = queries.where((F.col("place") < visited) | (seen <= most)).drop("ranked", "place")
     blocks = lambda frame, size, name: frame.groupBy("part").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
     blocks = blocks(rows, BLOCK_VECTORS, "row_blocks").join(blocks(queries, BLOCK_QUERIES, "query_blocks"), "part")
     own = lambda n: F.pmod(F.xxhash64("vec_id", "part"), F.col(n)).cast("int")

@@ -46,3 +46,14 @@ def test_few_rows(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_neighbours(frame, F.col("vec_id") == 0).collect()] == [(0, 1, 7)]
     assert nearest_neighbours(frame.where("false"), F.col("vec_id") == 0).collect() == []
+
+
+@pytest.mark.parametrize("rows", [4, 30])
+def test_small_tables_give_all_candidates(spark, monkeypatch, rows):
+    """Parts with too few vectors don't cost a query any neighbour, even if one part is thought to do."""
+    learn = neighbours.learn_router
+    monkeypatch.setattr(neighbours, "learn_router", lambda *args: (learn(*args)[0], 1))
+    x = np.random.default_rng(2).normal(size=(rows, 8))
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") >= 0).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [min(rows - 1, 5)] * rows
