@@ -10,7 +10,7 @@ broadcast side are the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a key-only side that may be broadcast (8-byte keys: a few hundred MB at most).
@@ -25,21 +25,31 @@ def checked_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
     return df, df.count() <= max_rows
 
 
+def _checked_keys(keys: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, Column]:
+    """The distinct non-null keys, broadcast if they are few, and a filter to their range.
+
+    The filter reaches the scan of the large table. Keys mostly grow with time, so
+    the keys of new rows skip nearly all older files.
+    """
+    keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    count, low, high = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    return F.broadcast(keys) if count <= max_rows else keys, F.col(key).between(F.lit(low), F.lit(high))
+
+
 def keys_present(big: DataFrame, keys: DataFrame, key: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """The distinct non-null ``key`` values of ``keys`` that also occur in ``big``.
 
     When ``keys`` is small it is broadcast into a scan of ``big``'s key column,
     so ``big`` is read but never shuffled.
     """
-    small, ok = checked_small(keys.select(key).where(F.col(key).isNotNull()).distinct(), max_rows)
-    right = F.broadcast(small) if ok else small
-    return big.select(key).where(F.col(key).isNotNull()).join(right, key, "left_semi").distinct()
+    right, in_range = _checked_keys(keys, key, max_rows)
+    return big.select(key).where(in_range).join(right, key, "left_semi").distinct()
 
 
 def semi_join_checked(big: DataFrame, keys: DataFrame, key: str, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Rows of ``big`` whose ``key`` is in ``keys``; broadcasts ``keys`` when small enough."""
-    small, ok = checked_small(keys.select(key).where(F.col(key).isNotNull()).distinct(), max_rows)
-    return big.join(F.broadcast(small) if ok else small, key, "left_semi")
+    right, in_range = _checked_keys(keys, key, max_rows)
+    return big.where(in_range).join(right, key, "left_semi")
 
 
 def hot_keys(big: DataFrame, key: str, share: float = 0.01) -> list:

@@ -25,7 +25,7 @@ from foodflow.functions.columns import (
 from foodflow.functions.joins import keys_present, semi_join_checked
 from foodflow.operators.feeds import SPECS, parse_lines
 from foodflow.sources.tables import ALL_SOURCES
-from foodflow.streaming.sinks import BatchLog
+from foodflow.streaming.sinks import BatchLog, newest_rows
 
 CLAIM_COUNTS_SCHEMA = "status string, n bigint"
 HOURLY_SCHEMA = "window_start timestamp_ntz, status string, n bigint"
@@ -64,7 +64,7 @@ def _run(df: DataFrame, checkpoint: str, mode: str, handler, available_now: bool
 
 def status_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running count per status; each micro-batch upserts the statuses it changed."""
-    log = BatchLog(stream.sparkSession, out, CLAIM_COUNTS_SCHEMA)
+    log = BatchLog(stream.sparkSession, out, CLAIM_COUNTS_SCHEMA, shrink=lambda rows: newest_rows(rows, "status"))
     agg = stream.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     return _run(agg, checkpoint, "update", lambda df, bid: log.write(df, bid), available_now)
 
@@ -76,12 +76,16 @@ def status_counts_result(spark: SparkSession, out: str) -> DataFrame:
 # ----------------------------------------------------------------- hourly claims
 
 
+def _summed_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("window_start", "status").agg(F.sum("n").alias("n"), F.max("batch_id").alias("batch_id"))
+
+
 def hourly_claims(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Claims per event-time hour and status, counted per micro-batch.
 
     Counts are added up when they are read, so a claim counts however late it comes.
     """
-    log = BatchLog(stream.sparkSession, out, HOURLY_SCHEMA)
+    log = BatchLog(stream.sparkSession, out, HOURLY_SCHEMA, shrink=_summed_hours)
     hour = F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("window_start")
 
     def handle(batch: DataFrame, bid: int) -> None:
@@ -91,7 +95,7 @@ def hourly_claims(stream: DataFrame, out: str, checkpoint: str, available_now: b
 
 
 def hourly_claims_result(spark: SparkSession, out: str) -> DataFrame:
-    return BatchLog(spark, out, HOURLY_SCHEMA).read().groupBy("window_start", "status").agg(F.sum("n").alias("n"))
+    return _summed_hours(BatchLog(spark, out, HOURLY_SCHEMA).read()).drop("batch_id")
 
 
 # ------------------------------------------------------------------ late alerts
@@ -177,23 +181,28 @@ def merge_fragments(fragments: DataFrame) -> DataFrame:
     return g.drop("sid")
 
 
-def receiver_sessions(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Bursts of claims per receiver; late claims merge sessions as if they had come in time."""
-    log = BatchLog(stream.sparkSession, out, FRAGMENT_SCHEMA)
-    return _run(stream, checkpoint, "append", lambda df, bid: log.write(session_fragments(df), bid), available_now)
-
-
-def receiver_sessions_result(spark: SparkSession, out: str) -> DataFrame:
-    """The sessions so far. Pieces of one clock hour are added up first, however many batches they came in."""
+def _summed_pieces(fragments: DataFrame) -> DataFrame:
+    """One piece per receiver and clock hour, however many batches its claims came in."""
     hour = F.date_trunc("hour", "session_start").alias("hour")
-    pieces = BatchLog(spark, out, FRAGMENT_SCHEMA).read().groupBy("receiver_id", hour)
-    pieces = pieces.agg(
+    pieces = fragments.groupBy("receiver_id", hour).agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("claims").alias("claims"),
         F.sum("completed").alias("completed"),
+        F.max("batch_id").alias("batch_id"),
     )
-    return merge_fragments(pieces.drop("hour"))
+    return pieces.drop("hour")
+
+
+def receiver_sessions(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Bursts of claims per receiver; late claims merge sessions as if they had come in time."""
+    log = BatchLog(stream.sparkSession, out, FRAGMENT_SCHEMA, shrink=_summed_pieces)
+    return _run(stream, checkpoint, "append", lambda df, bid: log.write(session_fragments(df), bid), available_now)
+
+
+def receiver_sessions_result(spark: SparkSession, out: str) -> DataFrame:
+    """The sessions so far."""
+    return merge_fragments(_summed_pieces(BatchLog(spark, out, FRAGMENT_SCHEMA).read()).drop("batch_id"))
 
 
 # --------------------------------------------------------- listing claim state
@@ -207,7 +216,7 @@ def _latest_claim() -> Column:
 
 def listing_claim_state(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Per listing: claims, completed claims, latest claim time and the status of the latest claim."""
-    log = BatchLog(stream.sparkSession, out, STATE_SCHEMA)
+    log = BatchLog(stream.sparkSession, out, STATE_SCHEMA, shrink=lambda rows: newest_rows(rows, "food_id"))
     agg = (
         stream.where(F.col("food_id").isNotNull())
         .groupBy("food_id")
@@ -250,7 +259,7 @@ def claim_ingest(
         firsts = good.groupBy("claim_id").agg(F.min(F.struct("source_file", "line_no", *cols)).alias("f"))
         # The batch's keys are looked up in the claim table and in earlier
         # batches' output; neither is shuffled when the batch is small.
-        earlier = log.read().where(F.col("batch_id") < bid)
+        earlier = log.read(before=bid)
         known = keys_present(claims, firsts, "claim_id").unionByName(keys_present(earlier, firsts, "claim_id"))
         kept = firsts.join(known, "claim_id", "left_anti").select(*[F.col("f")[c].alias(c) for c in cols])
         rejected = parsed.where(F.size("reasons") > 0).select(

@@ -5,6 +5,7 @@ import tempfile
 
 from foodflow.session import shuffle_partitions_for
 from foodflow.sources.store import VersionedTable, committed_attempt, write_once
+from foodflow.streaming import sinks
 from foodflow.streaming.sinks import BatchLog
 
 
@@ -53,6 +54,20 @@ def test_batch_log_latest_per_key(spark):
     assert got == [("", 5), ("a", 3)]
 
 
+def test_merged_batches_read_the_same(spark, monkeypatch):
+    """After 20 batches, merged by threes, few folders are read; a repeated batch changes nothing."""
+    monkeypatch.setattr(sinks, "MERGED_BATCHES", 3)
+    root = tempfile.mkdtemp(prefix="foodflow-store-")
+    log = BatchLog(spark, root, "k string, n bigint", shrink=lambda rows: sinks.newest_rows(rows, "k"))
+    for b in [*range(20), 17]:
+        log.write(spark.createDataFrame([(f"k{b % 4}", b), (None, b)], "k string, n bigint").coalesce(1), b)
+    spans = [f.split("/")[-2].split("=")[1].split("-") for f in log.committed()]
+    assert [(int(x[0]), int(x[-1])) for x in spans] == [(0, 8), (9, 17), (18, 18), (19, 19)]
+    assert sorted((r.k or "", r.n) for r in log.latest(["k"]).collect()) == [("", 19), ("k0", 16), ("k1", 17), ("k2", 18), ("k3", 19)]
+    assert sorted(r.n for r in log.read(17).collect()) == [18, 18, 19, 19]
+    assert {r.batch_id for r in log.read(before=2).collect()} == {0, 1}
+
+
 def test_shuffle_partitions_grow_with_input():
     assert shuffle_partitions_for(10) == 8
     assert shuffle_partitions_for(100 * 1024**4) == 409600

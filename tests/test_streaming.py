@@ -11,7 +11,9 @@ from foodflow.operators.changes import apply_changes
 from foodflow.operators.feeds import SPECS, load_feed
 from foodflow.plans import reports
 from foodflow.sources.tables import Source
+from foodflow.streaming import changes as stream_changes
 from foodflow.streaming import claims as sc
+from foodflow.streaming import sinks
 from foodflow.streaming.changes import listing_changes_stream, listing_table_result
 
 
@@ -174,6 +176,25 @@ def test_listing_changes_stream_equals_batch(spark, src):
     assert _sorted(got) == _sorted(want.collect())
 
 
+def test_whole_listing_versions_are_rare(spark, src, monkeypatch):
+    """Eight batches write two whole versions; each batch writes only the listings it changed."""
+    for module in (sinks, stream_changes):
+        monkeypatch.setattr(module, "MERGED_BATCHES", 4)
+    log = src.listing_changes.where("change_id % 5 = 0 OR food_id < 40")
+    work = _two_phase(
+        spark, log, "change_id",
+        lambda land, w: listing_changes_stream(
+            sc.read_stream(spark, land, "listing_changes", 1), src.food_listings, w, f"{w}/_checkpoint"
+        ),
+        parts=9,
+    )
+    want, _ = apply_changes(src.food_listings, log)
+    assert _sorted(listing_table_result(spark, work, src.food_listings).collect()) == _sorted(want.collect())
+    table = stream_changes.ListingTable(spark, work, src.food_listings)
+    assert table.versions.switched() == ["batch000000000003", "batch000000000007"]
+    assert 0 < table.changed.read(7).count() <= log.select("food_id").distinct().count()
+
+
 def test_stream_jobs_over_a_table_folder_equal_batch_results(spark, data_dir):
     """The folder-level jobs (one stream per table file) end where the batch jobs do."""
     from foodflow.plans import analyses, changes, loads
