@@ -1,7 +1,7 @@
 """How likely is a listing to end with a completed claim?
 
 A logistic regression (Spark ML, trained distributed) on the listing's own
-columns: food type, meal type, provider type and location as one-hot
+columns: food type, meal type, provider type and location as
 categories, quantity and expiry calendar features as numbers with missing
 flags. The label is 1 when the listing has a claim with status exactly
 'Completed'. Listings whose food_id is divisible by 10 are held out: never
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark import StorageLevel
@@ -55,16 +55,23 @@ def features(listings: DataFrame, *kept: Column) -> DataFrame:
 
 REG_PARAMS = [1e-3, 1e-2, 1e-1, 1.0]
 
+#: Features that the hashed locations share.
+LOCATION_FEATURES = 1 << 12
+
 
 def _encoder() -> Pipeline:
-    """One-hot categories (one indexing pass for all of them) plus the numeric columns."""
-    cats = CATEGORICAL + ["expiry_month", "expiry_weekday"]
+    """One-hot categories (one indexing pass for all of them) plus the numeric columns.
+
+    Locations can have any number of spellings, so they are hashed and never listed.
+    """
+    cats = [c for c in CATEGORICAL if c != "location"] + ["expiry_month", "expiry_weekday"]
+    hashed = FeatureHasher(inputCols=["location"], outputCol="location_v", numFeatures=LOCATION_FEATURES)
     idx = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     asm = VectorAssembler(
-        inputCols=[f"{c}_v" for c in cats] + ["qty", "log_qty", "qty_missing", "expiry_missing"], outputCol="features"
+        inputCols=[f"{c}_v" for c in cats] + ["location_v", "qty", "log_qty", "qty_missing", "expiry_missing"], outputCol="features"
     )
-    return Pipeline(stages=[idx, ohe, asm])
+    return Pipeline(stages=[idx, ohe, hashed, asm])
 
 
 def _tuned() -> TrainValidationSplit:

@@ -9,38 +9,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, count_if, is_completed, normalise_text, trim_unicode
+from foodflow.functions.joins import semi_join_checked, skew_split_join
 from foodflow.operators.components import connected_components
 from foodflow.operators.keys import key_violations
 from foodflow.schemas import KEYS, KNOWN_STATUSES
 from foodflow.sources.tables import Source, job
 
 
+def _dangling(rows: DataFrame, row_id: str, target: DataFrame, key: str, relation: str) -> DataFrame:
+    """Rows whose ``key`` isn't null and isn't in ``target``.
+
+    Each key is looked up once, however many rows hold it, and the few missing ones
+    are then sent to the rows.
+    """
+    missing = rows.select(key).where(F.col(key).isNotNull()).distinct().join(target.select(key), key, "left_anti")
+    found = semi_join_checked(rows, missing, key)
+    return found.select(F.lit(relation).alias("relation"), F.col(row_id).alias("row_id"), F.col(key).alias("ref_id"))
+
+
 @job
 def orphan_references(src: Source) -> DataFrame:
     """Rows whose non-null reference finds no row in the referenced table."""
-    listing_provider = (
-        src.food_listings.where(F.col("provider_id").isNotNull())
-        .join(src.providers.select("provider_id"), "provider_id", "left_anti")
-        .select(F.lit("listing_provider").alias("relation"), F.col("food_id").alias("row_id"), F.col("provider_id").alias("ref_id"))
-    )
-    claim_listing = (
-        src.claims.where(F.col("food_id").isNotNull())
-        .join(src.food_listings.select("food_id"), "food_id", "left_anti")
-        .select(F.lit("claim_listing").alias("relation"), F.col("claim_id").alias("row_id"), F.col("food_id").alias("ref_id"))
-    )
-    claim_receiver = (
-        src.claims.where(F.col("receiver_id").isNotNull())
-        .join(src.receivers.select("receiver_id"), "receiver_id", "left_anti")
-        .select(F.lit("claim_receiver").alias("relation"), F.col("claim_id").alias("row_id"), F.col("receiver_id").alias("ref_id"))
+    return (
+        _dangling(src.food_listings, "food_id", src.providers, "provider_id", "listing_provider")
+        .unionByName(_dangling(src.claims, "claim_id", src.food_listings, "food_id", "claim_listing"))
+        .unionByName(_dangling(src.claims, "claim_id", src.receivers, "receiver_id", "claim_receiver"))
     )
-    return listing_provider.unionByName(claim_listing).unionByName(claim_receiver)
 
 
 @job
 def denormalised_mismatches(src: Source) -> DataFrame:
     """Listings whose copied provider type or location disagrees with the provider row."""
     p = src.providers.select("provider_id", F.col("type").alias("provider_type_p"), F.col("city").alias("provider_city"))
-    j = src.food_listings.select("food_id", "provider_id", "provider_type", "location").join(p, "provider_id")
+    j = skew_split_join(src.food_listings.select("food_id", "provider_id", "provider_type", "location"), p, "provider_id")
     type_differs = ~F.col("provider_type").eqNullSafe(F.col("provider_type_p"))
     city_differs = ~F.col("location").eqNullSafe(F.col("provider_city"))
     return j.where(type_differs | city_differs).select(
