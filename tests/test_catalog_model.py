@@ -1,6 +1,9 @@
 """The catalogue wraps every stored analysis; the completion model learns and is calibrated."""
 
+import json
 import math
+from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -11,9 +14,17 @@ from foodflow.sources.tables import Source
 def test_catalog_rows_equal_each_analysis(spark, data_dir):
     src = Source(spark, str(data_dir / "sf0.001"))
     long = catalog.analysis_catalog(src)
-    counts = {r.question: r["count"] for r in long.groupBy("question").count().collect()}
+    found = defaultdict(list)
+    for r in long.collect():
+        found[r.question].append((json.loads(r.row_json), r.x, r.y))
     for key, q in catalog.CATALOG.items():
-        assert counts.get(key, 0) == q.fn(src).count(), key
+        want = []
+        for r in q.fn(src).collect():
+            row = {k: float(v) if isinstance(v, Decimal) else v for k, v in r.asDict().items() if v is not None}
+            x = None if q.x is None or r[q.x] is None else str(r[q.x])
+            want.append((row, x, None if q.y is None or r[q.y] is None else float(r[q.y])))
+        order = lambda entry: json.dumps(entry, sort_keys=True)
+        assert sorted(found[key], key=order) == sorted(want, key=order), key
     bars = long.where("kind = 'bar'").where(F.col("x_col").isNull()).count()
     assert bars == 0
 
@@ -28,6 +39,8 @@ def test_model_scores_every_listing_and_beats_noise(spark, data_dir):
     m = trained.metrics.first()
     assert m.n_holdout == sum(1 for r in rows if r.food_id % 10 == 0)
     assert m.holdout_log_loss <= m.baseline_log_loss + 0.01
+    chance = 3 * math.sqrt(m.train_base_rate * (1 - m.train_base_rate) / m.n_holdout)
+    assert abs(m.holdout_mean_p - m.holdout_label_mean) <= max(0.02, chance)
 
 
 def test_model_learns_a_real_signal(spark, tmp_path):
