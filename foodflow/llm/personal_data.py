@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foodflow.functions.joins import checked_small
 from foodflow.session import fresh_path
 from foodflow.sources.tables import table_path
 
@@ -42,8 +43,8 @@ ROUNDS = 3
 #: Words are used if this share of what they introduce is personal, and so many different seeds taught them.
 CONFIDENCE, SEEDS = 0.9, 5
 
-#: The best words make the model, this many at most.
-MOST_PATTERNS = 1000
+#: Pairs of words, or places of identifiers, that may be broadcast; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def _matches(text: Column, pattern: str, possible: Column) -> Column:
@@ -98,25 +99,49 @@ def _tokens(text: Column, known: Column) -> Column:
     )
 
 
-def learn_patterns(docs: DataFrame) -> list[str]:
-    """The pairs of words that introduce personal data most surely, learned from ``text`` of all ``docs``."""
+def _introduced(texts: DataFrame) -> DataFrame:
+    """Each token ``t`` of ``text`` with two words before it, and whether it could be an identifier of no known form."""
+    texts = texts.where(F.col("text").rlike("[0-9@]")).withColumn("known", known_forms(F.col("text")))
+    tokens = texts.select("*", F.explode(_tokens(F.col("text"), F.col("known"))).alias("t")).where("t.words != ''")
+    return tokens.withColumn("new", ~F.col("t.seed") & (F.length("t.token") >= 8) & (F.length(_digits(F.col("t.token"))) >= 4))
+
+
+def learn_patterns(docs: DataFrame) -> DataFrame:
+    """The pairs of ``words`` that surely introduce personal data, learned from ``text`` of all ``docs``.
+
+    Pairs that introduce nothing but known forms are left out, as they find nothing new in ``docs``.
+    """
     spark = docs.sparkSession
-    texts = docs.where(F.col("text").rlike("[0-9@]")).withColumn("known", known_forms(F.col("text")))
-    tokens = texts.select(F.explode(_tokens(F.col("text"), F.col("known"))).alias("t")).where("t.words != ''")
-    path = fresh_path(spark, "personal-data")
-    tokens.groupBy("t.words", "t.token").agg(F.max("t.seed").alias("seed")).write.parquet(path)
-    graph = spark.read.schema("words string, token string, seed boolean").parquet(path)
+    path = fresh_path(spark, "personal-data", "graph")
+    _introduced(docs.select("text")).groupBy("t.words", "t.token").agg(F.max("t.seed").alias("seed"), F.max("new").alias("new")).write.parquet(path)
+    graph = spark.read.schema("words string, token string, seed boolean, new boolean").parquet(path)
     # Words that never introduce a seed can't gain any score.
-    taught = graph.groupBy("words").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= SEEDS)
+    taught = graph.groupBy("words").agg(F.count_if("seed").alias("seeds"), F.max("new").alias("finds")).where(F.col("seeds") >= SEEDS)
     graph = graph.join(taught, "words")
     scored = graph.withColumn("score", F.col("seed").cast("double"))
     for _ in range(ROUNDS):
-        words = scored.groupBy("words").agg(F.avg("score").alias("confidence"), F.max("seeds").alias("seeds"))
+        words = scored.groupBy("words").agg(F.avg("score").alias("confidence"), F.max("finds").alias("finds"))
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))
-        tokens = graph.join(words.drop("seeds"), "words").groupBy("token").agg((1 - doubt).alias("likely"))
+        tokens = graph.join(words.drop("finds"), "words").groupBy("token").agg((1 - doubt).alias("likely"))
         scored = graph.join(tokens, "token").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("likely") * F.lit(0.5)))
-    best = words.where(F.col("confidence") >= CONFIDENCE).orderBy(F.desc("confidence"), F.desc("seeds"), "words")
-    return [r.words for r in best.limit(MOST_PATTERNS).collect()]
+    path = fresh_path(spark, "personal-data", "patterns")
+    words.where(F.col("finds") & (F.col("confidence") >= CONFIDENCE)).select("words").write.parquet(path)
+    return spark.read.schema("words string").parquet(path)
+
+
+def _if_small(rows: DataFrame, result: DataFrame) -> DataFrame:
+    """``result``, to be broadcast if ``rows``, from which it is made, are few."""
+    return F.broadcast(result) if checked_small(rows, BROADCAST_ROWS)[1] else result
+
+
+def find_identifiers(docs: DataFrame) -> DataFrame:
+    """The places (``digest`` of the text, ``start``, ``end``) of tokens after words that introduce personal data."""
+    spark = docs.sparkSession
+    patterns = learn_patterns(docs)
+    tokens = _introduced(docs.select("text")).where("new").select(F.md5("text").alias("digest"), "t.start", "t.end", "t.words")
+    path = fresh_path(spark, "personal-data", "identifiers")
+    tokens.join(_if_small(patterns, patterns), "words", "left_semi").select("digest", "start", "end").distinct().write.parquet(path)
+    return spark.read.schema("digest string, start int, end int").parquet(path)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -132,19 +157,13 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     or empty text has no spans; repeated rows are searched like any other; an empty
     table gives an empty result.
     """
-    patterns = learn_patterns(docs)
+    places = find_identifiers(docs)
+    spans = _as_kind(F.collect_list(F.struct("start", "end")), "identifier")
+    introduced = _if_small(places, places.groupBy("digest").agg(spans.alias("introduced")))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    found = docs.select(row).withColumn("known", known_forms(F.coalesce("row.text", F.lit(""))))
-    if not patterns:
-        return found.withColumn("spans", F.col("known"))
-    introduced = F.filter(
-        _tokens(F.coalesce("row.text", F.lit("")), F.col("known")),
-        lambda t: ~t["seed"]
-        & F.array_contains(F.split(F.lit("\n".join(patterns)), "\n"), t["words"])
-        & (F.length(t["token"]) >= 8)
-        & (F.length(_digits(t["token"])) >= 4),
-    )
-    return found.withColumn("spans", F.array_sort(F.concat("known", _as_kind(introduced, "identifier"))))
+    found = docs.select(row).withColumn("digest", F.md5("row.text")).join(introduced, "digest", "left")
+    found = found.select("row", known_forms(F.coalesce("row.text", F.lit(""))).alias("known"), "introduced")
+    return found.select("row", "known", F.when(F.col("introduced").isNull(), F.col("known")).otherwise(F.array_sort(F.concat("known", "introduced"))).alias("spans"))
 
 
 def span_list(spans: Column) -> Column:

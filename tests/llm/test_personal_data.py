@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from foodflow.llm import personal_data
 from foodflow.llm.personal_data import KINDS, find_personal_data, known_forms, masked, span_list
 
 FORMS = {
@@ -62,3 +63,15 @@ def test_words_before_seeds_find_identifiers(spark):
     assert found[60] == ("identifier:16:31", "please write to [IDENTIFIER] today")
     assert found[61] == ("", texts[61]) and found[62] == ("", None) and found[63] == ("", "")
     assert find_personal_data(docs.where("false")).collect() == []
+
+
+@pytest.mark.parametrize("few", [1_000_000, 0])
+def test_many_sure_words_hide_no_identifier(spark, monkeypatch, few):
+    """Made-up contacts: 1,100 pairs of words introduce only addresses, one pair a member number as well."""
+    monkeypatch.setattr(personal_data, "BROADCAST_ROWS", few)
+    names = ["".join("abcdefghijk"[int(d)] for d in str(k)) for k in range(1000, 2100)]
+    texts = [" ".join(f"ask {name} u{k}@mail.example.com" for k in range(5)) for name in names]
+    texts += [f"please write to user{k}@mail.example.com today" for k in range(60)] + ["please write to MEMBER-884-2213 today"] * 2
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = find_personal_data(docs).where(F.exists("spans", lambda s: s["rank"] == KINDS.index("identifier")))
+    assert [(r.text, r.spans) for r in found.select("row.text", span_list(F.col("spans")).alias("spans")).collect()] == [(texts[-1], "identifier:16:31")] * 2
