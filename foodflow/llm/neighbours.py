@@ -123,18 +123,22 @@ def _search(width: int, most: int):
     def run(cell: pa.Table) -> pa.Table:
         is_query = cell["is_query"].to_numpy()
         ids, vectors = cell["vec_id"].to_numpy(), _matrix(cell["embedding"].combine_chunks(), width)
-        rows, row_ids = vectors[~is_query], ids[~is_query]
+        order = np.argsort(ids[~is_query], kind="stable")
+        rows, row_ids = vectors[~is_query][order], ids[~is_query][order]
+        firsts = np.unique(row_ids, return_index=True)[1]
         found: list[tuple[int, int, float]] = []
         rows_unit = unit(rows)
         for at in range(0, int(is_query.sum()), 200):
             queries, query_ids = vectors[is_query][at : at + 200], ids[is_query][at : at + 200]
             likeness = unit(queries) @ rows_unit.T
             likeness[query_ids[:, None] == row_ids[None, :]] = -np.inf
-            for query, query_id, like in zip(queries, query_ids, likeness):
-                least = np.partition(like, -most)[-most] if len(like) > most else -np.inf
+            of_ids = np.maximum.reduceat(likeness, firsts, axis=1)  # repeated rows take one place
+            for query, query_id, like, of_id in zip(queries, query_ids, likeness, of_ids):
+                least = np.partition(of_id, -most)[-most] if len(of_id) > most else -np.inf
                 near = np.flatnonzero((like >= least - 1e-9) & (like > -np.inf))
                 score = exact_cosine(query, rows[near])
-                best = np.lexsort((row_ids[near], -score))[:most]
+                best = np.lexsort((row_ids[near], -score))
+                best = best[np.sort(np.unique(row_ids[near[best]], return_index=True)[1])[:most]]
                 found += [(query_id, row_ids[near[k]], score[k]) for k in best]
         columns = list(zip(*found)) or [(), (), ()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], names=["query_id", "vec_id", "score"])
@@ -152,6 +156,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, most: int = 5, part
 
     * Vectors that are null, zero, of another length than most, or hold a null or
       infinite number take no part, nor do rows without an id.
+    * Rows that repeat an id are one neighbour, with the best of their scores.
     * A query never finds rows with its own id. It visits more parts if those hold fewer than ``most``
       other ids, so it gets fewer rows only where the whole table has fewer.
     * An empty table gives an empty result. Other columns are neither read nor returned.
@@ -197,7 +202,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, most: int = 5, part
     queries = queries.join(F.broadcast(blocks), "part").withColumn("i", every("row_blocks")).withColumn("j", own("query_blocks"))
     found = rows.unionByName(queries).groupBy("part", "i", "j").applyInArrow(_search(width, most), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,3 +57,12 @@ def test_small_tables_give_all_candidates(spark, monkeypatch, rows):
     frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = nearest_neighbours(frame, F.col("vec_id") >= 0).groupBy("query_id").count().collect()
     assert [r["count"] for r in found] == [min(rows - 1, 5)] * rows
+
+
+def test_repeated_rows_take_one_place(spark):
+    """Made-up vectors: the nearest one is there eight times, the next one with two vectors."""
+    near = [(1, [1.0, 0.01])] * 8 + [(2, [1.0, 0.02]), (2, [1.0, 0.9])] + [(k, [1.0, k / 10]) for k in range(3, 9)]
+    frame = spark.createDataFrame([(0, [1.0, 0.0]), *near], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(frame, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(k, k) for k in range(1, 6)]
+    assert abs(found[1].score - 1 / np.hypot(1, 0.02)) < 1e-12
