@@ -32,15 +32,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group linked by four fifths of their five-word shingles.
 
-    Rows that repeat an id are one document. Rows without an id all stay.
+    Rows with the same id and text are one document; other texts under the same id are
+    documents of their own. Rows without an id all stay.
     """
-    found = jaccard_join(docs, percent=80, shingle_words=5).where("doc_id IS NOT NULL").groupBy("doc_id")
-    found = found.agg(F.min("component_id").alias("kept"), F.count("*").alias("rows")).where("kept != doc_id OR rows > 1")
+    digest = F.xxhash64(docs["doc_id"], docs["text"])
+    keys = docs.where("doc_id IS NOT NULL").select("doc_id", digest.alias("digest"), "text")
+    linked = jaccard_join(keys, percent=80, shingle_words=5, id_column="digest").where("n_links > 0")
+    linked = linked.select(F.col("doc_id").alias("digest"), F.col("component_id").alias("component")).distinct()
+    found = keys.groupBy("doc_id", "digest").agg(F.count("*").alias("rows")).join(linked, "digest", "left")
     path = fresh_path(spark, "near-copies")
-    found.write.parquet(path)
-    found = spark.read.schema("doc_id long, kept long, rows long").parquet(path)
-    repeated = docs.join(found.where("kept = doc_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").unionByName(repeated)
+    found.where("component IS NOT NULL OR rows > 1").write.parquet(path)
+    found = spark.read.schema("digest long, doc_id long, rows long, component long").parquet(path)
+    kept = found.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first")).select("first.*")
+    kept = kept.unionByName(found.where("component IS NULL").select("doc_id", "digest"))
+    single = found.where("rows = 1").join(kept, ["doc_id", "digest"], "left_semi")
+    changed = found.join(single, ["doc_id", "digest"], "left_anti")
+    repeated = changed.join(kept, ["doc_id", "digest"], "left_semi")
+    same = lambda rows: (docs["doc_id"] == rows["doc_id"]) & (digest == rows["digest"])
+    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(changed, same(changed), "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -39,3 +39,14 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert {r.doc_id for r in mixed} <= set(kept) and all(0 < r.taken <= 2 * r.words for r in mixed)
     words = sum(len((r.text or "").split()) for r in kept.values())
     assert abs(sum(r.taken for r in mixed) - 1.5 * words) <= 4
+
+
+def test_texts_that_share_an_id_are_documents_of_their_own(spark):
+    """Made-up texts of two sources whose ids overlap, one row delivered twice, and near copies."""
+    rng = random.Random(6)
+    a, b, c, d = (" ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, c), (2, c), (3, b + " end"), (3, d), (4, d), (5, None), (5, None), (5, ""), (None, a), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    want = [(1, a), (1, b), (2, c), (3, d), (5, None), (5, ""), (None, a), (None, a)]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, want))
