@@ -26,17 +26,22 @@ from foodflow.sources.tables import table_path
 
 CATEGORIES = ("toxic", "severe")
 
-#: Words and stems are hashed to so many bits, and so many of them are kept at most.
-TERM_BITS = 20
+#: So many words and stems are kept at most.
 TERMS = 600
 
+#: Most words are ruled out by so many bits of their hash; the others are compared by the whole hash.
+SLOT_BITS = 20
+
 
 def _terms(texts: pa.Array):
     """For each slice of documents: how many there are, and (document, term) of all words and stems."""
     for text in text_slices(texts):
         words = words_of(text, ALNUM_WORD, stem_bytes=5)
-        terms = np.concatenate([words.hash >> np.uint64(64 - TERM_BITS), (~words.stem) >> np.uint64(64 - TERM_BITS)])
-        yield len(text), np.concatenate([words.doc, words.doc]), terms.astype(np.int64)
+        yield len(text), np.concatenate([words.doc, words.doc]), np.concatenate([words.hash, ~words.stem]).view(np.int64)
+
+
+def _slots(terms: np.ndarray) -> np.ndarray:
+    return terms.view(np.uint64) >> np.uint64(64 - SLOT_BITS)
 
 
 @dataclass
@@ -65,16 +70,18 @@ def choose_terms(docs: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray,
     A telling term is twenty times as frequent in toxic documents, and is in so many
     of them that chance wouldn't do that to any of all terms.
     """
-    with_term = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(d for d, t in zip(docs, toxic) if t == k)]), minlength=1 << TERM_BITS) for k in (0, 1)]
+    terms, place = np.unique(np.concatenate(docs), return_inverse=True)
+    of_toxic = np.repeat(toxic, [len(d) for d in docs])
+    with_term = [np.bincount(place[of_toxic == k], minlength=len(terms)) for k in (0, 1)]
     size = [max((toxic == k).sum(), 1) for k in (0, 1)]
     clean, bad = ((w + 0.5) / (n + 1) for w, n in zip(with_term, size))
     surety = np.abs(bad - clean) / np.sqrt(clean * (1 - clean) / size[0] + bad * (1 - bad) / size[1])
     surety[with_term[0] + with_term[1] < 5] = 0
     chance = with_term[1] * np.log(len(toxic) / size[1])
-    telling = (bad > 20 * clean) & (chance > 1 + np.log(np.count_nonzero(with_term[0] + with_term[1])))
+    telling = (bad > 20 * clean) & (chance > 1 + np.log(max(len(terms), 1)))
     best = np.argsort(-surety - 1e6 * telling, kind="stable")[:TERMS]
     best = np.sort(best[(surety[best] > 4) | telling[best]])
-    return best, telling[best]
+    return terms[best], telling[best]
 
 
 def fit_chain(held: np.ndarray, labels: np.ndarray, folds: int = 3) -> list[np.ndarray]:
@@ -112,13 +119,15 @@ def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, per_cla
     def collect_terms(column: pa.Array) -> pa.StructArray:
         lists = []
         for n, doc, term in _terms(column):
-            pairs = np.unique(doc << TERM_BITS | term)
-            lists += np.split(pairs & ((1 << TERM_BITS) - 1), np.searchsorted(pairs >> TERM_BITS, np.arange(1, n)))
-        return struct_of(terms=pa.array(lists, pa.list_(pa.int64())))
+            order = np.lexsort((term, doc))
+            doc, term = doc[order], term[order]
+            new = np.append(True, (doc[1:] != doc[:-1]) | (term[1:] != term[:-1]))[: len(doc)]
+            lists += np.split(term[new], np.searchsorted(doc[new], np.arange(1, n)))
+        return struct_of(terms=pa.array([x.tobytes() for x in lists], pa.binary()))  # a fifth of a list's memory once collected
 
-    found = with_text_results(sample, collect_terms, "terms: array<bigint>")
+    found = with_text_results(sample, collect_terms, "terms: binary")
     train = sorted(found.select("row.doc_id", "row.toxic", "found.terms").collect())
-    held_terms, toxic = [np.array(r.terms, dtype=np.int64) for r in train], np.array([r.toxic for r in train], dtype=np.int64)
+    held_terms, toxic = [np.frombuffer(r.terms, dtype=np.int64) for r in train], np.array([r.toxic for r in train], dtype=np.int64)
     chain = ToxicityChain(np.zeros(0, np.int64), np.zeros(0, bool), [np.array([0.0, -30.0]), np.array([0.0, 0.0, -30.0])])
     if 0 < toxic.sum() < len(toxic):
         chain.terms, chain.telling = choose_terms(held_terms, toxic)
@@ -130,13 +139,17 @@ def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, per_cla
         chain.models[0][-1] += shift  # from the sample's share of toxic texts to the true one
 
     def score(column: pa.Array) -> pa.StructArray:
-        place = np.full(1 << TERM_BITS, -1, dtype=np.int16)
-        place[chain.terms] = np.arange(len(chain.terms))
+        possible = np.zeros(1 << SLOT_BITS, dtype=bool)
+        possible[_slots(chain.terms)] = True
         results = [np.zeros((0, len(CATEGORIES)))]
         for n, doc, term in _terms(column):
-            at = place[term]
-            held = np.zeros((n, len(chain.terms)))
-            held[doc[at >= 0], at[at >= 0]] = 1
+            some = possible[_slots(term)]
+            doc, term = doc[some], term[some]
+            at = np.searchsorted(chain.terms, term)
+            same = np.append(chain.terms, 0)[at] == term
+            held = np.zeros((n, len(chain.terms) + 1))
+            held[doc[same], at[same]] = 1
+            held = held[:, :-1]
             results.append(chain.probabilities(held))
         return struct_of(**dict(zip(CATEGORIES, np.concatenate(results).T)))
 

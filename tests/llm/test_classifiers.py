@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from foodflow.llm.language import identify_languages
 from foodflow.llm.quality import score_quality
+from foodflow.llm.text import ALNUM_WORD, text_slices, words_of
 from foodflow.llm.toxicity import score_toxicity
 from foodflow.llm.training import in_training_part
 
@@ -70,3 +73,17 @@ def test_toxicity(spark, texts):
     assert not any(r for (r,) in odd(found, "rejected").values())
     assert score_toxicity(texts, texts, texts.where("false")).where("rejected").count() == 0
     assert score_toxicity(texts.where("false"), texts, texts).collect() == []
+
+
+def test_words_that_share_a_part_of_their_hash_with_an_insult(spark):
+    """Made-up texts: an invented insult, and clean words whose hashes begin with the same 20 bits."""
+    words = ["blorgface", *(f"q{k}" for k in range(4_000_000))]
+    hashes = np.concatenate([words_of(t, ALNUM_WORD).hash for t in text_slices(pa.array([" ".join(words)]))]) >> np.uint64(44)
+    alike = [words[k] for k in np.flatnonzero(hashes == hashes[0])[1:]]
+    assert alike
+    rng = random.Random(8)
+    text = lambda extra: " ".join([*(rng.choice("abcdefgh") * 3 for _ in range(20)), extra])
+    rows = [(k, text("blorgface" if k % 2 else ""), k % 2) for k in range(400)]
+    frame = spark.createDataFrame([*rows, (1000, text("blorgface"), None), *((1001 + k, text(w), None) for k, w in enumerate(alike))], "doc_id long, text string, toxic int")
+    found = score_toxicity(frame, frame, frame.select("doc_id", "toxic")).where("row.doc_id >= 1000 AND rejected")
+    assert [r.row.doc_id for r in found.collect()] == [1000]
