@@ -15,22 +15,25 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foodflow.llm.text import with_text_results
+from foodflow.llm.text import text_slices, with_text_results
 from foodflow.llm.token_counts import BEFORE_STABLE, check_boundaries_hold
 from foodflow.session import fresh_path
 from foodflow.sources.tables import table_path
 
-#: Pieces of text that a task remembers before it starts afresh, and the longest one remembered.
-REMEMBERED_PIECES, REMEMBERED_CHARS = 300_000, 200
+#: Pieces of text that a task remembers before it starts afresh.
+REMEMBERED_PIECES = 300_000
+
+#: Bytes of documents that are aligned together.
+TOGETHER_BYTES = 1 << 20
 
 #: Pairs of tokens that are sent to every task for scoring; more are joined by a shuffle.
 BROADCAST_PAIRS = 1_000_000
@@ -73,58 +76,61 @@ class TokenAligner:
         by_bytes = {self.second_bytes[i]: i for i in ordinary}
         self.same = [by_bytes.get(b, -1) for b in self.first_bytes]
         self.space = self.second.piece_to_id("▁")
-        self.known: dict[str, tuple | None] = {}
-
-    def _align(self, piece: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes] | None:
-        """Tokens on each side, groups, the groups as text, and keys of the links; None if a side changes the bytes."""
-        first, second, same = self.first_bytes, self.second_bytes, self.same
-        whole = piece.encode()
-        if b"".join([first[x] for x in a]) != whole or b"".join([second[x] for x in b]) != whole:
-            return None
-        width, links, groups, i, j = len(second), [], [], 0, 0
-        while i < len(a):
-            x, y = a[i], b[j]
-            links.append(x * width + y)
-            if same[x] == y:
-                groups.append(f"{x}|{y}")
-            else:
-                from_i, from_j = i, j
-                ahead = len(first[x]) - len(second[y])
-                while ahead:
-                    if ahead < 0:
-                        i += 1
-                        ahead += len(first[a[i]])
-                    else:
-                        j += 1
-                        ahead -= len(second[b[j]])
-                    links.append(a[i] * width + b[j])
-                groups.append(",".join(map(str, a[from_i : i + 1])) + "|" + ",".join(map(str, b[from_j : j + 1])))
-            i, j = i + 1, j + 1
-        return len(a), len(b), len(groups), ";".join(groups), np.array(links, dtype=np.int64).tobytes()
+        self.lengths = [np.array([len(b) for b in side]) for side in (self.first_bytes, self.second_bytes)]
+        # What is written for a token: within its side of a group, at the end of it, and at the end of a piece.
+        self.first_written = np.array([[f"{i}{after}" for i in range(len(self.first_bytes))] for after in ",|"], dtype=object)
+        self.second_written = np.array([[f"{i}{after}" for i in range(len(self.second_bytes))] for after in ",;\n"], dtype=object)
+        self.known: dict[str, tuple[int, str, bytes] | None] = {}
 
     def _learn(self, pieces: list[str]) -> None:
-        a = self.first.encode_batch_fast(pieces, add_special_tokens=False)
+        """Align pieces of text all at once: remember the first side's tokens, the groups as text, and keys of the links."""
+        a = [e.ids for e in self.first.encode_batch_fast(pieces, add_special_tokens=False)]
         b = self.second.encode([p[1:] for p in pieces], num_threads=1)  # it puts the space before by itself, but for empty texts
-        self.known.update((p, self._align(p, x.ids, y or [self.space])) for p, x, y in zip(pieces, a, b))
-
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray] | None:
-        """What ``_align`` returns for a whole text behind a space, with a key for each link."""
-        pieces = BEFORE_STABLE.split(" " + text)
-        try:
-            found = [self.known[p] for p in pieces]
-        except KeyError:
-            if len(self.known) > REMEMBERED_PIECES:
-                self.known.clear()
-            new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-            self._learn(new)
+        b = [ids or [self.space] for ids in b]
+        if b"".join(self.second_bytes[x] for x in chain.from_iterable(b)) != "".join(pieces).encode():
+            same = [b"".join(self.second_bytes[x] for x in ids) == p.encode() for p, ids in zip(pieces, b)]
+            self.known.update((p, None) for p in compress(pieces, np.logical_not(same)))
+            pieces, a, b = (list(compress(x, same)) for x in (pieces, a, b))
+        if not pieces:
+            return
+        counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in (a, b)]
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip((a, b), counts))
+        a_ends, b_ends = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
+        a_closes, b_closes = b_ends[np.searchsorted(b_ends, a_ends)] == a_ends, a_ends[np.searchsorted(a_ends, b_ends)] == b_ends
+
+        a_begins, b_begins = (np.concatenate([[0], np.flatnonzero(closes) + 1]) for closes in (a_closes, b_closes))  # of each group
+        written = np.empty(len(a) + len(b), dtype=object)
+        written[np.arange(len(a)) + b_begins[np.cumsum(a_closes) - a_closes]] = self.first_written[a_closes.astype(int), a]
+        after = b_closes.astype(int)
+        after[np.cumsum(counts[1]) - 1] = 2
+        written[np.arange(len(b)) + a_begins[np.cumsum(b_closes) - b_closes + 1]] = self.second_written[after, b]
+
+        ends = np.sort(np.concatenate([a_ends, b_ends[~b_closes]]), kind="stable")  # one link ends at each
+        keys = (a[np.searchsorted(a_ends, ends)] * len(self.second_bytes) + b[np.searchsorted(b_ends, ends)]).tobytes()
+        borders = 8 * np.searchsorted(ends, a_ends[np.cumsum(counts[0]) - 1], side="right")
+        links = [keys[x:y] for x, y in zip([0, *borders[:-1].tolist()], borders.tolist())]
+        self.known.update(zip(pieces, zip(counts[0].tolist(), "".join(written.tolist()).split("\n"), links)))
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, int, str, np.ndarray]]:
+        """For each text behind a space: tokens on each side, groups, the groups as text, and a key for each link.
+
+        A text that the second tokenizer changes has no tokens, nor has an empty one.
+        """
+        cut = [BEFORE_STABLE.split(" " + text) if text else [] for text in texts]
+        if len(self.known) > REMEMBERED_PIECES:
+            self.known.clear()
+        self._learn(list(set(chain.from_iterable(cut)) - self.known.keys()))
+        results = []
+        for pieces in cut:
             found = [self.known[p] for p in pieces]
-            for piece in new:
-                if len(piece) > REMEMBERED_CHARS:
-                    del self.known[piece]
-        if None in found:
-            return None
-        a, b, groups, texts, links = zip(*found)
-        return sum(a), sum(b), sum(groups), ";".join(texts), np.frombuffer(b"".join(links), dtype=np.int64)
+            if not found or None in found:
+                results.append((0, 0, 0, "", np.zeros(0, np.int64)))
+                continue
+            tokens, written, links = zip(*found)
+            n_a, groups, keys = sum(tokens), ";".join(written), np.frombuffer(b"".join(links), np.int64)
+            n_groups = groups.count(";") + 1
+            results.append((n_a, len(keys) + n_groups - n_a, n_groups, groups, keys))  # a group of m and n tokens has m + n - 1 links
+        return results
 
 
 @lru_cache(maxsize=1)
@@ -159,8 +165,8 @@ def align_tokens(docs: DataFrame, first_file: str, second_file: str, text_column
         aligner = _aligner(definition, model)
         width, same = len(aligner.second_bytes), np.array(aligner.same)
         sizes, groups, links = [], [], {"exact": [], "others": []}
-        for text in texts:
-            n_a, n_b, n_groups, written, keys = (aligner.align(text.as_py()) if text.as_py() else None) or (0, 0, 0, "", np.zeros(0, np.int64))
+        parts = (texts.slice(part.first, len(part)) for part in text_slices(texts, TOGETHER_BYTES))
+        for n_a, n_b, n_groups, written, keys in chain.from_iterable(aligner.align(part.to_pylist()) for part in parts):
             sizes.append((n_a, n_b, n_groups, len(keys)))
             groups.append(written)
             keys, times = np.unique(keys, return_counts=True)
