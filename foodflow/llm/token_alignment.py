@@ -30,7 +30,7 @@ from foodflow.session import fresh_path
 from foodflow.sources.tables import table_path
 
 #: Pieces of text that a task remembers before it starts afresh.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 
 #: Bytes of documents that are aligned together.
 TOGETHER_BYTES = 1 << 20
