@@ -38,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodflow.llm.text import SPACED_WORD, TextSlice, mix, text_slices, words_of
+from foodflow.functions.joins import checked_small
 from foodflow.operators.components import component_labels
 from foodflow.session import fresh_path
 from foodflow.sources.tables import table_path
@@ -48,6 +49,9 @@ BLOCK_SHINGLES = 150_000
 #: Ranges of a set that are compared; sets of up to about three hundred shingles have no more.
 RANGES = 48
 
+#: Rows of ids, or of ids and counts, that are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
 #: Wide ranges of a set, over all the ways in which it is cut, and shingles in each.
 WIDE_RANGES, WIDTH = 128, 8
 
@@ -87,9 +91,11 @@ def _size_bounds(percent: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def range_signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def range_signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int, most_ranges: int = RANGES) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of which two sets share one at least if their similarity reaches ``percent``.
 
+    Only the first ``most_ranges`` of a large set are given.
+
     Returns the signatures in document order, and how many each document has.
     """
     sizes = np.diff(bounds)
@@ -107,7 +113,7 @@ def range_signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tu
         spare = np.where(differing > 0, differing // 16 + 2, 0)
         ranges = (differing + 1 + spare).astype(np.uint64)
         part = ((hashed >> np.uint64(32)) * ranges[doc]) >> np.uint64(32)
-        used = takes_part[doc] & (part < RANGES)
+        used = takes_part[doc] & (part < most_ranges)
         d, v, part = doc[used], value[used], part[used]
         if not len(d):
             continue
@@ -116,7 +122,7 @@ def range_signatures(hashed: np.ndarray, bounds: np.ndarray, percent: int) -> tu
         found.append(mix(np.add.reduceat(v, starts) + mix(label)))
         owner.append(d[starts])
         empty = ranges.astype(np.int64) - np.bincount(d[starts], minlength=len(sizes))
-        for i in np.flatnonzero(takes_part & (empty > spare) & (ranges <= RANGES)):
+        for i in np.flatnonzero(takes_part & (empty > spare) & (ranges <= most_ranges)):
             mine = hashed[bounds[i] : bounds[i + 1]]
             prefix = mine[: len(mine) - ceil(len(mine) * percent / 100) + 1]
             found.append(mix(prefix + np.uint64(of_class[i])))
@@ -149,12 +155,12 @@ def wide_signatures(hashed: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _summaries(size: int, percent: int):
+def _summaries(size: int, percent: int, most_ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in text_slices(batch.column(1)):
                 hashed, bounds = shingle_sets(text, size)
-                signatures, counts = range_signatures(hashed, bounds, percent)
+                signatures, counts = range_signatures(hashed, bounds, percent, most_ranges)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashed + np.uint64(k)))]) for k in (1, 2)]
                 low, high = ((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums)
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
@@ -273,8 +279,18 @@ def _search_cell(percent: int):
     return run
 
 
+def _written(df: DataFrame, path: str, schema: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
+def _sent(df: DataFrame) -> DataFrame:
+    """Broadcast a written table if it is small."""
+    return F.broadcast(df) if checked_small(df, BROADCAST_ROWS)[1] else df
+
+
 def jaccard_join(
-    docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, percent: int = 80, shingle_words: int = 5, id_column: str = "doc_id", text_column: str = "text", exact: bool = False
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -283,34 +299,34 @@ def jaccard_join(
     included), ``n_links`` (other documents it is linked with) and
     ``copies_of`` (smallest id with an equal set).
 
+    With ``exact`` all ranges of large sets are compared, which takes more space, and no
+    pair can be missed; otherwise a pair at the limit is missed about once in a billion.
+
     * Words are runs without spaces or control whitespace, A-Z lower-cased.
     * A null, empty or blank text has no shingles and is linked with nothing.
     * A row with a null id gives its row back with a null component and no links.
     * Rows that repeat an id count as further copies of it.
     * An empty table gives an empty result. Other columns are neither read nor returned.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    path = fresh_path(spark, "jaccard")
+    path = fresh_path(docs.sparkSession, "jaccard")
     schema = "id long, n long, low long, high long, signatures array<long>"
-    docs.mapInArrow(_summaries(shingle_words, percent), schema).write.parquet(f"{path}/summaries")
-    summaries = spark.read.schema(schema).parquet(f"{path}/summaries")
+    summaries = docs.mapInArrow(_summaries(shingle_words, percent, 1 << 40 if exact else RANGES), schema)
+    summaries = _written(summaries, f"{path}/summaries", schema)
 
     content = ["n", "low", "high"]
-    classes = summaries.where("id IS NOT NULL AND n > 0").groupBy(*content)
-    classes.agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.min_by("signatures", "id").alias("signatures")).write.parquet(
-        f"{path}/classes"
-    )
-    classes = spark.read.schema("n long, low long, high long, node long, copies long, signatures array<long>").parquet(f"{path}/classes")
+    classes = summaries.where("id IS NOT NULL AND n > 0").groupBy(*content).agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+    classes = _written(classes, f"{path}/classes", "n long, low long, high long, node long, copies long")
+    first = summaries.withColumnRenamed("id", "node").join(_sent(classes.select("node", *content)), ["node", *content], "left_semi")
+    edges = _written(_neighbours(first), f"{path}/edges", "node long, hub long")
 
-    near = _neighbours(classes)
-    near = near.select("node").unionAll(near.select("hub")).distinct().join(classes.select("node", "copies"), "node").dropDuplicates(["node"])
-    sets = docs.join(near, docs["id"] == near["node"]).select("node", "copies", "text")
+    near = edges.select("node").unionAll(edges.select("hub")).distinct().join(classes.select("node", "copies"), "node").dropDuplicates(["node"])
+    near = _sent(_written(near, f"{path}/near", "node long, copies long"))
     schema = "node long, copies long, shingles binary, signatures array<long>"
-    sets.mapInArrow(_sets(shingle_words, percent), schema).write.parquet(f"{path}/sets")
-    sets = spark.read.schema(schema).parquet(f"{path}/sets")
+    sets = docs.join(near, docs["id"] == near["node"]).select("node", "copies", "text").mapInArrow(_sets(shingle_words, percent), schema)
+    sets = _written(sets, f"{path}/sets", schema)
 
-    clusters = component_labels(_neighbours(sets))
+    clusters = component_labels(edges if exact else _neighbours(sets))
     clusters = clusters.unionAll(clusters.select("component", "component").distinct()).toDF("node", "cluster")
     sets = sets.drop("signatures").join(clusters, "node")
     shingles = F.sum(F.octet_length("shingles") / 8)
@@ -322,9 +338,9 @@ def jaccard_join(
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("node", "cluster", "copies", "block", "shingles", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
     )
-    found = cells.groupBy("cluster", "i", "j").applyInArrow(_search_cell(percent), "node long, other long, links long")
-    found.write.parquet(f"{path}/links")
-    found = spark.read.schema("node long, other long, links long").parquet(f"{path}/links")
+    pair = ["cluster", "i", "j"]  # dealt by all three, since the join before has dealt the rows by cluster alone
+    schema = "node long, other long, links long"
+    found = _written(cells.repartition(*pair).groupBy(*pair).applyInArrow(_search_cell(percent), schema), f"{path}/links", schema)
 
     components = component_labels(found.select("node", "other"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 
+import foodflow.llm.jaccard_join as jaccard_join_module
 from foodflow.llm.jaccard_join import jaccard_join
 
 SPACES = " \t\n\v\f\r"
@@ -58,15 +60,41 @@ def corpus(seed):
     return list(enumerate(texts, 1))
 
 
-@pytest.mark.parametrize("percent,size,block", [(90, 3, 1_000_000), (80, 5, 1_000_000), (90, 3, 700)])
-def test_join_equals_all_pairs(spark, monkeypatch, percent, size, block):
+@pytest.mark.parametrize("percent,size,block,exact", [(90, 3, 1_000_000, False), (80, 5, 1_000_000, True), (90, 3, 700, False)])
+def test_join_equals_all_pairs(spark, monkeypatch, percent, size, block, exact):
     monkeypatch.setattr("foodflow.llm.jaccard_join.BLOCK_SHINGLES", block)
+    monkeypatch.setattr("foodflow.llm.jaccard_join.BROADCAST_ROWS", block)
     rows = corpus(percent + block)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, component_id string").repartition(3)
-    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in jaccard_join(docs, percent, size).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in jaccard_join(docs, percent, size, exact=exact).collect()}
     assert got == brute(rows, percent, size)
 
 
+def test_blocks_of_a_large_group_are_dealt_to_different_tasks(spark, monkeypatch):
+    """Made-up documents that are all near copies of one."""
+    monkeypatch.setattr("foodflow.llm.jaccard_join.BLOCK_SHINGLES", 2_000)
+    tasks = spark.sparkContext.accumulator(0)
+    search = jaccard_join_module._search_cell
+
+    def counted(percent):
+        run = search(percent)
+
+        def once(cell):
+            tasks.add(1 << (4 * TaskContext.get().partitionId()))
+            return run(cell)
+
+        return once
+
+    monkeypatch.setattr(jaccard_join_module, "_search_cell", counted)
+    base = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(k, " ".join([*base[:k], "changed", *base[k + 1 :]])) for k in range(60)], "doc_id long, text string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = jaccard_join(docs).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r.component_id for r in rows} == {0} and {r.n_links for r in rows} == {59}
+    assert sum(c != "0" for c in f"{tasks.value:x}") > 1
+
+
 def test_empty_table_and_missing_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join(empty).collect() == []
