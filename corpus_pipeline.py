@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foodflow.functions.joins import checked_small
 from foodflow.llm.decontamination import find_test_passages
 from foodflow.llm.jaccard_join import jaccard_join
 from foodflow.llm.mixing import mix_sources, quality_weight, word_count
@@ -22,6 +23,9 @@ from foodflow.llm.toxicity import score_toxicity
 from foodflow.session import fresh_path
 from foodflow.sources.tables import table_path
 
+#: Rows of keys and numbers that are sent to every task; more are joined by a shuffle of the documents.
+BROADCAST_ROWS = 1_000_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity chain doesn't reject."""
@@ -42,15 +46,16 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
     found = keys.groupBy("doc_id", "digest").agg(F.count("*").alias("rows")).join(linked, "digest", "left")
     path = fresh_path(spark, "near-copies")
     found.where("component IS NOT NULL OR rows > 1").write.parquet(path)
-    found = spark.read.schema("digest long, doc_id long, rows long, component long").parquet(path)
+    found, small = checked_small(spark.read.schema("digest long, doc_id long, rows long, component long").parquet(path), BROADCAST_ROWS)
+    sent = F.broadcast if small else lambda rows: rows
     kept = found.where("component IS NOT NULL").groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first")).select("first.*")
     kept = kept.unionByName(found.where("component IS NULL").select("doc_id", "digest"))
     single = found.where("rows = 1").join(kept, ["doc_id", "digest"], "left_semi")
     changed = found.join(single, ["doc_id", "digest"], "left_anti")
     repeated = changed.join(kept, ["doc_id", "digest"], "left_semi")
     same = lambda rows: (docs["doc_id"] == rows["doc_id"]) & (digest == rows["digest"])
-    once = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(changed, same(changed), "left_anti").unionByName(once)
+    once = docs.join(sent(repeated), same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(sent(changed), same(changed), "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -76,8 +81,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     key = F.struct("doc_id", F.xxhash64("text").alias("digest"))  # also tells documents without an id apart
     sized = docs.select("doc_id", "source", word_count("text").alias("words"), key.alias("key")).join(labels, "doc_id", "left")
     mixed = mix_sources(sized.select(F.col("key").alias("doc_id"), "source", "words", "good"), F.col("words"), quality_weight(F.col("good")))
-    mixed = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.max("size").alias("words"), F.max("taken").alias("taken")).where("taken > 0")
-    return docs.drop("words", "taken").withColumn("key", key).join(mixed, "key").drop("key")
+    mixed = mixed.groupBy(F.col("doc_id").alias("mixed_key")).agg(F.max("size").alias("words"), F.max("taken").alias("taken")).where("taken > 0")
+    path = fresh_path(spark, "mix")
+    mixed.write.parquet(path)
+    mixed, small = checked_small(spark.read.schema(mixed.schema).parquet(path), BROADCAST_ROWS)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("words", "taken")]).alias("row"), key.alias("row_key"))
+    return rows.join(F.broadcast(mixed) if small else mixed, F.col("row_key") == F.col("mixed_key")).select("row.*", "words", "taken")
 
 
 STAGES = [
