@@ -196,11 +196,12 @@ def _sets(size: int, percent: int):
     return run
 
 
-def _neighbours(sets: DataFrame) -> DataFrame:
+def _neighbours(sets: DataFrame, path: str) -> DataFrame:
     """(node, hub): each node with the smallest one that has a signature in common with it."""
     signatures = sets.select("node", F.explode("signatures").alias("signature"))
     shared = signatures.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    return signatures.join(shared, "signature").where("node != hub").select("node", "hub").distinct()
+    shared = _written(shared.select("signature", "hub"), path, "signature long, hub long")
+    return signatures.join(_sent(shared), "signature").where("node != hub").select("node", "hub").distinct()
 
 
 class OccurrenceIndex:
@@ -318,7 +319,7 @@ def jaccard_join(
     classes = summaries.where("id IS NOT NULL AND n > 0").groupBy(*content).agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     classes = _written(classes, f"{path}/classes", "n long, low long, high long, node long, copies long")
     first = summaries.withColumnRenamed("id", "node").join(_sent(classes.select("node", *content)), ["node", *content], "left_semi")
-    edges = _written(_neighbours(first), f"{path}/edges", "node long, hub long")
+    edges = _written(_neighbours(first, f"{path}/shared"), f"{path}/edges", "node long, hub long")
 
     near = edges.select("node").unionAll(edges.select("hub")).distinct().join(classes.select("node", "copies"), "node").dropDuplicates(["node"])
     near = _sent(_written(near, f"{path}/near", "node long, copies long"))
@@ -326,7 +327,7 @@ def jaccard_join(
     sets = docs.join(near, docs["id"] == near["node"]).select("node", "copies", "text").mapInArrow(_sets(shingle_words, percent), schema)
     sets = _written(sets, f"{path}/sets", schema)
 
-    clusters = component_labels(edges if exact else _neighbours(sets))
+    clusters = component_labels(edges if exact else _neighbours(sets, f"{path}/shared-wide"))
     clusters = clusters.unionAll(clusters.select("component", "component").distinct()).toDF("node", "cluster")
     sets = sets.drop("signatures").join(clusters, "node")
     shingles = F.sum(F.octet_length("shingles") / 8)
