@@ -264,13 +264,13 @@ def keyless_inserts(listings: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def version_history(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN) -> DataFrame:
-    """Every version each listing had: its number, when it held, and its columns.
+def _numbered_changes(base: DataFrame, changes: DataFrame, block_span: int) -> tuple[DataFrame, DataFrame]:
+    """The applied changes with the number of the version each makes and when it was superseded, and the first change of each key.
 
-    A version starts with the listing's row in ``base`` (no start time) or with an
-    applied insert or update, and ends with the next applied change of its key.
-    Numbers and ends come from a scan in two levels, like the outcomes: over the
-    changes in one block of a key, and over the key's block summaries.
+    ``next`` is the next applied change of the key. ``overruled`` is the earliest time of any later
+    change, which can lie before the change's own time, as clocks may run backwards. All come from a
+    scan in two levels, like the outcomes: over the changes in one block of a key, and over the key's
+    block summaries.
     """
     present, small = changed_keys_in_base(base, changes)
     makes_one = F.col("op").isin("I", "U")
@@ -279,28 +279,52 @@ def version_history(base: DataFrame, changes: DataFrame, block_span: int = BLOCK
     change = F.struct("change_id", "changed_at")
 
     over_blocks = Window.partitionBy("food_id").orderBy("blk")
-    blocks = applied.groupBy("food_id", "blk").agg(F.min(change).alias("first"), count_if(makes_one).alias("made"))
+    later_blocks = Window.partitionBy("food_id").orderBy(F.desc("blk")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = applied.groupBy("food_id", "blk").agg(
+        F.min(change).alias("first"), F.min("changed_at").alias("earliest"), count_if(makes_one).alias("made")
+    )
     blocks = blocks.select(
         "food_id",
         "blk",
         F.lead("first").over(over_blocks).alias("next_block"),
+        F.min("earliest").over(later_blocks).alias("later_blocks"),
         F.coalesce(F.sum("made").over(over_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("made_before"),
     )
     in_block = Window.partitionBy("food_id", "blk").orderBy("change_id")
+    later = Window.partitionBy("food_id", "blk").orderBy(F.desc("change_id")).rowsBetween(Window.unboundedPreceding, -1)
     numbered = applied.select(
-        "*", F.lead(change).over(in_block).alias("next"), F.sum(makes_one.cast("int")).over(in_block).alias("made")
+        "*",
+        F.lead(change).over(in_block).alias("next"),
+        F.min("changed_at").over(later).alias("later"),
+        F.sum(makes_one.cast("int")).over(in_block).alias("made"),
     ).join(blocks, ["food_id", "blk"])
     held = present.withColumn("held", F.lit(1))
     numbered = numbered.join(F.broadcast(held) if small else held, "food_id", "left")
-    made = numbered.where(makes_one).select(
+    number = (F.col("made_before") + F.col("made") + F.coalesce("held", F.lit(0))).cast("int")
+    numbered = numbered.select(
         "food_id",
-        (F.col("made_before") + F.col("made") + F.coalesce("held", F.lit(0))).cast("int").alias("version"),
-        F.col("changed_at").alias("valid_from"),
-        F.coalesce("next", "next_block")["changed_at"].alias("valid_to"),
+        "op",
+        F.when(makes_one, number).alias("version"),
+        "changed_at",
+        F.coalesce("next", "next_block").alias("next"),
+        F.least("later", "later_blocks").alias("overruled"),
         *LISTING_PAYLOAD,
     )
     ends = applied.groupBy("food_id").agg(F.min(change).alias("first"))
-    original = base.join(F.broadcast(ends) if small else ends, "food_id", "left").select(
+    return numbered, F.broadcast(ends) if small else ends
+
+
+def version_history(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN) -> DataFrame:
+    """Every version each listing had: its number, when it held, and its columns.
+
+    A version starts with the listing's row in ``base`` (no start time) or with an
+    applied insert or update, and ends with the next applied change of its key.
+    """
+    numbered, ends = _numbered_changes(base, changes, block_span)
+    made = numbered.where("version IS NOT NULL").select(
+        "food_id", "version", F.col("changed_at").alias("valid_from"), F.col("next")["changed_at"].alias("valid_to"), *LISTING_PAYLOAD
+    )
+    original = base.join(ends, "food_id", "left").select(
         "food_id",
         F.lit(1).alias("version"),
         F.lit(None).cast("timestamp_ntz").alias("valid_from"),
@@ -308,3 +332,19 @@ def version_history(base: DataFrame, changes: DataFrame, block_span: int = BLOCK
         *LISTING_PAYLOAD,
     )
     return original.unionByName(made)
+
+
+def version_timeline(base: DataFrame, changes: DataFrame, block_span: int = BLOCK_SPAN) -> DataFrame:
+    """What a reader saw of each changed listing, from when on: ``since``, ``version`` and the columns.
+
+    At any time the last change, in the order of the log, that had been made by then decides. A
+    change that a later one precedes in time is never seen. A delete has no version. The
+    listing's row in ``base`` holds from the beginning (null ``since``). Unchanged listings give no row.
+    """
+    numbered, ends = _numbered_changes(base, changes, block_span)
+    is_delete = F.col("version").isNull()
+    seen = numbered.where("overruled IS NULL OR overruled > changed_at").select(
+        "food_id", F.col("changed_at").alias("since"), "version", *[F.when(~is_delete, F.col(c)).alias(c) for c in LISTING_PAYLOAD]
+    )
+    original = base.join(ends, "food_id", "left_semi")
+    return seen.unionByName(original.select("food_id", F.lit(None).cast("timestamp_ntz").alias("since"), F.lit(1).alias("version"), *LISTING_PAYLOAD))

@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, count_if, is_completed, is_other_status
+from foodflow.functions.joins import MAX_WIDE_BROADCAST_ROWS, checked_small
 
 ROLLUP_COUNTS = ["n_claims", "n_completed", "n_other", "n_null_status"]
 
 
-def claim_rollup(claims: DataFrame) -> DataFrame:
-    """Per non-null food_id: all claims, completed, other non-null status, null status."""
+def claim_rollup(claims: DataFrame, *by: str) -> DataFrame:
+    """Per non-null food_id (and ``by``): all claims, completed, other non-null status, null status."""
     return (
         claims.where(F.col("food_id").isNotNull())
-        .groupBy("food_id")
+        .groupBy(*by, "food_id")
         .agg(
             F.count(F.lit(1)).alias("n_claims"),
             count_if(is_completed()).alias("n_completed"),
@@ -46,6 +47,19 @@ def listing_claims(listings: DataFrame, claims: DataFrame, columns: list[str] |
     return joined.select(*cols, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ROLLUP_COUNTS])
 
 
+def add_claims(summary: DataFrame, counts: DataFrame) -> DataFrame:
+    """A listing summary with the counts of further claims added, as if it had been built from all claims.
+
+    ``counts`` is a :func:`claim_rollup` of the new claims, or several of them together. Neither
+    the earlier claims nor, if the new ones concern few listings, the summary are shuffled.
+    """
+    added = counts.groupBy("food_id").agg(*[F.sum(c).alias(f"new_{c}") for c in ROLLUP_COUNTS])
+    added, small = checked_small(added, MAX_WIDE_BROADCAST_ROWS)
+    joined = summary.join(F.broadcast(added) if small else added, "food_id", "left")
+    new = {c: F.col(c) + F.coalesce(f"new_{c}", F.lit(0)) for c in ROLLUP_COUNTS}
+    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in summary.columns])
+
+
 def claims_by_listing_and_receiver(claims: DataFrame, only_completed: bool) -> DataFrame:
     """Claim counts per (food_id, receiver_id) pair, both non-null.
 

@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foodflow.functions.joins import semi_join_checked
+from foodflow.functions.columns import is_late
+from foodflow.functions.joins import checked_small, semi_join_checked, skew_split_join
 from foodflow.operators import changes as ops
-from foodflow.sources.store import VersionedTable, input_fingerprint, publish
+from foodflow.operators.asof import as_of_join
+from foodflow.sources.store import VersionedTable, input_fingerprint, publish, write_scratch
 from foodflow.session import work_path
 from foodflow.sources.tables import Source, job
 
@@ -63,6 +65,29 @@ def listing_history(src: Source) -> DataFrame:
     return publish(lambda: ops.version_history(base, log), "listing_history", base, log)
 
 
+@job
+def claims_as_listed(src: Source) -> DataFrame:
+    """Every claim with the version of its listing that held when it was made, and whether it was late then and is now.
+
+    A claim is late when made after the start of the expiry day. Where ``late_then`` and
+    ``late_now`` differ, the listing was changed or deleted afterwards. Only claims on
+    changed listings are put in order with the versions; the others need the listing alone.
+    """
+    base, log = src.food_listings, src.listing_changes
+    seen = ["version", "quantity", "expiry_date"]
+    timeline = write_scratch(ops.version_timeline(base, log).select("food_id", "since", *seen), "timeline")
+    now = ops.apply_changes(base, log)[0].select("food_id", F.col("quantity").alias("quantity_now"), F.col("expiry_date").alias("expiry_now"))
+    changed, small = checked_small(timeline.select("food_id").distinct())
+    changed = F.broadcast(changed) if small else changed
+    claims = skew_split_join(src.claims.select("claim_id", "food_id", "timestamp"), now.withColumn("listed", F.lit(1)), "food_id", "left")
+    moved = as_of_join(claims.join(changed, "food_id", "left_semi"), timeline, "food_id", "timestamp", "since", seen)
+    known = F.col("timestamp").isNotNull()
+    same = {"version": F.when(known, F.col("listed")), "quantity": F.when(known, F.col("quantity_now")), "expiry_date": F.when(known, F.col("expiry_now"))}
+    claims = claims.join(changed, "food_id", "left_anti").withColumns(same).unionByName(moved)
+    late = [is_late("timestamp", "expiry_date").alias("late_then"), is_late("timestamp", "expiry_now").alias("late_now")]
+    return claims.select("claim_id", "food_id", "timestamp", *seen, *late)
+
+
 @job
 def assign_listing_keys(src: Source) -> DataFrame:
     """New dense food_id values for inserts that arrive without one."""

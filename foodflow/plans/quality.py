@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, count_if, is_completed, normalise_text, trim_unicode
-from foodflow.functions.joins import semi_join_checked, skew_split_join
+from foodflow.functions.joins import MAX_WIDE_BROADCAST_ROWS, checked_small, semi_join_checked, skew_split_join
 from foodflow.operators.components import connected_components
 from foodflow.operators.keys import key_violations
 from foodflow.schemas import KEYS, KNOWN_STATUSES
+from foodflow.sources.store import write_scratch
 from foodflow.sources.tables import Source, job
 
 
@@ -23,7 +24,7 @@ def _dangling(rows: DataFrame, row_id: str, target: DataFrame, key: str, relatio
     are then sent to the rows.
     """
     missing = rows.select(key).where(F.col(key).isNotNull()).distinct().join(target.select(key), key, "left_anti")
-    found = semi_join_checked(rows, missing, key)
+    found = semi_join_checked(rows, write_scratch(missing, "missing-keys"), key)
     return found.select(F.lit(relation).alias("relation"), F.col(row_id).alias("row_id"), F.col(key).alias("ref_id"))
 
 
@@ -41,7 +42,9 @@ def orphan_references(src: Source) -> DataFrame:
 def denormalised_mismatches(src: Source) -> DataFrame:
     """Listings whose copied provider type or location disagrees with the provider row."""
     p = src.providers.select("provider_id", F.col("type").alias("provider_type_p"), F.col("city").alias("provider_city"))
-    j = skew_split_join(src.food_listings.select("food_id", "provider_id", "provider_type", "location"), p, "provider_id")
+    listings = src.food_listings.select("food_id", "provider_id", "provider_type", "location")
+    p, small = checked_small(p, MAX_WIDE_BROADCAST_ROWS)
+    j = listings.join(F.broadcast(p), "provider_id") if small else skew_split_join(listings, p, "provider_id")
     type_differs = ~F.col("provider_type").eqNullSafe(F.col("provider_type_p"))
     city_differs = ~F.col("location").eqNullSafe(F.col("provider_city"))
     return j.where(type_differs | city_differs).select(

@@ -25,7 +25,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from foodflow import __version__
-from foodflow.session import work_path
+from foodflow.session import fresh_path, work_path
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -114,6 +114,13 @@ def publish(df: DataFrame | Callable[[], DataFrame], name: str, *inputs: DataFra
     return spark.read.parquet(folder)
 
 
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder for this run and read it back, so that it is computed once."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
     """Create a new small file ``folder/name``: written under a hidden name, then renamed."""
     fs, _ = _jvm_fs(spark, folder)
