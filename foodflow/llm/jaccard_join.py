@@ -329,9 +329,10 @@ def jaccard_join(
 
     clusters = component_labels(edges if exact else _neighbours(sets, f"{path}/shared-wide"))
     clusters = clusters.unionAll(clusters.select("component", "component").distinct()).toDF("node", "cluster")
+    clusters = _sent(_written(clusters, f"{path}/clusters", "node long, cluster long"))
+    sizes = sets.select("node", (F.octet_length("shingles") / 8).alias("size")).join(clusters, "node")
+    blocks = sizes.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     sets = sets.drop("signatures").join(clusters, "node")
-    shingles = F.sum(F.octet_length("shingles") / 8)
-    blocks = sets.groupBy("cluster").agg(F.ceil(shingles / BLOCK_SHINGLES).cast("int").alias("blocks"))
     sets = sets.join(blocks, "cluster")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = (
