@@ -50,7 +50,7 @@ BLOCK_SHINGLES = 150_000
 RANGES = 48
 
 #: Rows of ids, or of ids and counts, that are sent to every task; more are joined by a shuffle.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 
 #: Wide ranges of a set, over all the ways in which it is cut, and shingles in each.
 WIDE_RANGES, WIDTH = 128, 8
