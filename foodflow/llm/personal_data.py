@@ -5,7 +5,7 @@ These seeds then teach which two words usually stand before personal data: words
 and the tokens after them make a graph, and both sides are scored in turns. A
 token is likely an identifier if likely words introduce it, and words are likely
 if most tokens they introduce are. Tokens of any form after the best words are
-found as well.
+found as well. They are new seeds: other words that introduce them are learned next.
 
 Everything here is DataFrame work without Python functions. Patterns use
 possessive quantifiers, so a very long word costs no more than its length.
@@ -13,6 +13,8 @@ possessive quantifiers, so a very long word costs no more than its length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ KINDS = ("email", "ip", "card", "phone", "identifier")
 #: A match can begin where the last one ended, or where its first run of characters does.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
-CARD = r"[0-9](?:[\x20-]?+[0-9])++"
+CARD = r"[0-9](?:[\x20-]?+[0-9]){13,}+"  # a run of fewer digits is no card, nor is any part of it
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Words with a digit or an at sign.
@@ -35,31 +37,63 @@ TOKEN = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+"
 #: Numbers from 0 to 255, with any zeros before.
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
-SPANS = "array<struct<start: int, end: int, text: string>>"
+SPANS = "array<struct<start: int, end: int, text: string, gap: string>>"
 
 #: Words and tokens are scored in so many turns.
 ROUNDS = 3
 
+#: What was found is added to the seeds, and words are scored anew, so many times at most.
+STEPS = 4
+
 #: Words are used if this share of what they introduce is personal, and so many different seeds taught them.
 CONFIDENCE, SEEDS = 0.9, 5
 
 #: Pairs of words, or places of identifiers, that may be broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+#: Spans that are replaced in one part of a text.
+MASKED_AT_ONCE = 256
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-def _matches(text: Column, pattern: str, possible: Column) -> Column:
-    """All matches with their places in characters, where ``possible`` holds."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda gap, m: F.struct(F.length(gap).alias("gap"), m.alias("m")))
+
+def _match_blocks(text: Column, pattern: str, possible: Column) -> Column:
+    """All matches with their places in characters and the text since the last one, where ``possible`` holds.
+
+    They come in about as many blocks as each has matches. Growing an array copies
+    it, so this keeps the work on texts with very many matches small.
+    """
+    between = F.split(text, pattern, -1)
+    steps = F.zip_with(between, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, m: F.struct(gap.alias("gap"), m.alias("m")))
 
     def step(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
+        start = done["at"] + F.length(x["gap"])
         end = start + F.length(x["m"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["m"].alias("text"))
+        span = F.struct(start.alias("start"), end.alias("end"), x["m"].alias("text"), x["gap"].alias("gap"))
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    none = F.array().cast(SPANS)
-    return F.when(possible, F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda x: x["spans"])).otherwise(none)
+    def in_blocks(steps: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(steps))).cast("int")
+
+        def block(done: Column, first: Column) -> Column:
+            begin = F.struct(done["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+            spans = F.aggregate(F.slice(steps, first, size), begin, step)
+            return _let(spans, lambda b: F.struct(b["at"].alias("at"), F.concat(done["blocks"], F.array(b["spans"])).alias("blocks")))
+
+        begin = F.struct(F.lit(0).alias("at"), none.alias("blocks"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(steps), size), begin, block, lambda x: x["blocks"])
+
+    none = F.array().cast(f"array<{SPANS}>")
+    # What follows the last match comes as a step without one.
+    matched = F.filter(steps, lambda x: x["m"].isNotNull())
+    return F.when(possible, _let(matched, lambda m: F.when(F.size(m) > 0, in_blocks(m)).otherwise(none))).otherwise(none)
+
+
+def _matches(text: Column, pattern: str, possible: Column) -> Column:
+    return F.flatten(_match_blocks(text, pattern, possible))
 
 
 def _digits(text: Column) -> Column:
@@ -86,35 +120,51 @@ def known_forms(text: Column) -> Column:
 
 def _tokens(text: Column, known: Column) -> Column:
     """Words with digits or at signs: their place, the two words before, whether a known form touches them."""
-    before = lambda t: F.substring(text, F.greatest(t["start"] - 60, F.lit(0)) + 1, F.least(t["start"], F.lit(60)))
-    return F.transform(
-        _matches(text, TOKEN, text.rlike("[0-9@]")),
-        lambda t: F.struct(
+
+    def token(t: Column, near: Column) -> Column:
+        # Words before a token hold no digit, so they lie between it and the last token.
+        before = F.regexp_extract(F.lower(F.substring(t["gap"], -60, 60)), r"(?<!\S)([^\s0-9@]++\s[^\s0-9@]++)\s$", 1)
+        return F.struct(
             t["start"].alias("start"),
             t["end"].alias("end"),
             F.lower(t["text"]).alias("token"),
-            F.regexp_replace(F.lower(F.regexp_extract(before(t), r"(?<!\S)([^\s0-9@]++\s[^\s0-9@]++)\s$", 1)), r"\s", " ").alias("words"),
-            F.exists(known, lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])).alias("seed"),
-        ),
-    )
+            F.regexp_replace(before, r"\s", " ").alias("words"),
+            F.exists(near, lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])).alias("seed"),
+        )
 
+    def block(tokens: Column) -> Column:
+        first, last = F.element_at(tokens, 1)["start"], F.element_at(tokens, -1)["end"]
+        near = F.filter(known, lambda s: (s["start"] < last) & (s["end"] > first))
+        return _let(near, lambda near: F.transform(tokens, lambda t: token(t, near)))
 
-def _introduced(texts: DataFrame) -> DataFrame:
-    """Each token ``t`` of ``text`` with two words before it, and whether it could be an identifier of no known form."""
-    texts = texts.where(F.col("text").rlike("[0-9@]")).withColumn("known", known_forms(F.col("text")))
-    tokens = texts.select("*", F.explode(_tokens(F.col("text"), F.col("known"))).alias("t")).where("t.words != ''")
-    return tokens.withColumn("new", ~F.col("t.seed") & (F.length("t.token") >= 8) & (F.length(_digits(F.col("t.token"))) >= 4))
+    return F.flatten(F.transform(_match_blocks(text, TOKEN, text.rlike("[0-9@]")), block))
 
 
-def learn_patterns(docs: DataFrame) -> DataFrame:
-    """The pairs of ``words`` that surely introduce personal data, learned from ``text`` of all ``docs``.
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(rows.sparkSession, "personal-data", name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    Pairs that introduce nothing but known forms are left out, as they find nothing new in ``docs``.
+
+def _if_small(rows: DataFrame, result: DataFrame) -> DataFrame:
+    """``result``, to be broadcast if ``rows``, from which it is made, are few."""
+    return F.broadcast(result) if checked_small(rows, BROADCAST_ROWS)[1] else result
+
+
+def introduced_tokens(docs: DataFrame) -> DataFrame:
+    """Each token of ``text`` with two words before it.
+
+    Has the ``digest`` of the text, ``start``, ``end``, ``token``, ``words``, ``seed`` (a known
+    form touches it) and ``new`` (it could be an identifier of no known form).
     """
-    spark = docs.sparkSession
-    path = fresh_path(spark, "personal-data", "graph")
-    _introduced(docs.select("text")).groupBy("t.words", "t.token").agg(F.max("t.seed").alias("seed"), F.max("new").alias("new")).write.parquet(path)
-    graph = spark.read.schema("words string, token string, seed boolean, new boolean").parquet(path)
+    texts = docs.select("text").where(F.col("text").rlike("[0-9@]"))
+    texts = texts.select("text", F.md5("text").alias("digest"), known_forms(F.col("text")).alias("known"))
+    tokens = texts.select("digest", F.explode(_tokens(F.col("text"), F.col("known"))).alias("t")).select("digest", "t.*").where("words != ''")
+    return _written(tokens.withColumn("new", ~F.col("seed") & (F.length("token") >= 8) & (F.length(_digits(F.col("token"))) >= 4)), "tokens")
+
+
+def _sure_words(graph: DataFrame) -> DataFrame:
+    """The ``words`` that surely introduce personal data, and something that is new."""
     # Words that never introduce a seed can't gain any score.
     taught = graph.groupBy("words").agg(F.count_if("seed").alias("seeds"), F.max("new").alias("finds")).where(F.col("seeds") >= SEEDS)
     graph = graph.join(taught, "words")
@@ -124,24 +174,36 @@ def learn_patterns(docs: DataFrame) -> DataFrame:
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))
         tokens = graph.join(words.drop("finds"), "words").groupBy("token").agg((1 - doubt).alias("likely"))
         scored = graph.join(tokens, "token").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("likely") * F.lit(0.5)))
-    path = fresh_path(spark, "personal-data", "patterns")
-    words.where(F.col("finds") & (F.col("confidence") >= CONFIDENCE)).select("words").write.parquet(path)
-    return spark.read.schema("words string").parquet(path)
+    return words.where(F.col("finds") & (F.col("confidence") >= CONFIDENCE)).select("words")
 
 
-def _if_small(rows: DataFrame, result: DataFrame) -> DataFrame:
-    """``result``, to be broadcast if ``rows``, from which it is made, are few."""
-    return F.broadcast(result) if checked_small(rows, BROADCAST_ROWS)[1] else result
+def learn_patterns(tokens: DataFrame) -> DataFrame:
+    """The pairs of ``words`` that surely introduce personal data, learned from ``introduced_tokens``.
+
+    What the first pairs find are seeds as well, wherever else they stand, and teach
+    further pairs, until nothing new is found or STEPS are over. Pairs that introduce
+    nothing but known forms are left out, as they find nothing new.
+    """
+    graph = _written(tokens.groupBy("words", "token").agg(F.max("seed").alias("seed"), F.max("new").alias("new")), "graph")
+    for step in range(STEPS):
+        patterns = _written(_sure_words(graph), "patterns")
+        if step == STEPS - 1:
+            break
+        found = graph.where("new AND NOT seed").join(_if_small(patterns, patterns), "words", "left_semi").select("token").distinct()
+        found = _written(found.withColumn("found", F.lit(True)), "found")
+        if found.isEmpty():
+            break
+        seed = (F.col("seed") | F.col("found").isNotNull()).alias("seed")
+        graph = _written(graph.join(_if_small(found, found), "token", "left").select("words", "token", seed, "new"), "graph")
+    return patterns
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:
     """The places (``digest`` of the text, ``start``, ``end``) of tokens after words that introduce personal data."""
-    spark = docs.sparkSession
-    patterns = learn_patterns(docs)
-    tokens = _introduced(docs.select("text")).where("new").select(F.md5("text").alias("digest"), "t.start", "t.end", "t.words")
-    path = fresh_path(spark, "personal-data", "identifiers")
-    tokens.join(_if_small(patterns, patterns), "words", "left_semi").select("digest", "start", "end").distinct().write.parquet(path)
-    return spark.read.schema("digest string, start int, end int").parquet(path)
+    tokens = introduced_tokens(docs)
+    patterns = learn_patterns(tokens)
+    found = tokens.where("new").join(_if_small(patterns, patterns), "words", "left_semi")
+    return _written(found.select("digest", "start", "end").distinct(), "identifiers")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -176,14 +238,33 @@ def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; overlapping spans count as the first."""
     kinds = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
 
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(between, F.element_at(kinds, s["rank"] + 1))))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.otherwise(done["parts"]).alias("parts"))
+    def step(part: Column, begin: Column) -> Callable[[Column, Column], Column]:
+        def run(done: Column, s: Column) -> Column:
+            between = F.substring(part, done["at"] - begin + 1, s["start"] - done["at"])
+            parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(between, F.element_at(kinds, s["rank"] + 1))))
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), parts.otherwise(done["parts"]).alias("parts"))
+
+        return run
+
+    def block(row: Column) -> Callable[[Column, Column], Column]:
+        def run(done: Column, first: Column) -> Column:
+            some = F.slice(row["spans"], first, F.lit(MASKED_AT_ONCE))
+            # A place is found by counting from the start, so it is looked for in the block's own part of the text.
+            part = F.substring(row["text"], done["at"] + 1, F.greatest(F.element_at(some, -1)["start"] - done["at"], F.lit(0)))
+            begin = F.struct(done["at"].alias("at"), none.alias("parts"))
+            parts = _let(part, lambda part: F.aggregate(some, begin, step(part, done["at"])))
+            return _let(parts, lambda p: F.struct(p["at"].alias("at"), F.concat(done["parts"], F.array(F.array_join(p["parts"], ""))).alias("parts")))
+
+        return run
+
+    none = F.array().cast("array<string>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("parts"))
+
+    def replaced(row: Column) -> Column:
+        rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(row["text"], done["at"] + 1, F.length(row["text"])))
+        return F.aggregate(F.sequence(F.lit(1), F.size(row["spans"]), F.lit(MASKED_AT_ONCE)), start, block(row), rest)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    end = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    return F.when(F.size(spans) > 0, _let(F.struct(text.alias("text"), spans.alias("spans")), replaced)).otherwise(text)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

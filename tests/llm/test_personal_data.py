@@ -75,3 +75,28 @@ def test_many_sure_words_hide_no_identifier(spark, monkeypatch, few):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     found = find_personal_data(docs).where(F.exists("spans", lambda s: s["rank"] == KINDS.index("identifier")))
     assert [(r.text, r.spans) for r in found.select("row.text", span_list(F.col("spans")).alias("spans")).collect()] == [(texts[-1], "identifier:16:31")] * 2
+
+
+def test_found_identifiers_teach_further_words(spark):
+    """Made-up member numbers: some follow the words before addresses; these teach other words, which find the rest."""
+    texts = [f"please write to user{k}@mail.example.com today" for k in range(200)]
+    texts += [f"please write to MEMBER-{k}-2213 today" for k in range(100, 115)]
+    texts += [f"the account of MEMBER-{k}-2213 is open" for k in range(100, 115)]
+    held_out = ["the account of QX7-5512-900 is open", "the account of 99-ab-4417x is open"]
+    clean = ["the price of 1234-5678-90 is fair", "an order for AB-1234-5678 came"]
+    docs = spark.createDataFrame([(t,) for t in texts + held_out + clean], "text string")
+    spans = {r.text: r.spans for r in find_personal_data(docs).select("row.text", span_list(F.col("spans")).alias("spans")).collect()}
+    assert [spans[t] for t in held_out] == ["identifier:15:27", "identifier:15:26"]
+    assert all(spans[t].startswith("identifier") for t in texts[200:]) and [spans[t] for t in clean] == ["", ""]
+
+
+def test_long_texts_full_of_numbers(spark):
+    """Made-up texts of about a megabyte: numbers, words with digits, and addresses without any space."""
+    texts = [" ".join(str(k * 7919 % 100_003) for k in range(170_000)), " ".join(f"word{k}" for k in range(100_000))]
+    texts += [",".join(f"u{k}@b.example" for k in range(60_000)), " ".join(f"10.0.{k % 256}.{k // 256}" for k in range(60_000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").repartition(4)
+    found = find_personal_data(docs).select("row.id", span_list(F.col("spans")).alias("spans"), masked(F.col("row.text"), F.col("spans")).alias("masked"))
+    got = {r.id: r for r in found.collect()}
+    for k, text in enumerate(texts):
+        assert got[k].spans == brute(text)
+    assert got[1].masked == texts[1] and got[2].masked == ",".join(["[EMAIL]"] * 60_000) and got[3].masked == " ".join(["[IP]"] * 60_000)
