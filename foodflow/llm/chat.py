@@ -139,10 +139,8 @@ def _render_segment(segment: pa.Table) -> pa.Table:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Legal, rendered conversations from ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns a row for each conversation and segment of turn numbers (nearly always
-    one): ``conv_id``, ``segment``, ``text`` (to be joined in the order of segments),
-    and how many ``turns`` it had, and were ``joined``, ``relabelled`` and ``inserted``,
-    with the ``cost``.
+    Returns a row for each conversation: ``conv_id``, ``text``, and how many ``turns``
+    it had, and were ``joined``, ``relabelled`` and ``inserted``, with the ``cost``.
 
     * Roles are compared in lower case without spaces around; any other or null role is relabelled.
     * Turns of equal number go by role and content; equal rows are kept, as turns to be joined.
@@ -158,17 +156,16 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("digest"),
     )
     long = turns.groupBy("conv_id").agg(F.min("segment").alias("a"), F.max("segment").alias("b")).where("a != b").select("conv_id")
+    # Segments are dealt out by both columns, or one task would get all of a long conversation.
+    spread = lambda rows: rows.repartition("conv_id", "segment").groupBy("conv_id", "segment")
     narrow = turns.drop("text").join(long, "conv_id", "left_semi")
-    costs = narrow.groupBy("conv_id", "segment").applyInArrow(_costs, "conv_id long, segment long, begin string, end string, cost double")
+    costs = spread(narrow).applyInArrow(_costs, "conv_id long, segment long, begin string, end string, cost double")
     joints = costs.groupBy("conv_id").applyInArrow(_joints, "conv_id long, segment long, begin string, end string, last boolean")
-    return (
-        turns.join(joints, ["conv_id", "segment"], "left")
-        .groupBy("conv_id", "segment")
-        .applyInArrow(
-            _render_segment,
-            "conv_id long, segment long, text string, turns long, joined long, relabelled long, inserted long, cost double",
-        )
-    )
+    counts = ("turns", "joined", "relabelled", "inserted")
+    schema = f"conv_id long, segment long, text string, {', '.join(f'{c} long' for c in counts)}, cost double"
+    segments = spread(turns.join(joints, ["conv_id", "segment"], "left")).applyInArrow(_render_segment, schema)
+    text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("segment", "text"))), lambda s: s["text"]), "")
+    return segments.groupBy("conv_id").agg(text.alias("text"), *[F.sum(c).alias(c) for c in (*counts, "cost")])
 
 
 def training_conversations(spark: SparkSession, folder: str) -> DataFrame:

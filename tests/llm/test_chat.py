@@ -53,10 +53,9 @@ def test_repair_is_legal_whole_and_cheapest(spark, monkeypatch, segment):
     rows = [(c, k, role, f"t{c}-{k}", 5) for c, roles in chats.items() for k, role in enumerate(roles)]
     rng.shuffle(rows)
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, cost int")
-    got = {}
-    for r in sorted(format_conversations(frame).collect(), key=lambda r: (r.conv_id, r.segment)):
-        text, cost = got.get(r.conv_id, ("", 0))
-        got[r.conv_id] = (text + r.text, cost + r.cost)
+    found = format_conversations(frame).collect()
+    got = {r.conv_id: (r.text, r.cost) for r in found}
+    assert len(found) == len(got)
     for c, roles in chats.items():
         text, cost = got[c]
         assert legal(text), text
@@ -72,3 +71,12 @@ def test_odd_rows(spark):
     assert got[1].text == "<|user|>\na\n<|assistant|>\n\n\n" and (got[1].joined, got[1].relabelled) == (1, 0)
     assert got[2].text == "<|user|>\nx\n<|assistant|>\n\n" and set(got) == {1, 2}
     assert format_conversations(frame.where("false")).collect() == []
+
+
+def test_long_conversation_is_one_row(spark):
+    """A made-up chat of 1,500 turns, and one with a turn that has no number."""
+    rows = [(1, k, ("user", "assistant")[k % 2], f"t{k}") for k in range(1500)] + [(2, 0, "user", "a"), (2, None, "assistant", "b")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in format_conversations(frame).collect()}
+    assert got[1].text == "".join(f"<|{role}|>\n{text}\n" for _, _, role, text in rows[:1500]) and (got[1].turns, got[1].cost) == (1500, 0)
+    assert got[2].text == "<|user|>\na\n<|assistant|>\nb\n" and set(got) == {1, 2}
