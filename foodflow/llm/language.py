@@ -26,6 +26,12 @@ PRESENCE_BITS = 13
 #: Texts scored at once.
 ROWS = 256
 
+#: Texts that serve as landmarks: so many, or more if there are many languages.
+LANDMARKS, LANDMARKS_PER_LANGUAGE = 96, 4
+
+#: Texts to learn from, in all languages together. Each language has a tenth of its usual number at least.
+TRAINING_TEXTS = 20_000
+
 
 def presence(texts: pa.Array):
     """Presence vectors of the n-grams of all texts, some rows of 0 and 1 at a time."""
@@ -57,22 +63,33 @@ class LanguageModel:
         return np.clip(self.kernel(rows) @ self.weights, 0, 1)
 
 
-def fit_language_model(rows: np.ndarray, languages: list[str], landmarks: int = 96, ridge: float = 1e-2) -> LanguageModel:
-    """Fit on presence vectors and the language of each; landmarks are spread over the languages."""
+def unpacked(packed: np.ndarray) -> np.ndarray:
+    return np.unpackbits(packed, axis=1).astype(np.float32)
+
+
+def fit_language_model(packed: np.ndarray, languages: list[str], ridge: float = 1e-2) -> LanguageModel:
+    """Fit on presence vectors, eight numbers to a byte, and the language of each.
+
+    Landmarks are spread over the languages, and each language has some.
+    """
     names, target = np.unique(np.array(languages, dtype=object).astype(str), return_inverse=True)
     turn = np.empty(len(target), dtype=np.int64)  # the how many-th text of its language each is
-    for k in range(len(names)):
-        turn[target == k] = np.arange((target == k).sum())
-    marks = rows[np.argsort(turn, kind="stable")[:landmarks]]
+    by_language = np.argsort(target, kind="stable")
+    sizes = np.bincount(target, minlength=len(names))
+    turn[by_language] = np.arange(len(target)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    marks = unpacked(packed[np.argsort(turn, kind="stable")[: max(LANDMARKS, LANDMARKS_PER_LANGUAGE * len(names))]])
     model = LanguageModel(list(names), (marks / np.sqrt(np.maximum(marks.sum(axis=1), 1))[:, None]).T, np.zeros((len(marks), len(names)), np.float32))
-    if len(rows):
+    if len(packed):
         value, vector = np.linalg.eigh(model.kernel(marks).astype(np.float64))
         used = value > 1e-6 * value[-1]
         spread = vector[:, used] / np.sqrt(value[used])
-        features = model.kernel(rows) @ spread
-        share = 1 / np.bincount(target)[target]  # each language weighs the same
-        gram = features.T @ (features * share[:, None]) + ridge * np.eye(features.shape[1])
-        model.weights = (spread @ np.linalg.solve(gram, features.T @ (share[:, None] * np.eye(len(names))[target]))).astype(np.float32)
+        gram, answer = ridge * np.eye(spread.shape[1]), np.zeros((spread.shape[1], len(names)))
+        for at in range(0, len(packed), 1000):
+            features, of = model.kernel(unpacked(packed[at : at + 1000])) @ spread, target[at : at + 1000]
+            weighted = features / sizes[of][:, None]  # each language weighs the same
+            gram += features.T @ weighted
+            np.add.at(answer.T, of, weighted)
+        model.weights = (spread @ np.linalg.solve(gram, answer)).astype(np.float32)
     return model
 
 
@@ -80,12 +97,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     """The language of every whole text.
 
     ``labelled`` has ``doc_id``, ``text`` and ``lang``; the model learns from about
-    ``per_language`` of its texts in each language. Returns ``row`` (a struct of all
+    ``per_language`` of its texts in each language, fewer if there are very many languages,
+    and knows every language that is labelled. Returns ``row`` (a struct of all
     columns of ``docs``, so no name can clash), ``lang_pred`` and ``score`` (0 to 1).
     A text that is null or holds no letter is ``und`` with score 0, and so is every
     text if nothing is labelled. An empty table gives an empty result.
     """
-    sample, _ = sample_by_class(labelled.where("text IS NOT NULL"), "lang", "doc_id", per_language)
+    sample, _ = sample_by_class(labelled.where("text IS NOT NULL"), "lang", "doc_id", per_language, TRAINING_TEXTS)
 
     def pack(texts: pa.Array) -> pa.StructArray:
         bits = [np.packbits(rows.astype(bool), axis=1) for rows in presence(texts)]
@@ -95,8 +113,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     train = found.select("row.doc_id", "row.lang", "found.bits").collect()
     train.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.bits))
     packed = np.frombuffer(b"".join(r.bits for r in train), dtype=np.uint8).reshape(len(train), (1 << PRESENCE_BITS) // 8)
-    rows = np.unpackbits(packed, axis=1).astype(np.float32) if train else np.zeros((0, 1 << PRESENCE_BITS), np.float32)
-    model = fit_language_model(rows, [r.lang for r in train])
+    model = fit_language_model(packed, [r.lang for r in train])
 
     def score(texts: pa.Array) -> pa.StructArray:
         if not model.languages:

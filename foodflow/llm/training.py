@@ -6,28 +6,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Most classes a model learns; the most frequent ones are kept.
-MOST_CLASSES = 200
-
 
 def in_training_part(id_column: str | Column) -> Column:
     """True for the four fifths of all ids that models may learn from."""
     return F.crc32(F.col(id_column).cast("string") if isinstance(id_column, str) else id_column.cast("string")) % 5 != 0
 
 
-def sample_by_class(rows: DataFrame, class_column: str, id_column: str, per_class: int) -> tuple[DataFrame, dict]:
+def sample_by_class(rows: DataFrame, class_column: str, id_column: str, per_class: int, in_all: int | None = None) -> tuple[DataFrame, dict]:
     """About ``per_class`` rows of each class, the same ones in every run, and the size of each class.
 
     Rows are chosen by a hash of their id, in proportion to the class's size, so
-    one count and one filter do; a class with fewer rows is kept whole.
+    one count and one filter do; a class with fewer rows is kept whole. With very many
+    classes each gives fewer rows, but no less than a tenth of ``per_class``, so that
+    there are about ``in_all`` together. Every class is there; their names go through the driver.
     """
     rows = rows.where(F.col(class_column).isNotNull())
-    counts = dict(rows.groupBy(class_column).count().orderBy(F.desc("count"), class_column).limit(MOST_CLASSES).collect())
+    counts = dict(rows.groupBy(class_column).count().orderBy(F.desc("count"), class_column).collect())
+    if in_all is not None:
+        per_class = min(per_class, max(in_all // max(len(counts), 1), per_class // 10))
     place = F.pmod(F.xxhash64(F.lit("training"), id_column), F.lit(1 << 30)) / float(1 << 30)
-    chosen = F.lit(False)
-    for value, count in counts.items():
-        chosen |= (F.col(class_column) == F.lit(value)) & (place < per_class / count)
-    return rows.where(chosen), counts
+    kind = rows.schema[class_column].dataType.simpleString()
+    sizes = rows.sparkSession.createDataFrame(list(counts.items()), f"class_value {kind}, class_size long")
+    chosen = (F.col(class_column) == F.col("class_value")) & (place < per_class / F.col("class_size"))
+    return rows.join(F.broadcast(sizes), chosen, "left_semi"), counts
 
 
 def labelled_texts(texts: DataFrame, labels: DataFrame, class_column: str, per_class: int) -> tuple[DataFrame, dict]:

@@ -87,3 +87,17 @@ def test_words_that_share_a_part_of_their_hash_with_an_insult(spark):
     frame = spark.createDataFrame([*rows, (1000, text("blorgface"), None), *((1001 + k, text(w), None) for k, w in enumerate(alike))], "doc_id long, text string, toxic int")
     found = score_toxicity(frame, frame, frame.select("doc_id", "toxic")).where("row.doc_id >= 1000 AND rejected")
     assert [r.row.doc_id for r in found.collect()] == [1000]
+
+
+def test_many_languages(spark):
+    """Made-up texts in 260 invented languages with syllables of their own; some languages have few texts."""
+    rng, rows = random.Random(7), []
+    for k in range(260):
+        own = ["".join(rng.choice("abcdefghijklmnoprstuvz") for _ in range(3)) for _ in range(6)]
+        for _ in range(20 if k % 2 else 8):
+            rows.append((len(rows), " ".join("".join(rng.choice(own) for _ in range(2)) for _ in range(40)), f"l{k}"))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(texts, texts.where(in_training_part("doc_id")))
+    right = found.where(~in_training_part("row.doc_id")).agg(F.avg((F.col("lang_pred") == F.col("row.lang")).cast("int"))).first()[0]
+    assert right > 0.95
+    assert found.select("lang_pred").distinct().count() == 260
