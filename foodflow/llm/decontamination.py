@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foodflow.llm.text import ALNUM_WORD, mix, text_slices, words_of
+from foodflow.session import fresh_path
 from foodflow.sources.tables import table_path
 
 #: Characters of test items searched for in one pass over the documents, which bounds what is sent to every task.
@@ -132,6 +133,7 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, window: int = 13, text
         F.array().cast("array<long>").alias("hits"),
         F.array().cast("array<string>").alias("items"),
     )
+    found_schema = found.schema
     row_type = found.schema["row"].dataType.simpleString()
     schema = f"row {row_type}, hits array<long>, items array<string>, n_words long, more_hits array<long>, more_items array<string>"
     for k in range(passes):
@@ -139,7 +141,10 @@ def find_test_passages(docs: DataFrame, tests: DataFrame, window: int = 13, text
         found = found.mapInArrow(_scan(build_searches([tuple(r) for r in part], window), docs.columns.index(text_column)), schema)
         merged = [F.array_sort(F.array_union(c, f"more_{c}")).alias(c) if passes > 1 else F.col(f"more_{c}").alias(c) for c in ("hits", "items")]
         last = found.select("row", "n_words", *merged)
-        found = last.select("row", "hits", "items")
+        if k + 1 < passes:  # written, so that no task holds the patterns of two passes
+            path = fresh_path(docs.sparkSession, "test-passages")
+            last.select("row", "hits", "items").write.parquet(path)
+            found = docs.sparkSession.read.schema(found_schema).parquet(path)
     hit = F.size("hits")
     return last.withColumn("contaminated", (hit > 0) & (20 * hit >= F.col("n_words")))
 
