@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foodflow.session import fresh_path
 from foodflow.sources.tables import table_path
 
 ROLES = ("start", "system", "user", "assistant")
@@ -156,6 +157,9 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("digest"),
     )
     long = turns.groupBy("conv_id").agg(F.min("segment").alias("a"), F.max("segment").alias("b")).where("a != b").select("conv_id")
+    path = fresh_path(turns.sparkSession, "long-conversations")
+    long.write.parquet(path)
+    long = turns.sparkSession.read.schema("conv_id long").parquet(path)
     # Segments are dealt out by both columns, or one task would get all of a long conversation.
     spread = lambda rows: rows.repartition("conv_id", "segment").groupBy("conv_id", "segment")
     narrow = turns.drop("text").join(long, "conv_id", "left_semi")
@@ -163,9 +167,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     joints = costs.groupBy("conv_id").applyInArrow(_joints, "conv_id long, segment long, begin string, end string, last boolean")
     counts = ("turns", "joined", "relabelled", "inserted")
     schema = f"conv_id long, segment long, text string, {', '.join(f'{c} long' for c in counts)}, cost double"
-    segments = spread(turns.join(joints, ["conv_id", "segment"], "left")).applyInArrow(_render_segment, schema)
+    segments = spread(turns.join(joints, ["conv_id", "segment"])).applyInArrow(_render_segment, schema)
     text = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("segment", "text"))), lambda s: s["text"]), "")
-    return segments.groupBy("conv_id").agg(text.alias("text"), *[F.sum(c).alias(c) for c in (*counts, "cost")])
+    joined = segments.groupBy("conv_id").agg(text.alias("text"), *[F.sum(c).alias(c) for c in (*counts, "cost")])
+    # The others have one segment each, so their texts are dealt out only once.
+    alone = {"begin": F.lit(None).cast("string"), "end": F.lit(None).cast("string"), "last": F.lit(True)}
+    short = turns.join(long, "conv_id", "left_anti").withColumns(alone)
+    short = short.groupBy("conv_id", "segment").applyInArrow(_render_segment, schema)
+    return short.drop("segment").unionByName(joined)
 
 
 def training_conversations(spark: SparkSession, folder: str) -> DataFrame:
