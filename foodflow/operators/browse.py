@@ -4,7 +4,9 @@ A profile needs, per column, counts, nulls, distinct values and a range. All
 columns of a table are profiled together: one global aggregate (no shuffle
 beyond a single partial-result merge) for counts and ranges, and one
 (column, value) aggregation for exact distinct counts, which combines map-side
-so a value held by a large share of rows is counted in place.
+so a value held by a large share of rows is counted in place. Integer columns
+whose values lie close together in each task's rows, as growing keys do, are
+counted by bitmaps instead, so their values are not shuffled.
 
 Filters are plain column predicates, so Spark pushes them into the Parquet
 scan; a date range on a timestamp column is written as a half-open timestamp
@@ -27,6 +29,9 @@ NUMERIC = "numeric"
 DATE = "date"
 CATEGORICAL = "categorical"
 
+#: About what a bitmap of neighbouring values and a single value (with its column and count) take in a shuffle.
+BITMAP_BYTES, VALUE_BYTES = 4096, 16
+
 
 def column_kind(field: T.StructField) -> str:
     """numeric for integer columns, date for DATE and timestamp columns, else categorical."""
@@ -103,15 +108,40 @@ def value_counts(df: DataFrame, table_name: str, columns: Iterable[str] | None =
     )
 
 
+def compact_columns(df: DataFrame) -> list[str]:
+    """Integer columns that take fewer bytes to shuffle as bitmaps than as single values.
+
+    Every task makes a bitmap for each bucket of values it meets; how many that
+    are, and how many values they stand for, is estimated in one pass over these columns.
+    """
+    columns = [f.name for f in df.schema.fields if column_kind(f) == NUMERIC]
+    if not columns:
+        return []
+    met = lambda c, x: F.approx_count_distinct(F.when(F.col(c).isNotNull(), F.struct("__task", x)))
+    sizes = df.select(F.spark_partition_id().alias("__task"), *columns).agg(*[F.struct(met(c, F.bitmap_bucket_number(c)) * BITMAP_BYTES, met(c, F.col(c)) * VALUE_BYTES) for c in columns]).first()
+    return [c for c, (as_bitmaps, as_values) in zip(columns, sizes) if as_bitmaps <= as_values]
+
+
+def bitmap_distincts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, n_distinct) of integer columns, exactly; only bitmaps are shuffled, each for 32,768 neighbouring values."""
+    long = df.select(*[F.col(c).cast("bigint").alias(c) for c in columns]).unpivot([], columns, "column_name", "value")
+    buckets = long.where(F.col("value").isNotNull()).groupBy("column_name", F.bitmap_bucket_number("value").alias("bucket"))
+    bits = buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position("value")).alias("bits"))
+    return bits.groupBy("column_name").agg(F.sum(F.bitmap_count("bits")).alias("n_distinct"))
+
+
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """Kind, rows, nulls, distinct count, range and constant/empty flags per column."""
     ranges = column_ranges(df, table_name)
+    compact = compact_columns(df)
     distinct = (
-        value_counts(df, table_name)
+        value_counts(df, table_name, [c for c in df.columns if c not in compact])
         .where(F.col("value").isNotNull())
         .groupBy("column_name")
         .agg(F.count(F.lit(1)).alias("n_distinct"))
     )
+    if compact:
+        distinct = distinct.unionByName(bitmap_distincts(df, compact))
     j = ranges.join(distinct, "column_name", "left")
     n_distinct = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("bigint")
     all_null = F.col("nulls") == F.col("rows")

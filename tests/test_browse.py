@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from foodflow.operators.browse import DateRange, In, Range, filter_table
+from foodflow.operators.browse import DateRange, In, Range, bitmap_distincts, compact_columns, filter_table, profile
 from foodflow.plans import browse, statement_sql
 
 SQL_BACKED = ["filter_quantity_range", "filter_claim_dates", "filter_food_types", "filter_listings_combined", "distinct_values"]
@@ -49,9 +49,17 @@ def test_column_profile_counts_match_pandas(spark, data_dir, folder_name):
     assert len(by[("claims", "timestamp")].min_value) == 10
 
 
-def test_profile_flags_on_made_up_rows(spark):
-    from foodflow.operators.browse import profile
+def test_neighbouring_keys_are_counted_by_bitmaps(spark):
+    """Growing keys, with repeats and negative ones, become bitmaps; the same keys far apart don't. Counts are exact for both."""
+    df = spark.range(-70_000, 130_000, 1, 4).selectExpr("id DIV 2 AS k", "id * 1000003 AS far", "IF(id % 3 = 0, NULL, id) AS gaps", "CAST(NULL AS int) AS none")
+    df = df.unionByName(df.limit(500)).unionByName(spark.sql("SELECT bigint(-9223372036854775808) k, 9223372036854775807 far, 5L gaps, int(NULL) none"))
+    assert set(compact_columns(df)) == {"k", "gaps", "none"}
+    want = df.selectExpr(*[f"count(DISTINCT {c}) AS {c}" for c in df.columns]).first().asDict()
+    assert {r.column_name: r.n_distinct for r in profile(df, "t").collect()} == want
+    assert {r.column_name: r.n_distinct for r in bitmap_distincts(df, df.columns[:3]).collect()} == {c: want[c] for c in df.columns[:3]}
+
 
+def test_profile_flags_on_made_up_rows(spark):
     df = spark.createDataFrame(
         [(1, None, "a", dt.date(2026, 1, 1)), (1, None, None, dt.date(2026, 1, 1))],
         "k bigint, empty string, s string, d date",
