@@ -20,10 +20,11 @@ def brute(rows, most):
     return found
 
 
-@pytest.mark.parametrize("block", [20_000, 150])
-def test_recall_and_exact_scores(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,leaf", [(20_000, 200), (150, 200), (150, 20)])
+def test_recall_and_exact_scores(spark, monkeypatch, block, leaf):
     """Made-up clusters, and one vector that a third of all rows share."""
     monkeypatch.setattr(neighbours, "BLOCK_VECTORS", block)
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", leaf)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))
     x = centres[rng.integers(0, 30, 3000)] + rng.normal(size=(3000, 16)) * 0.7
@@ -50,9 +51,9 @@ def test_few_rows(spark):
 
 @pytest.mark.parametrize("rows", [4, 30])
 def test_small_tables_give_all_candidates(spark, monkeypatch, rows):
-    """Parts with too few vectors don't cost a query any neighbour, even if one part is thought to do."""
-    learn = neighbours.learn_router
-    monkeypatch.setattr(neighbours, "learn_router", lambda *args: (learn(*args)[0], 1))
+    """Leaves with too few vectors don't cost a query any neighbour, even if one leaf is thought to do."""
+    monkeypatch.setattr(neighbours, "leaves_to_visit", lambda *args: 1)
+    monkeypatch.setattr(neighbours, "LEAF_VECTORS", 1)
     x = np.random.default_rng(2).normal(size=(rows, 8))
     frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
     found = nearest_neighbours(frame, F.col("vec_id") >= 0).groupBy("query_id").count().collect()
