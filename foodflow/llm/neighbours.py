@@ -28,7 +28,7 @@ from foodflow.sources.tables import table_path
 SAMPLE = 8000
 
 #: Vectors in a leaf, as long as a part has no more than MOST_LEAVES; beyond that the leaves grow.
-LEAF_VECTORS, MOST_LEAVES = 200, 256
+LEAF_VECTORS, MOST_LEAVES = 50, 256
 
 #: Queries that are compared with the whole table to learn how many leaves to visit.
 PROBES = 400
