@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from foodflow.functions.columns import completed_only, expiry_midnight, normalise_text, ntz_micros
 from foodflow.functions.joins import skew_split_join
+from foodflow.operators.numbering import numbered_within
 from foodflow.plans.reports import available_listings_as_of
+from foodflow.sources.store import publish
 from foodflow.sources.tables import Source, job
 
 HOUR_MICROS = 3_600_000_000.0
@@ -80,3 +82,33 @@ def match_open_listings(src: Source, as_of="2026-06-15", k: int = 3) -> DataFram
     best = receivers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     listings = available_listings_as_of(src, as_of).select("food_id", normalise_text(F.col("location")).alias("place"))
     return listings.join(best, "place").select("food_id", "rank", "receiver_id", "name", "contact", "completed_claims")
+
+
+@job
+def plan_pickups(src: Source, as_of="2026-06-15") -> DataFrame:
+    """The pickups of a day: every listing open on ``as_of`` goes to one receiver of its city, with both addresses.
+
+    Cities match without regard to case and surrounding spaces; listings without food or without a
+    receiver in their city are left out. The listings of a city are dealt in turn, largest
+    first, so any two of its receivers differ by no more than the largest listing.
+    Written as a table.
+    """
+
+    def plan() -> DataFrame:
+        place = lambda c: normalise_text(F.col(c)).alias("place")
+        receivers = src.receivers.select(place("city"), "receiver_id", F.col("name").alias("receiver_name"), F.col("contact").alias("receiver_contact"))
+        receivers = receivers.where(F.col("place").isNotNull() & F.col("receiver_id").isNotNull())
+        columns = ["food_id", "food_name", "quantity", "expiry_date", "location", "provider_id"]
+        listings = available_listings_as_of(src, as_of).where("quantity >= 1").select("food_id", place("location")).where("place IS NOT NULL")
+        listings = src.food_listings.select(columns).join(listings, "food_id")
+        listings = numbered_within(listings, "place", "food_id", F.col("quantity"))
+        listings = skew_split_join(listings, receivers.groupBy("place").agg(F.count("*").alias("takers")), "place")
+        # A city with one receiver and very many listings is a hot turn, so turns are joined like other hot keys.
+        turn = lambda number: F.concat_ws(" ", number, "place").alias("turn")
+        takers = numbered_within(receivers, "place", "receiver_id", F.lit(0)).select(turn(F.col("number")), "receiver_id", "receiver_name", "receiver_contact")
+        planned = skew_split_join(listings.select(*columns, turn(F.col("number") % F.col("takers"))), takers, "turn")
+        providers = src.providers.select("provider_id", *[F.col(c).alias(f"provider_{c}") for c in ("name", "address", "contact")])
+        planned = skew_split_join(planned, providers, "provider_id", "left")
+        return planned.select(*columns, "provider_name", "provider_address", "provider_contact", "receiver_id", "receiver_name", "receiver_contact")
+
+    return publish(plan, "pickup_plan", src.food_listings, src.claims, src.providers, src.receivers, params=str(as_of))

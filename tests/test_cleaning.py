@@ -6,6 +6,7 @@ import pandas as pd
 
 from foodflow.plans import cleaning
 from foodflow.schemas import COMPLETED, FOOD_TYPES, MEAL_TYPES, TABLES
+from foodflow.sources.store import write_scratch
 from foodflow.sources.tables import Source
 
 FIXED = {x.lower(): x for x in [COMPLETED, *FOOD_TYPES, *MEAL_TYPES]}
@@ -75,3 +76,17 @@ def test_cleaned_tables_keep_their_rows_and_need_no_more_cleaning(spark, sf0001,
     for name in TABLES:
         assert cleaned.table(name).count() == Source(spark, sf0001).table(name).count()
     assert cleaning.respellings(cleaned).isEmpty()
+
+
+def test_city_report_on_cleaned_tables(spark):
+    """Made-up rows: one city in three spellings, and a shop registered twice."""
+    listing = lambda i, quantity, provider, location: (i, "Rice", quantity, None, provider, "Shop", location, "Vegan", "Lunch")
+    rows = {
+        "providers": [(1, "P", "Shop", "1 Way", "Ellby", "5"), (2, "P", "shop", "1 way", " ELLBY", "5"), (3, "Q", "Shop", None, None, None)],
+        "receivers": [(1, "Ann", "NGO", "Ellby", "a"), (2, "Bob", "NGO", "Orton", "b")],
+        "food_listings": [listing(1, 10, 1, "Ellby"), listing(2, 4, 2, "ellby "), listing(3, None, 3, None), listing(4, 7, 2, "Ellby")],
+        "claims": [(1, 1, 1, "completed ", None), (2, 1, 2, "Completed", None), (3, 2, 1, "Pending", None), (4, 99, 1, "Completed", None)],
+    }
+    source = Source(spark, None, {name: write_scratch(spark.createDataFrame(r, TABLES[name]), "made-up") for name, r in rows.items()})
+    got = {r.city: tuple(r)[1:] for r in cleaning.clean_city_report(source).collect()}
+    assert got == {"Ellby": (1, 1, 3, 21, 2, 11), "Orton": (0, 1, 0, None, 0, None), None: (1, 0, 1, None, 0, None)}

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from foodflow.plans import analyses, changes, pickups
+from foodflow.plans import analyses, changes, pickups, reports
 from foodflow.schemas import COMPANIONS, LISTING_CHANGES, TABLES
 from foodflow.sources.tables import Source
 
@@ -85,3 +85,22 @@ def test_keyless_inserts_are_posted_once(spark, tmp_path):
         report = changes.insert_keyless_listings(spark, folder)
         assert [(r.change_id, r.outcome, r.food_id) for r in report.orderBy("change_id").collect()] == [(1, "applied", 9), (2, "bad_payload", None), (3, "applied", 11)]
         assert sorted(r.food_id for r in changes.listing_versions(Source(spark, folder)).read().collect()) == [8, 9, 11]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_pickups_are_shared_evenly(spark, data_dir, folder_name):
+    folder = str(data_dir / folder_name)
+    source = Source(spark, folder)
+    plan = pickups.plan_pickups(spark, folder).toPandas()
+    alike = lambda names: names.str.strip().str.lower()
+    receivers = source.receivers.toPandas().assign(place=lambda t: alike(t["city"])).dropna(subset=["place", "receiver_id"])
+    listings = reports.available_listings_as_of(spark, folder, "2026-06-15").toPandas()
+    listings = listings[(listings["quantity"] >= 1) & alike(listings["location"]).isin(receivers["place"])]
+    assert sorted(plan["food_id"]) == sorted(listings["food_id"]) and len(plan)
+    place = receivers.set_index("receiver_id")["place"]
+    assert (plan["receiver_id"].map(place) == alike(plan["location"])).all()
+    for city, planned in plan.groupby(alike(plan["location"])):
+        got = planned.groupby("receiver_id")["quantity"].sum().reindex(place[place == city].index, fill_value=0)
+        assert got.max() - got.min() <= planned["quantity"].max()
+    contacts = source.providers.toPandas().set_index("provider_id")["contact"]
+    assert (plan["provider_id"].map(contacts).fillna("") == plan["provider_contact"].fillna("")).all()
