@@ -9,7 +9,7 @@ from foodflow.functions.columns import completed_only, expiry_midnight, normalis
 from foodflow.functions.joins import skew_split_join
 from foodflow.operators.numbering import numbered_within
 from foodflow.plans.reports import available_listings_as_of
-from foodflow.sources.store import publish
+from foodflow.sources.store import publish, write_scratch
 from foodflow.sources.tables import Source, job
 
 HOUR_MICROS = 3_600_000_000.0
@@ -99,14 +99,15 @@ def plan_pickups(src: Source, as_of="2026-06-15") -> DataFrame:
         receivers = src.receivers.select(place("city"), "receiver_id", F.col("name").alias("receiver_name"), F.col("contact").alias("receiver_contact"))
         receivers = receivers.where(F.col("place").isNotNull() & F.col("receiver_id").isNotNull())
         columns = ["food_id", "food_name", "quantity", "expiry_date", "location", "provider_id"]
-        listings = available_listings_as_of(src, as_of).where("quantity >= 1").select("food_id", place("location")).where("place IS NOT NULL")
-        listings = src.food_listings.select(columns).join(listings, "food_id")
-        listings = numbered_within(listings, "place", "food_id", F.col("quantity"))
+        listings = available_listings_as_of(src, as_of).where("quantity >= 1").select(*columns, place("location")).where("place IS NOT NULL")
+        # Each step is written, because the joins below read their inputs several times.
+        listings = write_scratch(numbered_within(write_scratch(listings, "open_listings"), "place", "food_id", F.col("quantity")), "numbered_listings")
         listings = skew_split_join(listings, receivers.groupBy("place").agg(F.count("*").alias("takers")), "place")
         # A city with one receiver and very many listings is a hot turn, so turns are joined like other hot keys.
         turn = lambda number: F.concat_ws(" ", number, "place").alias("turn")
         takers = numbered_within(receivers, "place", "receiver_id", F.lit(0)).select(turn(F.col("number")), "receiver_id", "receiver_name", "receiver_contact")
-        planned = skew_split_join(listings.select(*columns, turn(F.col("number") % F.col("takers"))), takers, "turn")
+        listings = write_scratch(listings.select(*columns, turn(F.col("number") % F.col("takers"))), "turns")
+        planned = write_scratch(skew_split_join(listings, write_scratch(takers, "takers"), "turn"), "planned")
         providers = src.providers.select("provider_id", *[F.col(c).alias(f"provider_{c}") for c in ("name", "address", "contact")])
         planned = skew_split_join(planned, providers, "provider_id", "left")
         return planned.select(*columns, "provider_name", "provider_address", "provider_contact", "receiver_id", "receiver_name", "receiver_contact")
