@@ -17,5 +17,6 @@ def numbered_within(rows: DataFrame, group: str, key: str, falling: Column, bloc
     earlier = Window.partitionBy(group).orderBy(F.desc("__falling"), "__block").rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy(*cell).agg(F.count("*").alias("__rows"))
     sizes = sizes.select(*cell, F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__before"))
+    sizes = sizes.repartition(*cell)  # or the join would deal the rows by group, as the window does the sizes
     own = F.row_number().over(Window.partitionBy(*cell).orderBy(key))
     return rows.join(sizes, cell).withColumn("number", F.col("__before") + own - 1).drop("__falling", "__block", "__before")
