@@ -10,7 +10,6 @@ end can render any question without knowing its columns.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from foodflow.operators.rollup import SUMMARY_TABLE
 from foodflow.plans import analyses as a
+from foodflow.session import fresh_path
 from foodflow.sources.tables import Source, job
 
 
@@ -92,22 +92,23 @@ def analysis_catalog(src: Source) -> DataFrame:
     """Every catalogue question with its result rows as JSON and their chart pair.
 
     The claim roll-up shared by most questions is published once (or reused
-    when already published for the same tables) and read by all of them.
+    when already published for the same tables) and read by all of them. Questions
+    are answered one after another and their rows written, so that the driver holds the
+    plan and the broadcast tables of one question at a time.
     """
     src = with_summary(src)
-    frames = []
+    out = fresh_path(src.spark, "catalogue")
     for q in CATALOG.values():
         df = q.fn(src)
-        frames.append(
-            df.select(
-                F.lit(q.key).alias("question"),
-                F.lit(q.title).alias("title"),
-                F.lit(q.kind).alias("kind"),
-                F.lit(q.x).cast("string").alias("x_col"),
-                F.lit(q.y).cast("string").alias("y_col"),
-                F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
-                (F.col(q.x).cast("string") if q.x else F.lit(None).cast("string")).alias("x"),
-                (F.col(q.y).cast("double") if q.y else F.lit(None).cast("double")).alias("y"),
-            )
+        rows = df.select(
+            F.lit(q.key).alias("question"),
+            F.lit(q.title).alias("title"),
+            F.lit(q.kind).alias("kind"),
+            F.lit(q.x).cast("string").alias("x_col"),
+            F.lit(q.y).cast("string").alias("y_col"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
+            (F.col(q.x).cast("string") if q.x else F.lit(None).cast("string")).alias("x"),
+            (F.col(q.y).cast("double") if q.y else F.lit(None).cast("double")).alias("y"),
         )
-    return reduce(DataFrame.unionByName, frames)
+        rows.write.mode("append").parquet(out)
+    return src.spark.read.schema(rows.schema).parquet(out)

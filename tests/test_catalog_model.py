@@ -82,3 +82,9 @@ def test_questions_from_published_summary_equal_direct(spark, data_dir):
         a = sorted(map(tuple, fn(src).collect()), key=str)
         b = sorted(map(tuple, fn(with_summary).collect()), key=str)
         assert a == b, fn.__name__
+
+
+def test_catalogue_answers_are_written_question_by_question(spark, data_dir):
+    """The result holds no question's joins, so the driver never broadcasts for all of them at once."""
+    plan = catalog.analysis_catalog(Source(spark, str(data_dir / "sf0.001")))._jdf.queryExecution().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
