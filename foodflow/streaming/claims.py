@@ -44,13 +44,20 @@ REJECT_SCHEMA = "feed string, source_file string, line_no bigint, reasons array<
 
 SESSION_GAP = "INTERVAL 2 HOURS"
 
+#: Files that one micro-batch takes in, by their size together.
+BATCH_BYTES = 1 << 30
+
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path`` (a folder or glob) with table ``name``'s schema."""
+    """Stream the Parquet files at ``path`` (a folder or glob) with table ``name``'s schema.
+
+    A micro-batch takes in waiting files up to ``BATCH_BYTES``, unless their number is limited. Every batch has
+    a fixed cost, so a table of many small files should not take a batch for each.
+    """
     reader = spark.readStream.schema(ALL_SOURCES[name])
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
 def _run(df: DataFrame, checkpoint: str, mode: str, handler, available_now: bool = True) -> StreamingQuery:
@@ -214,24 +221,39 @@ def _latest_claim() -> Column:
     return F.struct(has_ts.alias("has_ts"), ts.alias("ts"), F.col("claim_id").alias("claim_id"), F.col("status").alias("status"))
 
 
+def _summed_states(states: DataFrame) -> DataFrame:
+    """One state per listing from what several batches found."""
+    return states.groupBy("food_id").agg(
+        F.sum("n_claims").alias("n_claims"),
+        F.sum("n_completed").alias("n_completed"),
+        F.max("last_claim_at").alias("last_claim_at"),
+        F.max("last").alias("last"),
+        F.max("batch_id").alias("batch_id"),
+    )
+
+
 def listing_claim_state(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Per listing: claims, completed claims, latest claim time and the status of the latest claim."""
-    log = BatchLog(stream.sparkSession, out, STATE_SCHEMA, shrink=lambda rows: newest_rows(rows, "food_id"))
-    agg = (
-        stream.where(F.col("food_id").isNotNull())
-        .groupBy("food_id")
-        .agg(
+    """Per listing: claims, completed claims, latest claim time and the status of the latest claim.
+
+    Each micro-batch adds what its own claims say of their listings. No listing is kept in
+    memory between batches, however many there are.
+    """
+    log = BatchLog(stream.sparkSession, out, STATE_SCHEMA, shrink=_summed_states)
+
+    def handle(batch: DataFrame, bid: int) -> None:
+        found = batch.where(F.col("food_id").isNotNull()).groupBy("food_id").agg(
             F.count(F.lit(1)).alias("n_claims"),
             count_if(is_completed()).alias("n_completed"),
             F.max("timestamp").alias("last_claim_at"),
             F.max(_latest_claim()).alias("last"),
         )
-    )
-    return _run(agg, checkpoint, "update", lambda df, bid: log.write(df, bid), available_now)
+        log.write(found, bid)
+
+    return _run(stream, checkpoint, "append", handle, available_now)
 
 
 def listing_claim_state_result(spark: SparkSession, out: str) -> DataFrame:
-    state = BatchLog(spark, out, STATE_SCHEMA).latest(["food_id"])
+    state = _summed_states(BatchLog(spark, out, STATE_SCHEMA).read())
     return state.select("food_id", "n_claims", "n_completed", "last_claim_at", F.col("last.status").alias("last_status"))
 
 

@@ -1,8 +1,8 @@
 """Streaming jobs run over a folder of tables until all available data has passed.
 
-Each job streams its table's Parquet files (``maxFilesPerTrigger`` files per
-micro-batch), processes everything available, stops, and returns the final
-result read back from its outputs. Checkpoint and outputs live under the
+Each job streams its table's Parquet files (about a gigabyte per micro-batch,
+or ``max_files`` files), processes everything available, stops, and returns the
+final result read back from its outputs. Checkpoint and outputs live under the
 shared folder at a place named by the job and the folder of tables, so running a
 job again after new files arrived reads only these: nothing is lost and nothing
 is counted twice.
@@ -36,15 +36,15 @@ def _root(src: Source, job_name: str) -> str:
 
 
 @job
-def stream_status_counts(src: Source, max_files: int | None = 1) -> DataFrame:
+def stream_status_counts(src: Source, max_files: int | None = None) -> DataFrame:
     """Claims per status, kept current as claims stream in."""
-    root = _root(src, "status_counts")
+    root = _root(src, "claims_by_status")
     sc.status_counts(_stream(src, "claims", max_files), f"{root}/out", f"{root}/_checkpoint").awaitTermination()
     return sc.status_counts_result(src.spark, f"{root}/out")
 
 
 @job
-def stream_hourly_claims(src: Source, max_files: int | None = 1) -> DataFrame:
+def stream_hourly_claims(src: Source, max_files: int | None = None) -> DataFrame:
     """Claims per event-time hour and status, late entries included."""
     root = _root(src, "hourly_claims")
     sc.hourly_claims(_stream(src, "claims", max_files), f"{root}/out", f"{root}/_checkpoint").awaitTermination()
@@ -52,7 +52,7 @@ def stream_hourly_claims(src: Source, max_files: int | None = 1) -> DataFrame:
 
 
 @job
-def stream_late_claim_alerts(src: Source, max_files: int | None = 1) -> DataFrame:
+def stream_late_claim_alerts(src: Source, max_files: int | None = None) -> DataFrame:
     """One alert per streamed claim made after its listing's expiry."""
     root = _root(src, "late_claim_alerts")
     q = sc.late_claim_alerts(_stream(src, "claims", max_files), src.food_listings, f"{root}/out", f"{root}/_checkpoint")
@@ -61,7 +61,7 @@ def stream_late_claim_alerts(src: Source, max_files: int | None = 1) -> DataFram
 
 
 @job
-def stream_receiver_sessions(src: Source, max_files: int | None = 1) -> DataFrame:
+def stream_receiver_sessions(src: Source, max_files: int | None = None) -> DataFrame:
     """Bursts of claims per receiver split by gaps of more than two hours."""
     root = _root(src, "receiver_sessions")
     sc.receiver_sessions(_stream(src, "claims", max_files), f"{root}/out", f"{root}/_checkpoint").awaitTermination()
@@ -69,15 +69,15 @@ def stream_receiver_sessions(src: Source, max_files: int | None = 1) -> DataFram
 
 
 @job
-def stream_listing_claim_state(src: Source, max_files: int | None = 1) -> DataFrame:
+def stream_listing_claim_state(src: Source, max_files: int | None = None) -> DataFrame:
     """Current claim state of each listing as claims stream in."""
-    root = _root(src, "listing_claim_state")
+    root = _root(src, "listing_states")
     sc.listing_claim_state(_stream(src, "claims", max_files), f"{root}/out", f"{root}/_checkpoint").awaitTermination()
     return sc.listing_claim_state_result(src.spark, f"{root}/out")
 
 
 @job
-def stream_claim_ingest(src: Source, max_files: int | None = 1) -> DataFrame:
+def stream_claim_ingest(src: Source, max_files: int | None = None) -> DataFrame:
     """The claim feed parsed, deduplicated by key and appended as it arrives."""
     feed = src.table("claim_feed")
     root = _root(src, "claim_ingest")
@@ -97,7 +97,7 @@ def ingested_claims(src: Source) -> DataFrame | None:
 
 
 @job
-def stream_listing_changes(src: Source, max_files: int | None = 1) -> DataFrame:
+def stream_listing_changes(src: Source, max_files: int | None = None) -> DataFrame:
     """The change log merged into the listing table as changes arrive."""
     base = src.food_listings
     root = _root(src, "listing_changes")

@@ -212,3 +212,22 @@ def test_stream_jobs_over_a_table_folder_equal_batch_results(spark, data_dir):
     hourly = jobs.stream_hourly_claims(spark, folder).groupBy().sum("n").first()[0]
     assert hourly == src.claims.where("timestamp is not null").count()
     assert analyses.late_claims(src).first().late_claims == alerts.count()
+
+
+def _claim_files(spark, src, files=6):
+    """A folder of tables whose claims are in several small files."""
+    folder = _fresh()
+    src.claims.repartition(files).write.parquet(f"{folder}/claims.parquet")
+    src.food_listings.write.parquet(f"{folder}/food_listings.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", ["status_counts", "listing_claim_state", "receiver_sessions"])
+def test_small_files_share_a_micro_batch(spark, src, name, monkeypatch):
+    from foodflow.streaming import jobs
+
+    batches = []
+    write = sinks.BatchLog.write
+    monkeypatch.setattr(sinks.BatchLog, "write", lambda log, df, bid: (batches.append(bid), write(log, df, bid)))
+    assert getattr(jobs, f"stream_{name}")(spark, _claim_files(spark, src)).count() > 0
+    assert batches == [0]
