@@ -69,15 +69,22 @@ def _run(df: DataFrame, checkpoint: str, mode: str, handler, available_now: bool
 # ----------------------------------------------------------------- status counts
 
 
+def _summed_statuses(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("status").agg(F.sum("n").alias("n"), F.max("batch_id").alias("batch_id"))
+
+
 def status_counts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running count per status; each micro-batch upserts the statuses it changed."""
-    log = BatchLog(stream.sparkSession, out, CLAIM_COUNTS_SCHEMA, shrink=lambda rows: newest_rows(rows, "status"))
-    agg = stream.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    return _run(agg, checkpoint, "update", lambda df, bid: log.write(df, bid), available_now)
+    """Running count per status; each micro-batch adds the claims it brought."""
+    log = BatchLog(stream.sparkSession, out, CLAIM_COUNTS_SCHEMA, shrink=_summed_statuses)
+
+    def handle(batch: DataFrame, bid: int) -> None:
+        log.write(batch.groupBy("status").agg(F.count(F.lit(1)).alias("n")), bid)
+
+    return _run(stream, checkpoint, "append", handle, available_now)
 
 
 def status_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return BatchLog(spark, out, CLAIM_COUNTS_SCHEMA).latest(["status"])
+    return _summed_statuses(BatchLog(spark, out, CLAIM_COUNTS_SCHEMA).read()).drop("batch_id")
 
 
 # ----------------------------------------------------------------- hourly claims

@@ -231,3 +231,12 @@ def test_small_files_share_a_micro_batch(spark, src, name, monkeypatch):
     monkeypatch.setattr(sinks.BatchLog, "write", lambda log, df, bid: (batches.append(bid), write(log, df, bid)))
     assert getattr(jobs, f"stream_{name}")(spark, _claim_files(spark, src)).count() > 0
     assert batches == [0]
+
+
+def test_claim_counts_keep_no_state_between_batches(spark, src):
+    """Memory must not hold every listing: each batch's counts go to the outputs."""
+    for start in (sc.listing_claim_state, sc.status_counts):
+        work = _fresh()
+        query = start(_claims_stream(spark, _claim_files(spark, src, 2) + "/claims.parquet"), f"{work}/out", f"{work}/ck")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
