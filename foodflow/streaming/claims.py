@@ -24,8 +24,9 @@ from foodflow.functions.columns import (
 )
 from foodflow.functions.joins import keys_present, semi_join_checked
 from foodflow.operators.feeds import SPECS, parse_lines
+from foodflow.sources.store import write_scratch
 from foodflow.sources.tables import ALL_SOURCES
-from foodflow.streaming.sinks import BatchLog, newest_rows
+from foodflow.streaming.sinks import BatchLog
 
 CLAIM_COUNTS_SCHEMA = "status string, n bigint"
 HOURLY_SCHEMA = "window_start timestamp_ntz, status string, n bigint"
@@ -283,13 +284,13 @@ def claim_ingest(
     cols = [f.name for f in schemas.CLAIMS.fields]
 
     def handle(batch: DataFrame, bid: int) -> None:
-        parsed = parse_lines(batch, spec)
+        parsed = write_scratch(parse_lines(batch, spec), "parsed")  # each line is parsed once
         good = parsed.where(F.size("reasons") == 0)
         firsts = good.groupBy("claim_id").agg(F.min(F.struct("source_file", "line_no", *cols)).alias("f"))
         # The batch's keys are looked up in the claim table and in earlier
         # batches' output; neither is shuffled when the batch is small.
         earlier = log.read(before=bid)
-        known = keys_present(claims, firsts, "claim_id").unionByName(keys_present(earlier, firsts, "claim_id"))
+        known = keys_present(claims, good, "claim_id").unionByName(keys_present(earlier, good, "claim_id"))
         kept = firsts.join(known, "claim_id", "left_anti").select(*[F.col("f")[c].alias(c) for c in cols])
         rejected = parsed.where(F.size("reasons") > 0).select(
             F.lit("claim_feed").alias("feed"), "source_file", "line_no", "reasons"

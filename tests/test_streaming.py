@@ -240,3 +240,16 @@ def test_claim_counts_keep_no_state_between_batches(spark, src):
         query = start(_claims_stream(spark, _claim_files(spark, src, 2) + "/claims.parquet"), f"{work}/out", f"{work}/ck")
         query.awaitTermination()
         assert query.lastProgress["stateOperators"] == []
+
+
+def test_feed_lines_are_parsed_once_per_batch(spark, src, monkeypatch):
+    """What a batch appends and rejects is computed from the written lines, not from the feed again."""
+    plans = []
+    write = sinks.BatchLog.write
+    monkeypatch.setattr(sinks.BatchLog, "write", lambda log, df, bid: (plans.append(df._jdf.queryExecution().toString()), write(log, df, bid)))
+    landing, work = _fresh(), _fresh()
+    src.table("claim_feed").limit(500).coalesce(1).write.mode("append").parquet(landing)
+    feed = sc.read_stream(spark, landing, "claim_feed")
+    sc.claim_ingest(feed, src.claims, f"{work}/out", f"{work}/bad", f"{work}/ck").awaitTermination()
+    assert len(plans) == 2
+    assert not any("try_make_timestamp_ntz" in plan for plan in plans)
