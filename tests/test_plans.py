@@ -62,3 +62,13 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(analyses.food_type_claim_rate(spark, sf0001))
     assert "ReadSchema: struct<food_id:bigint,food_type:string>" in plan
     assert "ReadSchema: struct<food_id:bigint>" in plan
+
+
+def test_many_keys_are_not_broadcast(spark):
+    """Keys of a large batch are shuffled; only few may pass through the driver."""
+    from foodflow.functions.joins import semi_join_checked
+
+    big = spark.range(5_000_000).withColumnRenamed("id", "k")
+    plan = lambda n: semi_join_checked(big, big.where(f"k < {n}"), "k")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in plan(1_000)
+    assert "broadcast" not in plan(2_000_000)
