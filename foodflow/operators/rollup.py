@@ -60,27 +60,21 @@ def add_claims(summary: DataFrame, counts: DataFrame) -> DataFrame:
     return joined.select(*[new.get(c, F.col(c)).alias(c) for c in summary.columns])
 
 
-def claims_by_listing_and_receiver(claims: DataFrame, only_completed: bool) -> DataFrame:
-    """Claim counts per (food_id, receiver_id) pair, both non-null.
+def receiver_quantity(claims: DataFrame, listings: DataFrame, only_completed: bool) -> DataFrame:
+    """Per receiver_id: claims on a known listing, the listing quantity summed once
+    per claim, and the number of those claims whose listing has a quantity.
 
-    Receiver-side analyses need the listing quantity per claim; counting
-    claims per pair first shrinks the side that is joined to listings.
+    Claims meet their listings one by one. Few receivers claim a listing twice, so counting
+    claims per pair first would only fill each task's memory with pairs.
     """
     c = claims.where(F.col("food_id").isNotNull() & F.col("receiver_id").isNotNull())
     if only_completed:
         c = c.where(completed_only())
-    return c.groupBy("food_id", "receiver_id").agg(F.count(F.lit(1)).alias("n"))
-
-
-def receiver_quantity(claims: DataFrame, listings: DataFrame, only_completed: bool) -> DataFrame:
-    """Per receiver_id: claims on a known listing, the listing quantity summed once
-    per claim, and the number of those claims whose listing has a quantity."""
-    pairs = claims_by_listing_and_receiver(claims, only_completed)
-    joined = pairs.join(listings.select("food_id", "quantity"), "food_id", "inner")
+    joined = c.select("food_id", "receiver_id").join(listings.select("food_id", "quantity"), "food_id")
     return joined.groupBy("receiver_id").agg(
-        F.sum("n").cast("bigint").alias("claims"),
-        F.sum(F.col("quantity").cast("bigint") * F.col("n")).alias("quantity_sum"),
-        F.sum(F.when(F.col("quantity").isNotNull(), F.col("n"))).cast("bigint").alias("quantity_claims"),
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("quantity").alias("quantity_sum"),
+        F.count("quantity").alias("quantity_claims"),
     )
 
 
