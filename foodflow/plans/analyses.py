@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foodflow.functions.columns import completed_only, percent_rounded, weekday_name_padded
+from foodflow.functions.columns import completed_only, is_late, percent_rounded, weekday_name_padded
 from foodflow.operators.rollup import listing_quantity_by_provider, listing_rollup, receiver_quantity
 from foodflow.sources.tables import Source, job
 
@@ -375,32 +375,18 @@ def receiver_city_quantity(src: Source) -> DataFrame:
     return _receiver_dimension_quantity(src, "city", "city", "total_claimed")
 
 
-def late_claim_counts(claims: DataFrame, listings: DataFrame, listing_cols: list[str]) -> DataFrame:
-    """Per listing: claims joined to it and claims made after its expiry midnight.
+def claims_with_lateness(claims: DataFrame, listings: DataFrame, *listing_cols: str) -> DataFrame:
+    """Each claim on a known listing: columns of the listing, and ``late`` if made after midnight at the start of its expiry day.
 
-    Claims are first reduced to (food_id, claim day, exactly-midnight) counts:
-    a claim is late iff its day is after the expiry date, or on it and not at
-    00:00:00. That shrinks a heavily claimed listing to a few rows per day
-    before the join with listings.
+    Claims meet their listings one by one. Few claims share listing and day, so counting
+    these first would only fill each task's memory with groups.
     """
-    day = F.to_date("timestamp")
-    at_midnight = F.col("timestamp") == F.col("timestamp").cast("date").cast("timestamp_ntz")
-    per_day = (
-        claims.where(F.col("food_id").isNotNull())
-        .groupBy("food_id", day.alias("claim_day"), at_midnight.alias("at_midnight"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    cols = ["food_id", "expiry_date", *[c for c in listing_cols if c not in ("food_id", "expiry_date")]]
-    j = per_day.join(listings.select(*cols), "food_id", "inner")
-    late = (F.col("claim_day") > F.col("expiry_date")) | (
-        (F.col("claim_day") == F.col("expiry_date")) & ~F.col("at_midnight")
-    )
-    return j.withColumn("late_n", F.when(late, F.col("n")).otherwise(F.lit(0)))
+    made = claims.where(F.col("food_id").isNotNull()).select("food_id", "timestamp")
+    j = made.join(listings.select("food_id", "expiry_date", *listing_cols), "food_id")
+    return j.select(*listing_cols, is_late().alias("late"))
 
 
 @job
 def late_claims(src: Source) -> DataFrame:
     """Number of claims made after midnight at the start of their listing's expiry day."""
-    j = late_claim_counts(src.claims, src.food_listings, [])
-    return j.agg(F.coalesce(F.sum("late_n"), F.lit(0)).cast("bigint").alias("late_claims"))
-
+    return claims_with_lateness(src.claims, src.food_listings).agg(F.count_if("late").alias("late_claims"))

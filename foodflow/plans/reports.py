@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from foodflow.functions.columns import completed_only, count_if, is_completed, is_late, minutes_after_midnight
 from foodflow.functions.joins import hot_keys, skew_split_join
 from foodflow.operators.rollup import listing_claims, listing_rollup, receiver_quantity
-from foodflow.plans.analyses import late_claim_counts
+from foodflow.plans.analyses import claims_with_lateness
 from foodflow.sources.store import publish
 from foodflow.sources.tables import Source, job
 
@@ -236,11 +236,8 @@ def late_claims_detail(src: Source) -> DataFrame:
 @job
 def late_claims_by_location(src: Source) -> DataFrame:
     """Per listing location: claims and claims made after expiry, with the late share."""
-    j = late_claim_counts(src.claims, src.food_listings, ["location"])
-    g = j.groupBy("location").agg(
-        F.sum("n").cast("bigint").alias("claims"),
-        F.sum("late_n").cast("bigint").alias("late_claims"),
-    )
+    j = claims_with_lateness(src.claims, src.food_listings, "location")
+    g = j.groupBy("location").agg(F.count("*").alias("claims"), F.count_if("late").alias("late_claims"))
     return g.withColumn("late_share", (F.col("late_claims") / F.col("claims")).cast("double"))
 
 

@@ -1,12 +1,14 @@
 """Roll-ups kept by differences, with subtotals and as sketches equal what the claims give."""
 
+import datetime as dt
 from collections import defaultdict
 from itertools import combinations
 
 import pandas as pd
 
-from foodflow.operators.rollup import listing_claims
+from foodflow.operators.rollup import listing_claims, receiver_quantity
 from foodflow.plans import rollups
+from foodflow.plans.analyses import late_claims
 from foodflow.plans.loads import SPECS
 from foodflow.operators.feeds import load_feed
 from foodflow.plans.reports import SUMMARY_COLUMNS
@@ -96,3 +98,26 @@ def test_tables_by_listing_join_without_a_shuffle(spark, sf0001):
         if "_by_listing_" in table.name:
             spark.sql(f"DROP TABLE {table.name}")
     assert same(rollups.listing_outcomes_by_bucket(src), found)
+
+
+def _claims_on_listings(spark):
+    t = dt.datetime(2026, 1, 2)
+    claims = spark.createDataFrame(
+        [(1, 1, 7, None, t), (2, 1, 7, "Completed", t + dt.timedelta(minutes=1)), (3, 2, 7, "Pending", None), (4, 9, 7, "Pending", t), (5, None, 7, "Pending", t)],
+        "claim_id long, food_id long, receiver_id long, status string, timestamp timestamp_ntz",
+    )
+    return claims, spark.createDataFrame([(1, 5, t.date()), (2, None, t.date())], "food_id long, quantity int, expiry_date date")
+
+
+def test_receiver_quantity_does_not_group_pairs(spark):
+    """Nearly every claim would be a group of its own in the memory of the tasks that read claims."""
+    received = receiver_quantity(*_claims_on_listings(spark), False)
+    assert [tuple(r) for r in received.collect()] == [(7, 3, 10, 2)]
+    assert received._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
+def test_late_claims_do_not_group_by_listing_and_day(spark):
+    claims, listings = _claims_on_listings(spark)
+    late = late_claims(Source(spark, None, {"claims": claims, "food_listings": listings}))
+    assert [tuple(r) for r in late.collect()] == [(1,)]
+    assert late._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
