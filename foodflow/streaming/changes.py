@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foodflow.functions.joins import MAX_WIDE_BROADCAST_ROWS, checked_small, keys_present, semi_join_checked
 from foodflow.operators.changes import apply_changes
 from foodflow.schemas import FOOD_LISTINGS
-from foodflow.sources.store import VersionedTable, committed_attempt, list_names
+from foodflow.sources.store import VersionedTable, committed_attempt, list_names, write_scratch
 from foodflow.streaming.sinks import MERGED_BATCHES, BatchLog, newest_rows
 
 OUTCOME_SCHEMA = "change_id bigint, op string, food_id bigint, outcome string"
@@ -80,13 +80,12 @@ def listing_changes_stream(
 
     def handle(batch: DataFrame, bid: int) -> None:
         done = keys_present(outcomes.read(before=bid), batch, "change_id")
-        fresh = batch.join(done, "change_id", "left_anti").persist()
-        named = table.named(fresh, bid).persist()
+        # Both are read many times below, from few files rather than all the partitions of a shuffle.
+        fresh = write_scratch(batch.join(done, "change_id", "left_anti"), "fresh-changes")
+        named = write_scratch(table.named(fresh, bid), "named-listings")
         listings, result = apply_changes(named, fresh)
         table.write(listings, fresh, bid)
         outcomes.write(result.select("change_id", "op", "food_id", "outcome"), bid)
-        named.unpersist()
-        fresh.unpersist()
 
     w = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")

@@ -253,3 +253,16 @@ def test_feed_lines_are_parsed_once_per_batch(spark, src, monkeypatch):
     sc.claim_ingest(feed, src.claims, f"{work}/out", f"{work}/bad", f"{work}/ck").awaitTermination()
     assert len(plans) == 2
     assert not any("try_make_timestamp_ntz" in plan for plan in plans)
+
+
+def test_listing_changes_are_read_from_written_copies(spark, src, monkeypatch):
+    """A cached batch keeps all partitions of its shuffle, and every step would run a task for each."""
+    plans = []
+    write = sinks.BatchLog.write
+    monkeypatch.setattr(sinks.BatchLog, "write", lambda log, df, bid: (plans.append(df._jdf.queryExecution().toString()), write(log, df, bid)))
+    landing, work = _fresh(), _fresh()
+    src.listing_changes.limit(50).coalesce(1).write.mode("append").parquet(landing)
+    log = sc.read_stream(spark, landing, "listing_changes")
+    listing_changes_stream(log, src.food_listings, work, f"{work}/_checkpoint").awaitTermination()
+    assert len(plans) == 2
+    assert not any("InMemory" in plan for plan in plans)
