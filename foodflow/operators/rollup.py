@@ -65,12 +65,13 @@ def receiver_quantity(claims: DataFrame, listings: DataFrame, only_completed: bo
     per claim, and the number of those claims whose listing has a quantity.
 
     Claims meet their listings one by one. Few receivers claim a listing twice, so counting
-    claims per pair first would only fill each task's memory with pairs.
+    claims per pair first would only fill each task's memory with pairs. Nor are the listings
+    broadcast: their two columns take little space in files, but much in memory.
     """
     c = claims.where(F.col("food_id").isNotNull() & F.col("receiver_id").isNotNull())
     if only_completed:
         c = c.where(completed_only())
-    joined = c.select("food_id", "receiver_id").join(listings.select("food_id", "quantity"), "food_id")
+    joined = c.select("food_id", "receiver_id").join(listings.select("food_id", "quantity").hint("merge"), "food_id")
     return joined.groupBy("receiver_id").agg(
         F.count(F.lit(1)).alias("claims"),
         F.sum("quantity").alias("quantity_sum"),

@@ -379,10 +379,11 @@ def claims_with_lateness(claims: DataFrame, listings: DataFrame, *listing_cols:
     """Each claim on a known listing: columns of the listing, and ``late`` if made after midnight at the start of its expiry day.
 
     Claims meet their listings one by one. Few claims share listing and day, so counting
-    these first would only fill each task's memory with groups.
+    these first would only fill each task's memory with groups. Nor are the listings
+    broadcast: their columns take little space in files, but much in memory.
     """
     made = claims.where(F.col("food_id").isNotNull()).select("food_id", "timestamp")
-    j = made.join(listings.select("food_id", "expiry_date", *listing_cols), "food_id")
+    j = made.join(listings.select("food_id", "expiry_date", *listing_cols).hint("merge"), "food_id")
     return j.select(*listing_cols, is_late().alias("late"))
 
 
