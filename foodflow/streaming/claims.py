@@ -10,7 +10,11 @@ Claim times carry no zone, and no session zone is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +24,6 @@ from foodflow.functions.columns import (
     is_completed,
     is_late,
     minutes_after_midnight,
-    ntz_micros,
 )
 from foodflow.functions.joins import keys_present, semi_join_checked
 from foodflow.operators.feeds import SPECS, parse_lines
@@ -43,7 +46,7 @@ STATE_SCHEMA = (
 CLAIMS_DDL = "claim_id bigint, food_id bigint, receiver_id bigint, status string, timestamp timestamp_ntz"
 REJECT_SCHEMA = "feed string, source_file string, line_no bigint, reasons array<string>"
 
-SESSION_GAP = "INTERVAL 2 HOURS"
+SESSION_GAP_MICROS = 2 * 3_600_000_000
 
 #: Files that one micro-batch takes in, by their size together.
 BATCH_BYTES = 1 << 30
@@ -151,31 +154,58 @@ def late_claim_alerts_result(spark: SparkSession, out: str) -> DataFrame:
 # ------------------------------------------------------------ receiver sessions
 
 
-def _islands(rows: DataFrame, start: str, end: str, keys: tuple[str, ...] = ("receiver_id",)) -> DataFrame:
-    """Group intervals of one key into sessions: a new session starts when an
-    interval begins more than the gap after every earlier interval ended."""
-    w = Window.partitionBy(*keys).orderBy(start, end)
-    reach = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    new = F.when(reach.isNull() | (F.col(start) > reach + F.expr(SESSION_GAP)), F.lit(1)).otherwise(F.lit(0))
-    marked = rows.withColumn("new", new)
-    return marked.withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+def _joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for pieces within the gap of each other; they come sorted by receiver and start."""
+    last = None  # the piece that the next batch may go on with
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if last is None else pa.concat_tables([last, rows])
+        if not len(rows):
+            continue
+        schema, rows = rows.schema, rows.combine_chunks()
+        receiver, start, end, *sums, batch_id = (c.cast(pa.int64()).to_numpy() for c in rows.columns)
+        changes = np.append(True, receiver[1:] != receiver[:-1])
+        # The latest end so far of each receiver: a running maximum of ranks that are higher for each receiver
+        order = np.argsort(end, kind="stable")
+        rank = np.empty(len(end), dtype=np.int64)
+        rank[order] = np.arange(len(end))
+        reach = end[order[np.maximum.accumulate(np.cumsum(changes) * len(end) + rank) % len(end)]]
+        first = np.flatnonzero(changes | np.append(True, start[1:] - reach[:-1] > SESSION_GAP_MICROS))
+        ends = np.append(first[1:], len(end)) - 1
+        found = [receiver[first], start[first], reach[ends], *(np.add.reduceat(x, first) for x in sums), np.maximum.reduceat(batch_id, first)]
+        found = pa.table([pa.array(x).cast(field.type) for x, field in zip(found, schema)], schema=schema)
+        last = found.slice(len(found) - 1)
+        yield from found.slice(0, len(found) - 1).to_batches()
+    if last is not None:
+        yield from last.to_batches()
+
+
+def _joined_in_place(pieces: DataFrame) -> DataFrame:
+    """The pieces of each task, joined where they lie within the gap of each other; nothing is shuffled."""
+    return pieces.sortWithinPartitions("receiver_id", "session_start").mapInArrow(_joined_pieces, f"{FRAGMENT_SCHEMA}, batch_id bigint")
 
 
 def session_fragments(batch: DataFrame) -> DataFrame:
-    """Session pieces among the claims of one micro-batch: one per (receiver, clock hour).
+    """Session pieces among the claims of one micro-batch.
 
-    Claims within one clock hour are never more than two hours apart, so each
-    piece lies inside one session; building pieces is a plain aggregation
-    (map-side combined), and :func:`merge_fragments` joins them into sessions.
+    Each task joins the claims that it reads. Claims within the gap of each other are in one
+    session whatever other claims there are, so every piece lies inside one session, and
+    a receiver with very many claims leaves few pieces: those of a task are more than the gap apart.
     """
-    events = batch.where(F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull())
-    hour = F.floor(ntz_micros(F.col("timestamp")) / F.lit(3_600_000_000))
-    return events.groupBy("receiver_id", hour.alias("hour")).agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("claims"),
-        count_if(is_completed()).alias("completed"),
-    ).drop("hour")
+    events = batch.where(F.col("receiver_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "receiver_id",
+        F.col("timestamp").alias("session_start"),
+        F.col("timestamp").alias("session_end"),
+        F.lit(1).cast("bigint").alias("claims"),
+        F.coalesce(is_completed().cast("bigint"), F.lit(0)).alias("completed"),
+        F.lit(0).cast("bigint").alias("batch_id"),
+    )
+    return _joined_in_place(events).drop("batch_id")
+
+
+def _merged_pieces(fragments: DataFrame) -> DataFrame:
+    """The sessions of all fragments, with the newest batch of each; the fragments are shuffled once."""
+    return _joined_in_place(fragments.repartition("receiver_id"))
 
 
 def merge_fragments(fragments: DataFrame) -> DataFrame:
@@ -184,40 +214,19 @@ def merge_fragments(fragments: DataFrame) -> DataFrame:
     Two events belong to one session iff no gap above two hours separates
     them; a fragment never spans such a gap, so merging fragments whose spans
     come within the gap of each other gives exactly the sessions of the union.
-    A receiver has at most one fragment per clock hour and batch, which bounds
-    the rows one window partition sees, however many claims it makes.
     """
-    g = _islands(fragments, "session_start", "session_end").groupBy("receiver_id", "sid").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("claims").cast("bigint").alias("claims"),
-        F.sum("completed").cast("bigint").alias("completed"),
-    )
-    return g.drop("sid")
-
-
-def _summed_pieces(fragments: DataFrame) -> DataFrame:
-    """One piece per receiver and clock hour, however many batches its claims came in."""
-    hour = F.date_trunc("hour", "session_start").alias("hour")
-    pieces = fragments.groupBy("receiver_id", hour).agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("claims").alias("claims"),
-        F.sum("completed").alias("completed"),
-        F.max("batch_id").alias("batch_id"),
-    )
-    return pieces.drop("hour")
+    return _merged_pieces(fragments.withColumn("batch_id", F.lit(0).cast("bigint"))).drop("batch_id")
 
 
 def receiver_sessions(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Bursts of claims per receiver; late claims merge sessions as if they had come in time."""
-    log = BatchLog(stream.sparkSession, out, FRAGMENT_SCHEMA, shrink=_summed_pieces)
+    log = BatchLog(stream.sparkSession, out, FRAGMENT_SCHEMA, shrink=_merged_pieces)
     return _run(stream, checkpoint, "append", lambda df, bid: log.write(session_fragments(df), bid), available_now)
 
 
 def receiver_sessions_result(spark: SparkSession, out: str) -> DataFrame:
     """The sessions so far."""
-    return merge_fragments(_summed_pieces(BatchLog(spark, out, FRAGMENT_SCHEMA).read()).drop("batch_id"))
+    return merge_fragments(BatchLog(spark, out, FRAGMENT_SCHEMA).read())
 
 
 # --------------------------------------------------------- listing claim state

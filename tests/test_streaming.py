@@ -132,6 +132,29 @@ def test_session_gap_is_inclusive(spark):
     assert got == [(2, 0), (2, 1)]
 
 
+def test_sessions_shuffle_their_pieces_once(spark):
+    """Made-up claims at odd times: pieces of any part of them give the sessions of all."""
+    import datetime as dt
+    import random
+
+    rng, t = random.Random(5), dt.datetime(2026, 1, 1)
+    rows = [(i, rng.choice([1, 2, 2, 2, 2, 7]), rng.choice(["Completed", None]), t + dt.timedelta(minutes=rng.randrange(60_000))) for i in range(3000)]
+    claims = spark.createDataFrame(rows, "claim_id bigint, receiver_id bigint, status string, timestamp timestamp_ntz")
+    pieces = sc.session_fragments(claims.where("claim_id < 700").repartition(3)).unionByName(sc.session_fragments(claims.where("claim_id >= 700")))
+    sessions = sc.merge_fragments(pieces)
+    want = _brute_sessions(pd.DataFrame(rows, columns=["claim_id", "receiver_id", "status", "timestamp"]))
+    assert sorted(tuple(r) for r in sessions.collect()) == sorted(want)
+    plan = lambda frame: frame._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(sc.session_fragments(spark.read.schema(claims.schema).parquet(_written_claims(claims))))
+    assert plan(sc.merge_fragments(spark.createDataFrame([], sc.FRAGMENT_SCHEMA).repartition(2))).count("Exchange hashpartitioning") == 1
+
+
+def _written_claims(claims):
+    path = f"{_fresh()}/claims"
+    claims.write.parquet(path)
+    return path
+
+
 def test_listing_claim_state(spark, src, data_dir):
     work = _two_phase(
         spark, src.claims, "claim_id",
