@@ -22,7 +22,7 @@ def import_tables(spark: SparkSession, csv_folder: str, out: str) -> Source:
     rejects = []
     for spec in SPECS.values():
         lines = read_csv_lines(spark, f"{csv_folder.rstrip('/')}/{spec.table}_data.csv", spec.schema.names)
-        loaded = load_feed(lines, spark.createDataFrame([], spec.schema), spec)
+        loaded = load_feed(lines, None, spec, repeats=False)
         loaded.kept.write.parquet(table_path(out, spec.table))
         rejects.append(loaded.rejects.withColumn("feed", F.lit(spec.table)))
     reduce(DataFrame.unionByName, rejects).write.parquet(table_path(out, "rejects"))

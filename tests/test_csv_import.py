@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from foodflow.operators.feeds import SPECS, load_feed
 from foodflow.plans.imports import import_csv_folder
 from foodflow.sources.csv_files import read_csv_lines
 from foodflow.sources.tables import table_path
@@ -76,3 +77,14 @@ def test_records_over_several_lines_are_read_in_pieces(spark, tmp_path, small_pi
     unified = lambda frame: frame.select("no", F.replace("text", F.lit("\r\n"), F.lit("\n")), "last")  # that reader may change breaks within texts
     assert unified(lines).exceptAll(unified(whole)).isEmpty()
     assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+
+
+def test_lines_are_not_shuffled_to_find_repeated_keys(spark, tmp_path):
+    (tmp_path / "claims_data.csv").write_text(
+        "Claim_ID,Food_ID,Receiver_ID,Status,Timestamp\n1,5,7,Pending,3/4/2025 5:26\n2,5,7,Completed,13/4/2025 5:26\n1,6,7,Pending,3/5/2025 5:26\n"
+    )
+    spec = SPECS["claim_feed"]
+    found = load_feed(read_csv_lines(spark, str(tmp_path / "claims_data.csv"), spec.schema.names), None, spec, repeats=False)
+    assert "hashpartitioning" not in found.kept._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.kept.collect()] == [(1, 5, 7, "Pending", dt.datetime(2025, 3, 4, 5, 26))]
+    assert sorted((r.line_no, *r.reasons) for r in found.rejects.collect()) == [(3, "bad_timestamp"), (4, "duplicate_key")]
