@@ -55,6 +55,9 @@ BROADCAST_ROWS = 500_000
 #: Wide ranges of a set, over all the ways in which it is cut, and shingles in each.
 WIDE_RANGES, WIDTH = 128, 8
 
+#: Sets whose signatures are linked at once in a task, and buckets at least into which signatures are dealt.
+SETS_AT_ONCE, LEAST_BUCKETS = 2_500, 64
+
 #: Weight of a binary probe against a step of the merge, as tuned in the literature on DivideSkip.
 PROBE_WEIGHT = 0.0085
 
@@ -196,12 +199,52 @@ def _sets(size: int, percent: int):
     return run
 
 
-def _neighbours(sets: DataFrame, path: str) -> DataFrame:
-    """(node, hub): each node with the smallest one that has a signature in common with it."""
-    signatures = sets.select("node", F.explode("signatures").alias("signature"))
-    shared = signatures.groupBy("signature").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    shared = _written(shared.select("signature", "hub"), path, "signature long, hub long")
-    return signatures.join(_sent(shared), "signature").where("node != hub").select("node", "hub").distinct()
+def link_holders(signatures: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Each different signature, in order, with its smallest node, and links (node, hub) from its other nodes to that one."""
+    order = np.lexsort((nodes, signatures))
+    signatures, nodes = signatures[order], nodes[order]
+    new = np.ones(len(signatures), dtype=bool)
+    new[1:] = signatures[1:] != signatures[:-1]
+    hubs = nodes[new][np.cumsum(new) - 1]
+    other = nodes != hubs
+    links = pa.table({"node": nodes[other], "hub": hubs[other]}).group_by(["node", "hub"], use_threads=False).aggregate([])
+    return signatures[new], nodes[new], links
+
+
+def _dealt_signatures(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each bucket, with the signatures that fall into it; links found here are spread over the rows."""
+        for batch in batches:
+            for first in range(0, len(batch), SETS_AT_ONCE):
+                part = batch.slice(first, SETS_AT_ONCE)
+                sizes = part.column("signatures").value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                nodes = np.repeat(part.column("node").to_numpy(), sizes)
+                signatures, holders, links = link_holders(part.column("signatures").flatten().to_numpy().view(np.uint64), nodes)
+                bucket = (signatures >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                ends = [np.searchsorted(bucket, np.arange(buckets + 1)), np.arange(buckets + 1) * len(links) // buckets]
+                lists = [(ends[0], signatures.view(np.int64)), (ends[0], holders), *((ends[1], links.column(c).to_numpy()) for c in ("node", "hub"))]
+                lists = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values)) for at, values in lists]
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int32)), *lists], names=["bucket", "signatures", "holders", "nodes", "hubs"])
+
+    return run
+
+
+def _links_of_bucket(rows: pa.Table) -> pa.Table:
+    signatures, holders, nodes, hubs = (rows.column(c).combine_chunks().flatten() for c in ("signatures", "holders", "nodes", "hubs"))
+    links = link_holders(signatures.to_numpy(), holders.to_numpy())[2]
+    return pa.concat_tables([links.select(["node", "hub"]), pa.table({"node": nodes, "hub": hubs})])
+
+
+def _neighbours(sets: DataFrame, rows: int) -> DataFrame:
+    """(node, hub): links that connect all nodes which have a signature in common; ``rows`` is about the number of sets.
+
+    Every task first links the sets that it reads, and hands on each signature with one
+    node only. So signatures are shuffled once, and a very common one stays small.
+    """
+    buckets = max(LEAST_BUCKETS, rows // SETS_AT_ONCE)
+    schema = "bucket int, signatures array<long>, holders array<long>, nodes array<long>, hubs array<long>"
+    dealt = sets.select("node", "signatures").mapInArrow(_dealt_signatures(buckets), schema)
+    return dealt.groupBy("bucket").applyInArrow(_links_of_bucket, "node long, hub long").distinct()
 
 
 class OccurrenceIndex:
@@ -319,7 +362,7 @@ def jaccard_join(
     classes = summaries.where("id IS NOT NULL AND n > 0").groupBy(*content).agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     classes = _written(classes, f"{path}/classes", "n long, low long, high long, node long, copies long")
     first = summaries.withColumnRenamed("id", "node").join(_sent(classes.select("node", *content)), ["node", *content], "left_semi")
-    edges = _written(_neighbours(first, f"{path}/shared"), f"{path}/edges", "node long, hub long")
+    edges = _written(_neighbours(first, classes.count()), f"{path}/edges", "node long, hub long")
 
     near = edges.select("node").unionAll(edges.select("hub")).distinct().join(classes.select("node", "copies"), "node").dropDuplicates(["node"])
     near = _sent(_written(near, f"{path}/near", "node long, copies long"))
@@ -327,20 +370,21 @@ def jaccard_join(
     sets = docs.join(near, docs["id"] == near["node"]).select("node", "copies", "text").mapInArrow(_sets(shingle_words, percent), schema)
     sets = _written(sets, f"{path}/sets", schema)
 
-    clusters = component_labels(edges if exact else _neighbours(sets, f"{path}/shared-wide"))
+    clusters = component_labels(edges if exact else _neighbours(sets, sets.count()))
     clusters = clusters.unionAll(clusters.select("component", "component").distinct()).toDF("node", "cluster")
-    clusters = _sent(_written(clusters, f"{path}/clusters", "node long, cluster long"))
-    sizes = sets.select("node", (F.octet_length("shingles") / 8).alias("size")).join(clusters, "node")
+    clusters = _written(clusters, f"{path}/clusters", "node long, cluster long")
+    sizes = sets.select("node", (F.octet_length("shingles") / 8).alias("size")).join(_sent(clusters), "node")
     blocks = sizes.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    sets = sets.drop("signatures").join(clusters, "node")
-    sets = sets.join(blocks, "cluster")
+    # Joined with the ids first, so that the sets themselves are dealt out once.
+    blocks = _written(clusters.join(blocks, "cluster").select("node", "cluster", "blocks"), f"{path}/blocks", "node long, cluster long, blocks int")
+    sets = sets.drop("signatures").join(_sent(blocks), "node")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = (
         sets.withColumn("block", block)
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("node", "cluster", "copies", "block", "shingles", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
     )
-    pair = ["cluster", "i", "j"]  # dealt by all three, since the join before has dealt the rows by cluster alone
+    pair = ["cluster", "i", "j"]
     schema = "node long, other long, links long"
     found = _written(cells.repartition(*pair).groupBy(*pair).applyInArrow(_search_cell(percent), schema), f"{path}/links", schema)
 

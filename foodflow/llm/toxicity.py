@@ -70,15 +70,21 @@ def choose_terms(docs: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray,
     A telling term is twenty times as frequent in toxic documents, and is in so many
     of them that chance wouldn't do that to any of all terms.
     """
-    terms, place = np.unique(np.concatenate(docs), return_inverse=True)
-    of_toxic = np.repeat(toxic, [len(d) for d in docs])
-    with_term = [np.bincount(place[of_toxic == k], minlength=len(terms)) for k in (0, 1)]
+    # A document holds a term once, so each class is counted by itself, in half the space.
+    counted = [np.unique(np.concatenate([docs[i] for i in np.flatnonzero(toxic == k)]), return_counts=True) for k in (0, 1)]
+    terms = np.union1d(counted[0][0], counted[1][0])
+    with_term = [np.zeros(len(terms), dtype=np.int32) for _ in counted]
+    for total, (own, count) in zip(with_term, counted):
+        total[np.searchsorted(terms, own)] = count
+    del counted, own, count
     size = [max((toxic == k).sum(), 1) for k in (0, 1)]
+    beyond_chance = with_term[1] * np.log(len(toxic) / size[1]) > 1 + np.log(max(len(terms), 1))
+    possible = (with_term[0] + with_term[1] >= 5) | beyond_chance  # most terms are too rare to be compared
+    terms, beyond_chance, *with_term = (x[possible] for x in (terms, beyond_chance, *with_term))
     clean, bad = ((w + 0.5) / (n + 1) for w, n in zip(with_term, size))
     surety = np.abs(bad - clean) / np.sqrt(clean * (1 - clean) / size[0] + bad * (1 - bad) / size[1])
     surety[with_term[0] + with_term[1] < 5] = 0
-    chance = with_term[1] * np.log(len(toxic) / size[1])
-    telling = (bad > 20 * clean) & (chance > 1 + np.log(max(len(terms), 1)))
+    telling = (bad > 20 * clean) & beyond_chance
     best = np.argsort(-surety - 1e6 * telling, kind="stable")[:TERMS]
     best = np.sort(best[(surety[best] > 4) | telling[best]])
     return terms[best], telling[best]
@@ -89,17 +95,19 @@ def fit_chain(held: np.ndarray, labels: np.ndarray, folds: int = 3) -> list[np.n
     fold = np.arange(len(held)) % folds
     models, earlier = [], np.zeros((len(held), 0))
     for target in labels.T:
-        x, unseen = np.hstack([held, earlier]), np.zeros(len(held))
+        inputs = lambda rows: np.hstack([held[rows], earlier[rows]])
+        unseen = np.zeros(len(held))
         for k in range(folds):
-            weights = fit_logistic(x[fold != k], target[fold != k], lasso=1e-5, ridge=1e-6)
-            unseen[fold == k] = sigmoid(x[fold == k] @ weights[:-1] + weights[-1])
-        models.append(fit_logistic(x, target, lasso=1e-5, ridge=1e-6))
+            weights = fit_logistic(inputs(fold != k), target[fold != k], lasso=1e-5, ridge=1e-6)
+            unseen[fold == k] = sigmoid(inputs(fold == k) @ weights[:-1] + weights[-1])
+        models.append(fit_logistic(inputs(slice(None)), target, lasso=1e-5, ridge=1e-6))
         earlier = np.column_stack([earlier, unseen])
     return models
 
 
 def _held(docs: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
-    return np.stack([np.isin(terms, d) for d in docs]).astype(np.float64) if docs else np.zeros((0, len(terms)))
+    """A row of 0 and 1 for each document, in bytes; models turn what they need into numbers."""
+    return np.stack([np.isin(terms, d) for d in docs]).astype(np.uint8) if docs else np.zeros((0, len(terms)), dtype=np.uint8)
 
 
 def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, per_class: int = 2500) -> DataFrame:

@@ -52,7 +52,7 @@ def fit_logistic(
 
     ``lasso`` sets small weights to exactly zero; the intercept is never penalised.
     """
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float64)
+    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float64, copy=False)
     weight = np.full(len(y), 1 / max(len(y), 1)) if weight is None else weight / weight.sum()
     w = np.zeros(x.shape[1])
     if not len(y):

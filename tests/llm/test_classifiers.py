@@ -1,6 +1,7 @@
 """Language, quality and toxicity models are right about texts they haven't learned from."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from foodflow.llm.language import identify_languages
 from foodflow.llm.quality import score_quality
 from foodflow.llm.text import ALNUM_WORD, text_slices, words_of
-from foodflow.llm.toxicity import score_toxicity
+from foodflow.llm.toxicity import choose_terms, score_toxicity
 from foodflow.llm.training import in_training_part
 
 SYLLABLES = {"xx": ["ka", "lo", "mi", "ti"], "yy": ["schn", "ung", "ei", "ch"], "zz": ["é", "eau", "oi", "ç"]}
@@ -101,3 +102,16 @@ def test_many_languages(spark):
     right = found.where(~in_training_part("row.doc_id")).agg(F.avg((F.col("lang_pred") == F.col("row.lang")).cast("int"))).first()[0]
     assert right > 0.95
     assert found.select("lang_pred").distinct().count() == 260
+
+
+def test_choosing_terms_takes_little_memory():
+    """Made-up documents of random terms, and one term that only the toxic ones hold."""
+    rng = np.random.default_rng(5)
+    toxic = np.arange(1000) % 2
+    docs = [np.unique(np.append(rng.integers(1 << 40, size=400), 5 if t else 6)) for t in toxic]
+    tracemalloc.start()
+    terms, telling = choose_terms(docs, toxic)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(terms.tolist(), telling.tolist())) == {5: True, 6: False}
+    assert peak < 6 * sum(d.nbytes for d in docs)

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -101,3 +103,16 @@ def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (9, "a b c")], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id, r.n_links) for r in jaccard_join(docs).collect())
     assert got == [(0, None, 0), (4, 4, 2), (4, 4, 2), (9, 4, 2)]
+
+
+def test_signatures_are_shuffled_once_and_common_ones_by_one_node_of_a_task(spark):
+    """Made-up sets: all share one signature, and each has one of its own."""
+    sets = spark.range(3000).selectExpr("id AS node", "array(7L, 1000 + id) AS signatures").coalesce(2)
+    links = jaccard_join_module._neighbours(sets, 3000)
+    assert "Join" not in links._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.node for r in links.collect()} == set(range(1, 3000))
+
+    batch = pa.RecordBatch.from_pydict({"node": np.arange(2000), "signatures": [[7, 1000 + k] for k in range(2000)]})
+    (dealt,) = jaccard_join_module._dealt_signatures(8)(iter([batch]))
+    assert sorted(dealt.column("signatures").flatten().to_pylist()) == [7, *range(1000, 3000)]
+    assert len(dealt.column("nodes").flatten()) == 1999 and set(dealt.column("hubs").flatten().to_pylist()) == {0}
