@@ -46,13 +46,14 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, lasso: float = 0.0, ridge: float = 1e-4, steps: int = 300
+    x: np.ndarray | list[np.ndarray], y: np.ndarray, weight: np.ndarray | None = None, lasso: float = 0.0, ridge: float = 1e-4, steps: int = 300
 ) -> np.ndarray:
     """Weights of a logistic regression, the intercept last, by accelerated proximal gradient.
 
     ``lasso`` sets small weights to exactly zero; the intercept is never penalised.
+    ``x`` may be a list of blocks of columns, which are put together only once.
     """
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float64, copy=False)
+    x = np.hstack([*(x if isinstance(x, list) else [x]), np.ones((len(y), 1))]).astype(np.float64, copy=False)
     weight = np.full(len(y), 1 / max(len(y), 1)) if weight is None else weight / weight.sum()
     w = np.zeros(x.shape[1])
     if not len(y):

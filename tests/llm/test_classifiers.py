@@ -115,3 +115,18 @@ def test_choosing_terms_takes_little_memory():
     tracemalloc.stop()
     assert dict(zip(terms.tolist(), telling.tolist())) == {5: True, 6: False}
     assert peak < 6 * sum(d.nbytes for d in docs)
+
+
+def test_terms_of_the_sample_stay_with_the_tasks(spark):
+    """Made-up texts of random words, and one invented insult that only the toxic ones hold."""
+    rng = random.Random(6)
+    rows = [(k, " ".join([*(f"{rng.getrandbits(48):x}" for _ in range(400)), "blorg" if k % 2 else "hello"]), k % 2) for k in range(1000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(4).cache()
+    assert texts.count() == 1000
+    tracemalloc.start()
+    found = score_toxicity(texts, texts, texts.select("doc_id", "toxic"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.where("rejected = (row.toxic = 1)").count() == 1000
+    texts.unpersist()
+    assert peak < 1000 * 400 * 8  # the hashes of all words
